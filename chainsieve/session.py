@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "chainsieve",
@@ -37,17 +38,34 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Stream checkpoints, versioned state tables and lineage cuts go here, since
-    the folder is visible to every executor. Raises when it is unset: a
-    machine-local temporary folder would not survive the loss of an executor.
+    the folder is visible to every executor. On a cluster it must be set: a
+    machine-local temporary folder would not survive the loss of an
+    executor. Only in local mode, where driver and executors share one
+    machine, does an unset value fall back to a fresh temporary folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        root = tempfile.mkdtemp(prefix="chainsieve-")
+        spark.conf.set("spark.checkpoint.dir", root)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Cut the lineage of a small derived table that several actions reuse.
+
+    The rows are written under the shared checkpoint folder, so a lost
+    executor does not force the whole upstream plan to run again.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
