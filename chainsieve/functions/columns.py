@@ -38,14 +38,19 @@ def raw_to_double(c: str | Column) -> Column:
     return _col(c).try_cast("double")
 
 
+def strip_space(c: str | Column) -> Column:
+    """Remove leading and trailing white space of any kind (tabs and newlines too)."""
+    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+
+
 def normalize_address(c: str | Column) -> Column:
     """Trim white space and lower-case an address text."""
-    return F.lower(F.trim(_col(c)))
+    return F.lower(strip_space(c))
 
 
 def normalize_chain(c: str | Column) -> Column:
     """Map a free-text chain name to ``ethereum`` / ``bnb``; NULL if it names no known chain."""
-    key = F.lower(F.trim(_col(c)))
+    key = F.lower(strip_space(c))
     mapping = F.create_map(*[F.lit(x) for kv in CHAIN_ALIASES.items() for x in kv])
     return F.try_element_at(mapping, key)
 
