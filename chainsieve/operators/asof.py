@@ -13,6 +13,12 @@ positions are cut into buckets of ``bucket_width``:
    partitions hold one row per bucket, not one per event.
 
 The answer is the in-bucket match when there is one, else the carried value.
+
+When the probes are few (checked against ``broadcast_probes``), a cheaper
+plan applies: the probes are broadcast, each event task keeps the events at
+or before its probes' positions, and a partial max per probe runs before the
+only shuffle. The event log itself is never shuffled. Its cost is events x
+probes per key, which the probe limit bounds.
 """
 
 from __future__ import annotations
@@ -27,7 +33,7 @@ from pyspark.sql.window import Window as W
 def asof_latest(probes: DataFrame, events: DataFrame, keys: Sequence[str], probe_pos: str,
                 event_pos: str, payload: Sequence[str], probe_key: Sequence[str],
                 tie: str | None = None, bucket_width: int = 10_000,
-                out: str = "event") -> DataFrame:
+                out: str = "event", broadcast_probes: int = 10_000) -> DataFrame:
     """Attach to each probe row the latest event with equal ``keys`` and
     ``event_pos <= probe_pos`` (ties on position broken by ``tie``, larger wins).
 
@@ -51,6 +57,12 @@ def asof_latest(probes: DataFrame, events: DataFrame, keys: Sequence[str], probe
     for c, k in zip(pid, pk):
         pr = pr.withColumn(k, F.col(c))
 
+    if pr.limit(broadcast_probes + 1).count() <= broadcast_probes:
+        small = F.broadcast(pr.select(*keys, "_ppos", *pk))
+        best = (ev.join(small, keys).where(F.col("_pos") <= F.col("_ppos"))
+                .groupBy(*pk).agg(F.max(ev_struct).alias("_m")))
+        return pr.join(best, pk, "left").select(*probe_cols, F.col("_m").alias(out))
+
     # 1. in the probe's own bucket
     inb = (pr.select(*keys, "_pb", "_ppos", *pk)
            .join(ev.withColumnRenamed("_b", "_pb"), keys + ["_pb"])

@@ -68,7 +68,8 @@ def oriented_pools(pools: DataFrame) -> DataFrame:
 
 
 def _quotes_as_other(quotes: DataFrame) -> DataFrame:
-    return broadcast_if_small(quotes.select("blockchain", F.col("quote_token").alias("other")))
+    # Quote assets are a fixed list per chain, so broadcasting them is always safe.
+    return F.broadcast(quotes.select("blockchain", F.col("quote_token").alias("other")))
 
 
 def quote_pools(pools: DataFrame, candidates: DataFrame, quotes: DataFrame) -> DataFrame:
@@ -103,7 +104,7 @@ def latest_reserves(updates: DataFrame, cutoff: dt.datetime | Column) -> DataFra
 def quote_prices(prices: DataFrame, quotes: DataFrame, day: dt.date = VALUATION_DAY) -> DataFrame:
     """Each quote asset's market USD price on ``day`` (stables too)."""
     start = day_start(day)
-    q = broadcast_if_small(quotes.select("blockchain", F.col("quote_token").alias("contract_address")))
+    q = F.broadcast(quotes.select("blockchain", F.col("quote_token").alias("contract_address")))
     return (prices.where((F.col("timestamp") >= start)
                          & (F.col("timestamp") < start + F.expr("INTERVAL 1 DAY")))
             .join(q, ["blockchain", "contract_address"], "left_semi")
@@ -194,7 +195,7 @@ def quote_price_at_block(targets: DataFrame, quotes: DataFrame, prices: DataFram
     Stables count one dollar; the native quote takes its latest daily price
     on or before the incident date (an as-of lookup), NULL if none.
     """
-    q = broadcast_if_small(quotes.select("blockchain", "quote_token", "quote_role"))
+    q = F.broadcast(quotes.select("blockchain", "quote_token", "quote_role"))
     tq = (targets.select("blockchain", "address", "incident_date").distinct()
           .join(q, "blockchain"))
     native = tq.where(F.col("quote_role") == "native")

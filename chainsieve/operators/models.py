@@ -226,7 +226,7 @@ def _chains(df: DataFrame) -> list[str]:
 
 
 def train_logistic(df: DataFrame, features: Sequence[str] = MODEL_FEATURES,
-                   reg_param: float = 1e-3, max_iter: int = 200) -> DataFrame:
+                   reg_param: float = 1e-3, max_iter: int = 100) -> DataFrame:
     """Per chain: a logistic model on standardized features, stored beside the scaler.
 
     A light L2 penalty keeps the weights finite when the classes separate.

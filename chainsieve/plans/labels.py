@@ -11,6 +11,7 @@ from chainsieve.operators import features as feat
 from chainsieve.operators import labels as lab
 from chainsieve.plans import features as pf
 from chainsieve.plans import liquidity as pl
+from chainsieve.session import materialize
 from chainsieve.sources.tables import Tables
 
 
@@ -50,10 +51,10 @@ def labelled_universe(spark: SparkSession, root: str,
                       n_negatives: int = NEGATIVE_SAMPLE_SIZE) -> DataFrame:
     """Positives at their incident block plus sampled negatives, with flags and liquidity."""
     t = Tables(spark, root)
-    labels, _ = lab.label_set(t.incidents)
+    labels = materialize(lab.label_set(t.incidents)[0])
     pos = feat.point_in_time_features(labels, t.creations, t.transactions, t.token_transfers,
                                       t.traces, native_price_usd)
     neg = feat.negative_sample(pf.window_features(spark, root, native_price_usd), labels,
                                n_negatives)
     return lab.labelled_universe(pos, neg, contract_flags(spark, root),
-                                 pl.liquidity_profile(spark, root))
+                                 pl.liquidity_profile_of(labels, t))

@@ -11,6 +11,7 @@ from chainsieve.config import MIN_LIQUIDITY_USD, VALUATION_DAY
 from chainsieve.operators import labels as lab
 from chainsieve.operators import liquidity as liq
 from chainsieve.plans import universe as pu
+from chainsieve.session import materialize
 from chainsieve.sources.tables import Tables
 
 
@@ -98,22 +99,35 @@ def _qprice(t: Tables) -> DataFrame:
 def v2_value_at_block(spark: SparkSession, root: str) -> DataFrame:
     """USD value of each target's constant-product quote pools as of its incident block."""
     t = Tables(spark, root)
-    return liq.v2_value_at_block(_pab(t), t.pool_updates, t.tokens, _qprice(t))
+    return liq.v2_value_at_block(materialize(_pab(t)), t.pool_updates, t.tokens,
+                                 materialize(_qprice(t)))
 
 
 def v3_value_at_block(spark: SparkSession, root: str) -> DataFrame:
     """USD value of each target's concentrated-liquidity quote pools as of its incident block."""
     t = Tables(spark, root)
-    return liq.v3_value_at_block(_pab(t), t.pool_updates, t.tokens, _qprice(t))
+    return liq.v3_value_at_block(materialize(_pab(t)), t.pool_updates, t.tokens,
+                                 materialize(_qprice(t)))
 
 
 def liquidity_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per target: direct quote-pool liquidity at its incident block, splits and pools."""
     t = Tables(spark, root)
-    pab, qprice = _pab(t), _qprice(t)
+    return liquidity_profile_of(_targets(t), t)
+
+
+def liquidity_profile_of(targets: DataFrame, t: Tables) -> DataFrame:
+    """``liquidity_profile`` for the given targets (``blockchain, address, block_number,
+    incident_date``)."""
+    quotes = liq.quote_assets(t.tokens)
+    # Targets, their pools and quote prices are small (bounded by the labels)
+    # and each is read several times, so their lineage is cut once here.
+    targets = materialize(targets)
+    pab = materialize(liq.pools_at_block(targets, t.dex_pools, quotes))
+    qprice = materialize(liq.quote_price_at_block(targets, quotes, t.token_prices))
     v2 = liq.v2_value_at_block(pab, t.pool_updates, t.tokens, qprice)
     v3 = liq.v3_value_at_block(pab, t.pool_updates, t.tokens, qprice)
-    return liq.liquidity_profile(_targets(t), pab, v2, v3, liq.quote_assets(t.tokens))
+    return liq.liquidity_profile(targets, pab, v2, v3, quotes)
 
 
 def liquidity_profile_csv(profile: DataFrame) -> DataFrame:

@@ -61,6 +61,7 @@ def tree_depth_selection(spark: SparkSession, root: str, depths: Sequence[int] =
                                      maxBins=256, seed=7)
         grid = ParamGridBuilder().addGrid(clf.maxDepth, list(depths)).build()
         cv = CrossValidator(estimator=clf, estimatorParamMaps=grid, foldCol="fold", numFolds=folds,
+                            parallelism=4,
                             evaluator=BinaryClassificationEvaluator(labelCol="label",
                                                                     rawPredictionCol="probability"))
         metrics = cv.fit(part).avgMetrics

@@ -14,9 +14,8 @@ def data_dir() -> str:
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     s = build_session("local[4]", app_name="chainsieve-tests", shuffle_partitions=4,
-                      **{"spark.driver.memory": "6g"})
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
+                      **{"spark.driver.memory": "6g",
+                         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints"))})
     s.sparkContext.setLogLevel("ERROR")
     yield s
     s.stop()
