@@ -58,10 +58,12 @@ class PairCounter:
     """Per-key counts, sums and an exact distinct count over a second column.
 
     State: the distinct ``(key, member)`` pairs seen (a batch log) and the
-    result table ``key -> n, total, distinct`` (versioned). For each batch the
-    new pairs are found by an anti-join against earlier batches' pairs, and
-    the result is upserted by key: untouched keys are carried over, touched
-    keys get old + delta.
+    result table ``key -> n, n_value, total, distinct`` (versioned). For each
+    batch the new pairs are found by an anti-join against earlier batches'
+    pairs, and the result is upserted by key: untouched keys are carried over,
+    touched keys get old + delta. As in a batch ``avg`` and ``count(distinct)``,
+    NULL values and NULL members are not counted: ``n_value`` counts the
+    non-NULL values, and NULL members never enter the pairs.
     """
 
     def __init__(self, spark: SparkSession, path: str, member: str, value: str):
@@ -72,27 +74,37 @@ class PairCounter:
             T.StructField(member, T.StringType())]))
         self.result = VersionedTable(spark, f"{path}/result", T.StructType([
             T.StructField("blockchain", T.StringType()), T.StructField("address", T.StringType()),
-            T.StructField("n", T.LongType()), T.StructField("total", T.DoubleType()),
-            T.StructField("distinct", T.LongType())]))
+            T.StructField("n", T.LongType()), T.StructField("n_value", T.LongType()),
+            T.StructField("total", T.DoubleType()), T.StructField("distinct", T.LongType())]))
 
     def merge(self, events: DataFrame, batch_id: int) -> None:
         """``events``: new unique events with ``blockchain, address, member, value``."""
         pairs = (events.groupBy("blockchain", "address", self.member)
-                 .agg(F.count("*").alias("n"), F.sum(self.value).cast("double").alias("total")))
+                 .agg(F.count("*").alias("n"), F.count(self.value).alias("nv"),
+                      F.sum(self.value).cast("double").alias("total")))
+        members = pairs.where(F.col(self.member).isNotNull())
         seen = self.pairs.read_before(batch_id)
-        fresh = pairs if seen is None else pairs.join(seen, [*KEYS, self.member], "left_anti")
-        delta = (pairs.groupBy(*KEYS).agg(F.sum("n").alias("d_n"), F.sum("total").alias("d_total"))
+        fresh = members if seen is None else members.join(seen, [*KEYS, self.member], "left_anti")
+        delta = (pairs.groupBy(*KEYS).agg(F.sum("n").alias("d_n"), F.sum("nv").alias("d_nv"),
+                                          F.sum("total").alias("d_total"))
                  .join(fresh.groupBy(*KEYS).agg(F.count("*").alias("d_distinct")), KEYS, "left"))
+
+        def plus(a: str, b: str, zero) -> F.Column:
+            return F.coalesce(a, F.lit(zero)) + F.coalesce(b, F.lit(zero))
+
         old = self.result.read_before(batch_id)
         if old is None:
-            merged = delta.select(*KEYS, F.col("d_n").alias("n"), F.col("d_total").alias("total"),
+            merged = delta.select(*KEYS, F.col("d_n").alias("n"), F.col("d_nv").alias("n_value"),
+                                  F.col("d_total").alias("total"),
                                   F.coalesce("d_distinct", F.lit(0)).alias("distinct"))
         else:
             merged = (old.join(delta, KEYS, "full")
-                      .select(*KEYS,
-                              (F.coalesce("n", F.lit(0)) + F.coalesce("d_n", F.lit(0))).alias("n"),
-                              (F.coalesce("total", F.lit(0.0)) + F.coalesce("d_total", F.lit(0.0))).alias("total"),
-                              (F.coalesce("distinct", F.lit(0)) + F.coalesce("d_distinct", F.lit(0))).alias("distinct")))
+                      .select(*KEYS, plus("n", "d_n", 0).alias("n"),
+                              plus("n_value", "d_nv", 0).alias("n_value"),
+                              F.when(F.col("total").isNull() & F.col("d_total").isNull(),
+                                     F.lit(None).cast("double"))
+                              .otherwise(plus("total", "d_total", 0.0)).alias("total"),
+                              plus("distinct", "d_distinct", 0).alias("distinct")))
         self.pairs.write(fresh.select(*KEYS, self.member), batch_id)
         self.result.commit(merged, batch_id)
 
@@ -123,7 +135,7 @@ def activity_result(counter: PairCounter) -> DataFrame:
         return counter.spark.createDataFrame([], "blockchain string, address string, tx_count bigint, "
                                                  "unique_callers bigint, avg_gas double")
     return cur.select(*KEYS, F.col("n").alias("tx_count"), F.col("distinct").alias("unique_callers"),
-                      (F.col("total") / F.col("n")).alias("avg_gas"))
+                      F.when(F.col("n_value") > 0, F.col("total") / F.col("n_value")).alias("avg_gas"))
 
 
 def _inflow_events(tr: DataFrame) -> DataFrame:
