@@ -10,9 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 def build_session(master: str | None = None, app_name: str = "chainsieve",
                   shuffle_partitions: int | None = None, **conf: str) -> SparkSession:
-    """A session with the settings the jobs rely on: UTC, AQE with skew handling.
+    """A session with the settings the jobs rely on: UTC, AQE with skew handling,
+    and stream state kept in RocksDB.
 
-    On a cluster leave ``master`` unset and let ``spark-submit`` decide.
+    The streams deduplicate on natural keys with no watermark (a repeated row
+    may arrive at any time), so their state grows with the event count;
+    RocksDB keeps it on local disk with changelog checkpoints instead of in
+    executor heap. On a cluster leave ``master`` unset and let
+    ``spark-submit`` decide.
     """
     b = SparkSession.builder.appName(app_name)
     if master:
@@ -23,6 +28,9 @@ def build_session(master: str | None = None, app_name: str = "chainsieve",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.ui.enabled": "false",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }
     if shuffle_partitions:
         settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
