@@ -39,7 +39,20 @@ SKETCH_RSD = 0.023
 
 
 def _dedup(df: DataFrame, table: str, enabled: bool) -> DataFrame:
-    return df.dropDuplicates(list(NATURAL_KEYS[table])) if enabled else df
+    """One row per natural key of ``table``; ``df`` must carry the key columns.
+
+    Copies of an event are identical in every column, so one row per key is
+    one row per distinct row. ``distinct()`` plans as a hash aggregation on
+    the row that drops local copies map-side before its shuffle, whereas
+    ``dropDuplicates(keys)`` keeps a first-value buffer per string column
+    and falls back to a sort-based aggregation over the whole event table.
+    """
+    if not enabled:
+        return df
+    missing = [k for k in NATURAL_KEYS[table] if k not in df.columns]
+    if missing:
+        raise ValueError(f"dedup of {table} needs its key columns: {missing}")
+    return df.distinct()
 
 
 def bytecode_features(creations: DataFrame, since: dt.datetime = HISTORY_FLOOR,
@@ -222,14 +235,14 @@ def point_in_time_features(targets: DataFrame, creations: DataFrame, transaction
     tgt = ["blockchain", "address", "target_block"]
     tx = (upto(transactions.select("blockchain", "hash", "to", "from", "gas_used",
                                    "block_number"), "to")
-          .dropDuplicates(tgt + ["hash"])
+          .distinct()
           .groupBy(*tgt).agg(F.count("*").alias("tx_count"),
                              F.count_distinct("from").alias("unique_callers"),
                              F.avg("gas_used").alias("avg_gas")))
     tr = (upto(transfers.where(F.col("amount_usd") > 0)
                .select("blockchain", "tx_hash", "evt_index", "to", "contract_address",
                        "amount_usd", "block_number"), "to")
-          .dropDuplicates(tgt + ["tx_hash", "evt_index"])
+          .distinct()
           .groupBy(*tgt).agg(F.sum("amount_usd").alias("token_inflow_usd"),
                              F.count("*").alias("token_transfer_count"),
                              F.count_distinct("contract_address").alias("distinct_tokens")))
@@ -237,7 +250,7 @@ def point_in_time_features(targets: DataFrame, creations: DataFrame, transaction
     na = (upto(traces.where(F.col("success") & (value > 0))
                .select("blockchain", "tx_hash", "trace_address", "to", value.alias("v"),
                        "block_number"), "to")
-          .dropDuplicates(tgt + ["tx_hash", "trace_address"])
+          .distinct()
           .groupBy(*tgt).agg((F.sum("v") / F.lit(1e18)).alias("native_inflow")))
     code = bytecode_features(creations, keys=t.select(*KEYS))
     df = (t.join(tx, tgt, "left").join(tr, tgt, "left").join(na, tgt, "left")
