@@ -9,9 +9,11 @@ from chainsieve.functions.columns import (
     normalize_chain,
     raw_to_double,
 )
+from chainsieve.functions.vectorized import byte_diversity_fast
 
 __all__ = [
     "byte_diversity",
+    "byte_diversity_fast",
     "in_window",
     "is_address",
     "log_tvl",

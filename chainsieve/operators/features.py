@@ -24,7 +24,8 @@ from chainsieve.config import (
     ZERO_ADDRESS,
     Window,
 )
-from chainsieve.functions.columns import byte_diversity, in_window, log_tvl, raw_to_double
+from chainsieve.functions.columns import in_window, log_tvl, raw_to_double
+from chainsieve.functions.vectorized import byte_diversity_fast
 from chainsieve.operators.joins import KEYS, broadcast_if_small
 from chainsieve.operators.universe import code_length
 from chainsieve.sources.schemas import NATURAL_KEYS
@@ -74,7 +75,7 @@ def bytecode_features(creations: DataFrame, since: dt.datetime = HISTORY_FLOOR,
         c = c.where(length > min_len)
     best = F.max(F.struct(F.col("block_number"), F.col("len"), F.col("div"))).alias("best")
     return (c.select(*KEYS, "block_number", length.alias("len"),
-                     byte_diversity("code").alias("div"))
+                     byte_diversity_fast("code").alias("div"))
             .groupBy(*KEYS).agg(best)
             .select(*KEYS, F.col("best.len").alias("bytecode_len"),
                     F.col("best.div").alias("unique_byte_pairs")))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from chainsieve.config import Window
 from chainsieve.functions.columns import (byte_diversity, in_window, is_address, log_tvl,
                                           normalize_address, normalize_chain, raw_to_double)
+from chainsieve.functions.vectorized import byte_diversity_fast
 from tests.rows import ts
 
 
@@ -15,6 +16,15 @@ def test_byte_diversity_counts_distinct_bytes(spark):
     assert got == [2, 0, 256]
 
 
+def test_batched_byte_diversity_equals_the_expression(spark):
+    rows = [(bytearray(b"\x00\xff\x00"),), (bytearray(b""),), (None,),
+            (bytearray(bytes(range(256)) * 2),), (bytearray(b"\x60\x80\x60\x40" * 500),)]
+    df = spark.createDataFrame(rows, "code binary").repartition(3)
+    got = df.select(byte_diversity("code").alias("a"), byte_diversity_fast("code").alias("b")).collect()
+    assert sorted((r.a, r.b) for r in got if r.b is not None) == [(0, 0), (2, 2), (3, 3), (256, 256)]
+    assert [r.b for r in got if r.a is None] == [None]
+
+
 def test_window_is_half_open(spark):
     w = Window(ts(2020, 1, 1), ts(2026, 4, 1))
     df = spark.createDataFrame([(ts(2020, 1, 1),), (ts(2026, 4, 1),),
