@@ -33,8 +33,8 @@ TWO_POW_96 = float(2 ** 96)
 def quote_assets(tokens: DataFrame) -> DataFrame:
     """The chains' quote assets: ``(blockchain, quote_token, quote_role, decimals)``.
 
-    The list is fixed per chain (a few stables and one wrapped native coin),
-    so it does not grow with the data.
+    The list is a few stables and one wrapped native coin per chain. Joins
+    still broadcast it only after ``broadcast_if_small`` has counted it.
     """
     return (tokens.where(F.col("quote_role").isNotNull())
             .select("blockchain", F.col("contract_address").alias("quote_token"),
@@ -68,8 +68,7 @@ def oriented_pools(pools: DataFrame) -> DataFrame:
 
 
 def _quotes_as_other(quotes: DataFrame) -> DataFrame:
-    # Quote assets are a fixed list per chain, so broadcasting them is always safe.
-    return F.broadcast(quotes.select("blockchain", F.col("quote_token").alias("other")))
+    return broadcast_if_small(quotes.select("blockchain", F.col("quote_token").alias("other")))
 
 
 def quote_pools(pools: DataFrame, candidates: DataFrame, quotes: DataFrame) -> DataFrame:
@@ -104,7 +103,7 @@ def latest_reserves(updates: DataFrame, cutoff: dt.datetime | Column) -> DataFra
 def quote_prices(prices: DataFrame, quotes: DataFrame, day: dt.date = VALUATION_DAY) -> DataFrame:
     """Each quote asset's market USD price on ``day`` (stables too)."""
     start = day_start(day)
-    q = F.broadcast(quotes.select("blockchain", F.col("quote_token").alias("contract_address")))
+    q = broadcast_if_small(quotes.select("blockchain", F.col("quote_token").alias("contract_address")))
     return (prices.where((F.col("timestamp") >= start)
                          & (F.col("timestamp") < start + F.expr("INTERVAL 1 DAY")))
             .join(q, ["blockchain", "contract_address"], "left_semi")
@@ -195,7 +194,7 @@ def quote_price_at_block(targets: DataFrame, quotes: DataFrame, prices: DataFram
     Stables count one dollar; the native quote takes its latest daily price
     on or before the incident date (an as-of lookup), NULL if none.
     """
-    q = F.broadcast(quotes.select("blockchain", "quote_token", "quote_role"))
+    q = broadcast_if_small(quotes.select("blockchain", "quote_token", "quote_role"))
     tq = (targets.select("blockchain", "address", "incident_date").distinct()
           .join(q, "blockchain"))
     native = tq.where(F.col("quote_role") == "native")
@@ -285,7 +284,7 @@ def liquidity_profile(targets: DataFrame, pab: DataFrame, v2: DataFrame, v3: Dat
     vals = (v2.unionByName(v3)
             .join(pab.select("blockchain", "address", "pool", "project", "version", "fee",
                              "quote_token"), ["blockchain", "address", "pool"])
-            .join(F.broadcast(quotes.select("blockchain", "quote_token", "quote_role")),
+            .join(broadcast_if_small(quotes.select("blockchain", "quote_token", "quote_role")),
                   ["blockchain", "quote_token"], "left"))
     liq = F.col("liquidity_usd")
     entry = F.struct((-liq).alias("k"), F.col("pool"), F.col("project").alias("dex"),
