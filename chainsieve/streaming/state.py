@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
+from pyspark.sql.window import Window as W
 
 
 class VersionedTable:
@@ -71,3 +72,19 @@ class BatchLog:
         except AnalysisException:
             return None
         return df.where(F.col("batch") < batch).drop("batch")
+
+    def latest(self, keys: list[str]) -> DataFrame | None:
+        """The row of each key from the latest batch that wrote it.
+
+        Used as an upsert log: each batch appends only the keys it changed,
+        with their full new values, so a batch costs what it changed and the
+        current table is read by keeping the newest row per key. A key has at
+        most one row per batch, so its window holds one row per batch at most.
+        """
+        schema = T.StructType(self.schema.fields + [T.StructField("batch", T.LongType())])
+        try:
+            df = self.spark.read.schema(schema).parquet(self.path)
+        except AnalysisException:
+            return None
+        w = W.partitionBy(*keys).orderBy(F.desc("batch"))
+        return df.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r", "batch")

@@ -1,12 +1,16 @@
 """Streaming maintenance of activity, inflow, pool state and candidate alerts.
 
-Each stream: ``readStream`` of an event table with its declared schema, the
-batch filters of the matching batch query, a checkpointed ``dropDuplicates``
-on the natural key (no watermark, since a repeated or late row may arrive at
-any time), then ``foreachBatch`` merging the new events into a
-``VersionedTable``. Distinct counts are kept exact by storing the distinct
-pairs they count (recipient and caller, recipient and token): a micro-batch
-only adds the pairs it has not seen before.
+Each stream is a ``readStream`` of an event table with its declared schema
+and the batch filters of the matching batch query. Counts live in the state
+store (RocksDB, see ``session.build_session``): a ``dropDuplicates`` on the
+natural key with no watermark, since a repeated or late row may arrive at
+any time, then a streaming aggregation in update mode. Each micro-batch
+emits only the keys it changed, with their full new values, and
+``foreachBatch`` appends them to an upsert log (``BatchLog``); the current
+table is the newest row per key. A micro-batch therefore costs what it
+changed, not the size of the table. Exact distinct counts come from a
+second query that deduplicates the counted pairs (recipient and caller,
+recipient and token) in its own state and counts them per recipient.
 """
 
 from __future__ import annotations
@@ -52,117 +56,93 @@ def run_stream(df: DataFrame, handler: Callable[[DataFrame, int], None], checkpo
     return w.start()
 
 
-# ------------------------------------------------------------ pair counters
+# ------------------------------------------------------------ keyed counts
 
-class PairCounter:
-    """Per-key counts, sums and an exact distinct count over a second column.
+def run_upserts(df: DataFrame, log: BatchLog, checkpoint: str) -> None:
+    """Run an aggregating stream in update mode to the end of the available
+    files, appending each micro-batch's changed keys to ``log``.
 
-    State: the distinct ``(key, member)`` pairs seen (a batch log) and the
-    result table ``key -> n, n_value, total, distinct`` (versioned). For each
-    batch the new pairs are found by an anti-join against earlier batches'
-    pairs, and the result is upserted by key: untouched keys are carried over,
-    touched keys get old + delta. As in a batch ``avg`` and ``count(distinct)``,
-    NULL values and NULL members are not counted: ``n_value`` counts the
-    non-NULL values, and NULL members never enter the pairs.
+    Rewriting a batch replaces it, so a batch replayed after a stop leaves
+    the log as it was.
     """
+    q = (df.writeStream.outputMode("update")
+         .foreachBatch(lambda batch, batch_id: log.write(batch, batch_id))
+         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    q.awaitTermination()
 
-    def __init__(self, spark: SparkSession, path: str, member: str, value: str):
-        self.spark = spark
-        self.member, self.value = member, value
-        self.pairs = BatchLog(spark, f"{path}/pairs", T.StructType([
-            T.StructField("blockchain", T.StringType()), T.StructField("address", T.StringType()),
-            T.StructField(member, T.StringType())]))
-        self.result = VersionedTable(spark, f"{path}/result", T.StructType([
-            T.StructField("blockchain", T.StringType()), T.StructField("address", T.StringType()),
-            T.StructField("n", T.LongType()), T.StructField("n_value", T.LongType()),
-            T.StructField("total", T.DoubleType()), T.StructField("distinct", T.LongType())]))
-
-    def merge(self, events: DataFrame, batch_id: int) -> None:
-        """``events``: new unique events with ``blockchain, address, member, value``."""
-        pairs = (events.groupBy("blockchain", "address", self.member)
-                 .agg(F.count("*").alias("n"), F.count(self.value).alias("nv"),
-                      F.sum(self.value).cast("double").alias("total")))
-        members = pairs.where(F.col(self.member).isNotNull())
-        seen = self.pairs.read_before(batch_id)
-        fresh = members if seen is None else members.join(seen, [*KEYS, self.member], "left_anti")
-        delta = (pairs.groupBy(*KEYS).agg(F.sum("n").alias("d_n"), F.sum("nv").alias("d_nv"),
-                                          F.sum("total").alias("d_total"))
-                 .join(fresh.groupBy(*KEYS).agg(F.count("*").alias("d_distinct")), KEYS, "left"))
-
-        def plus(a: str, b: str, zero) -> F.Column:
-            return F.coalesce(a, F.lit(zero)) + F.coalesce(b, F.lit(zero))
-
-        old = self.result.read_before(batch_id)
-        if old is None:
-            merged = delta.select(*KEYS, F.col("d_n").alias("n"), F.col("d_nv").alias("n_value"),
-                                  F.col("d_total").alias("total"),
-                                  F.coalesce("d_distinct", F.lit(0)).alias("distinct"))
-        else:
-            merged = (old.join(delta, KEYS, "full")
-                      .select(*KEYS, plus("n", "d_n", 0).alias("n"),
-                              plus("n_value", "d_nv", 0).alias("n_value"),
-                              F.when(F.col("total").isNull() & F.col("d_total").isNull(),
-                                     F.lit(None).cast("double"))
-                              .otherwise(plus("total", "d_total", 0.0)).alias("total"),
-                              plus("distinct", "d_distinct", 0).alias("distinct")))
-        self.pairs.write(fresh.select(*KEYS, self.member), batch_id)
-        self.result.commit(merged, batch_id)
-
-    def current(self) -> DataFrame | None:
-        return self.result.read()
+
+def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
+    return T.StructType([T.StructField(n, t) for n, t in fields])
+
+
+_KEY_FIELDS = (("blockchain", T.StringType()), ("address", T.StringType()))
+TOTALS_SCHEMA = _schema(*_KEY_FIELDS, ("n", T.LongType()), ("n_value", T.LongType()),
+                        ("total", T.DoubleType()))
+DISTINCT_SCHEMA = _schema(*_KEY_FIELDS, ("distinct", T.LongType()))
+
+
+def keyed_counts(spark: SparkSession, events: DataFrame, natural_key: list[str], member: str,
+                 value: str, state: str) -> DataFrame:
+    """Per recipient: event count, non-NULL value count, value sum and distinct members.
+
+    ``events`` carries ``blockchain, address`` (the recipient), ``member``,
+    ``value`` and the ``natural_key`` columns. As in a batch ``avg`` and
+    ``count(distinct)``, NULL values and NULL members are not counted.
+    """
+    totals_log = BatchLog(spark, f"{state}/totals", TOTALS_SCHEMA)
+    distinct_log = BatchLog(spark, f"{state}/distinct", DISTINCT_SCHEMA)
+    totals = (events.dropDuplicates(natural_key)
+              .groupBy(*KEYS).agg(F.count("*").alias("n"), F.count(value).alias("n_value"),
+                                  F.sum(value).cast("double").alias("total")))
+    members = (events.where(F.col(member).isNotNull())
+               .select(*KEYS, member).dropDuplicates([*KEYS, member])
+               .groupBy(*KEYS).agg(F.count("*").alias("distinct")))
+    run_upserts(totals, totals_log, f"{state}/checkpoint-totals")
+    run_upserts(members, distinct_log, f"{state}/checkpoint-distinct")
+    t, d = totals_log.latest(KEYS), distinct_log.latest(KEYS)
+    if t is None:
+        return spark.createDataFrame([], T.StructType(TOTALS_SCHEMA.fields
+                                                      + DISTINCT_SCHEMA.fields[len(KEYS):]))
+    if d is None:
+        return t.withColumn("distinct", F.lit(0).cast("long"))
+    return (t.join(d, KEYS, "left")
+            .withColumn("distinct", F.coalesce("distinct", F.lit(0)).cast("long")))
 
 
 def _activity_events(tx: DataFrame) -> DataFrame:
     return (tx.where(F.col("to").isNotNull() & in_window("block_time", DEPLOYMENT_WINDOW))
-            .select("blockchain", "hash", "to", "from", "gas_used")
-            .dropDuplicates(list(NATURAL_KEYS["transactions"]))
-            .select("blockchain", F.col("to").alias("address"), F.col("from").alias("caller"),
-                    "gas_used"))
+            .select("blockchain", "hash", F.col("to").alias("address"),
+                    F.col("from").alias("caller"), "gas_used"))
 
 
 def activity_stream(spark: SparkSession, source: str, state: str,
                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep ``tx_activity`` current from a stream of transaction files; returns the result."""
-    counter = PairCounter(spark, f"{state}/activity", member="caller", value="gas_used")
-    run_stream(_activity_events(read_stream(spark, source, "transactions", max_files_per_trigger)),
-               counter.merge, f"{state}/checkpoint")
-    return activity_result(counter)
-
-
-def activity_result(counter: PairCounter) -> DataFrame:
-    cur = counter.current()
-    if cur is None:
-        return counter.spark.createDataFrame([], "blockchain string, address string, tx_count bigint, "
-                                                 "unique_callers bigint, avg_gas double")
-    return cur.select(*KEYS, F.col("n").alias("tx_count"), F.col("distinct").alias("unique_callers"),
-                      F.when(F.col("n_value") > 0, F.col("total") / F.col("n_value")).alias("avg_gas"))
+    events = _activity_events(read_stream(spark, source, "transactions", max_files_per_trigger))
+    counts = keyed_counts(spark, events, list(NATURAL_KEYS["transactions"]), "caller", "gas_used",
+                          f"{state}/activity")
+    return counts.select(*KEYS, F.col("n").alias("tx_count"),
+                         F.col("distinct").alias("unique_callers"),
+                         F.when(F.col("n_value") > 0, F.col("total") / F.col("n_value"))
+                         .alias("avg_gas"))
 
 
 def _inflow_events(tr: DataFrame) -> DataFrame:
     return (tr.where((F.col("amount_usd") > 0) & (F.col("to") != F.lit(ZERO_ADDRESS))
                      & in_window("block_time", DEPLOYMENT_WINDOW))
-            .select("blockchain", "tx_hash", "evt_index", "to", "contract_address", "amount_usd")
-            .dropDuplicates(list(NATURAL_KEYS["token_transfers"]))
-            .select("blockchain", F.col("to").alias("address"),
+            .select("blockchain", "tx_hash", "evt_index", F.col("to").alias("address"),
                     F.col("contract_address").alias("token"), "amount_usd"))
 
 
 def inflow_stream(spark: SparkSession, source: str, state: str,
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep ``token_inflow`` current from a stream of transfer files; returns the result."""
-    counter = PairCounter(spark, f"{state}/inflow", member="token", value="amount_usd")
-    run_stream(_inflow_events(read_stream(spark, source, "token_transfers", max_files_per_trigger)),
-               counter.merge, f"{state}/checkpoint")
-    return inflow_result(counter)
-
-
-def inflow_result(counter: PairCounter) -> DataFrame:
-    cur = counter.current()
-    if cur is None:
-        return counter.spark.createDataFrame([], "blockchain string, address string, token_inflow_usd "
-                                                 "double, token_transfer_count bigint, distinct_tokens bigint")
-    return cur.select(*KEYS, F.col("total").alias("token_inflow_usd"),
-                      F.col("n").alias("token_transfer_count"), F.col("distinct").alias("distinct_tokens"))
+    events = _inflow_events(read_stream(spark, source, "token_transfers", max_files_per_trigger))
+    counts = keyed_counts(spark, events, list(NATURAL_KEYS["token_transfers"]), "token",
+                          "amount_usd", f"{state}/inflow")
+    return counts.select(*KEYS, F.col("total").alias("token_inflow_usd"),
+                         F.col("n").alias("token_transfer_count"),
+                         F.col("distinct").alias("distinct_tokens"))
 
 
 # ------------------------------------------------------------ pool state
@@ -179,27 +159,18 @@ def latest_reserves_stream(spark: SparkSession, source: str, state: str,
     """Each pool's latest update by ``(block_number, evt_index)`` from a stream of updates.
 
     A streaming aggregation keeps the running maximum per pool in the state
-    store and emits only pools it changed (update mode); ``foreachBatch``
-    upserts them. A late, older update never wins a maximum, and a repeated
-    row changes nothing.
+    store and emits only pools it changed (update mode), which are appended
+    to the upsert log. A late, older update never wins a maximum, and a
+    repeated row changes nothing.
     """
-    table = VersionedTable(spark, f"{state}/pool_state", POOL_STATE_SCHEMA)
+    log = BatchLog(spark, f"{state}/pool_state", POOL_STATE_SCHEMA)
     latest = F.max(F.struct("block_number", "evt_index", "kind", "reserve0", "reserve1",
                             "sqrt_price_x96")).alias("s")
     ups = (read_stream(spark, source, "pool_updates", max_files_per_trigger)
            .groupBy("blockchain", "pool").agg(latest)
            .select("blockchain", "pool", "s.*"))
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        old = table.read_before(batch_id)
-        new = batch if old is None else old.join(batch.select("blockchain", "pool"),
-                                                 ["blockchain", "pool"], "left_anti").unionByName(batch)
-        table.commit(new, batch_id)
-
-    w = (ups.writeStream.outputMode("update").foreachBatch(merge)
-         .option("checkpointLocation", f"{state}/checkpoint").trigger(availableNow=True).start())
-    w.awaitTermination()
-    cur = table.read()
+    run_upserts(ups, log, f"{state}/checkpoint")
+    cur = log.latest(["blockchain", "pool"])
     return cur if cur is not None else spark.createDataFrame([], POOL_STATE_SCHEMA)
 
 
