@@ -11,6 +11,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from chainsieve.config import DEFAULT_NATIVE_PRICE_USD, MODEL_FEATURES, QUEUE_SIZE
 from chainsieve.operators import features as feat
@@ -99,12 +100,33 @@ def train_models(spark: SparkSession, root: str, depth: int = 3) -> DataFrame:
 
 
 def run_train_models(spark: SparkSession, root: str, out: str) -> DataFrame:
-    """Write one model record per chain as JSON under ``out`` (replacing a previous run)."""
-    models = train_models(spark, root)
+    """Write one model record per chain as JSON under ``out`` (replacing a previous run).
+
+    The records are materialized first, so writing and returning them train once.
+    """
+    models = materialize(train_models(spark, root))
     models.write.mode("overwrite").partitionBy("blockchain").json(out)
     return models
 
 
+def read_model_records(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """Read the model records written by ``run_train_models`` back as tables.
+
+    Returns the per-chain logistic parameters (``mean``, ``scale``,
+    ``weight`` per feature plus the intercept) and the per-chain tree nodes,
+    in the shapes ``logistic_score`` and ``tree_score_per_chain`` take.
+    """
+    item_schema = T.StructType([
+        T.StructField("logistic", T.ArrayType(mdl.LOGISTIC_SCHEMA)),
+        T.StructField("tree", T.ArrayType(T.StructType(
+            [T.StructField("blockchain", T.StringType())] + mdl.TREE_SCHEMA.fields)))])
+    recs = (spark.read.json(path)
+            .select(F.from_json("model", item_schema).alias("m")))
+    logistic = recs.select(F.explode("m.logistic").alias("r")).select("r.*")
+    tree = recs.select(F.explode("m.tree").alias("r")).select("r.*")
+    return logistic, tree
+
+
 def roc_auc(spark: SparkSession, root: str) -> DataFrame:
     """Pooled AUC per chain of the composite score and of each feature alone."""
     lab = mdl.score_universe(pl.labelled_universe(spark, root))

@@ -139,3 +139,20 @@ def test_balanced_weights_give_each_class_equal_total(spark, labelled):
     for chain, ws in per_chain.items():
         if len(ws) == 2:
             assert math.isclose(ws[0], ws[1]), chain
+
+
+def test_model_records_round_trip_through_json(spark, data_dir, tmp_path):
+    from chainsieve.plans import models as pm
+    root = f"{data_dir}/sf0.01"
+    out = str(tmp_path / "models")
+    written = pm.run_train_models(spark, root, out).collect()
+    chains = {r.blockchain for r in written}
+    logistic, tree = pm.read_model_records(spark, out)
+    assert {r.blockchain for r in logistic.select("blockchain").distinct().collect()} == chains
+    labelled = materialize(pl.labelled_universe(spark, root))
+    scored = mdl.tree_score_per_chain(mdl.logistic_score(labelled, logistic), tree)
+    auc = mdl.roc_auc(scored, {"tree": "tree_score", "logistic": "probability"}).collect()
+    recorded = {(r.blockchain, "tree"): r.tree_auc for r in written}
+    recorded.update({(r.blockchain, "logistic"): r.logistic_auc for r in written})
+    for r in auc:
+        assert math.isclose(r.auc, recorded[(r.blockchain, r.score_name)], rel_tol=1e-12)
