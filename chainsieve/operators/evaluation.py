@@ -243,6 +243,29 @@ def filter_comparison(report: DataFrame, candidate_counts: DataFrame) -> DataFra
                     "recall", F.col("candidates").cast("long")))
 
 
+def filter_recall_by_month(labelled: DataFrame, labels: DataFrame) -> DataFrame:
+    """Recall of each headline filter per chain and incident month.
+
+    Shows whether a filter keeps catching recent exploits or only older ones.
+    Positives of the labelled table take the month of their earliest incident
+    from ``labels``; a positive without a date falls in a NULL month, so the
+    months of a chain always add up to its positives. All filters come out
+    of one aggregation pass over the positives.
+    """
+    preds = dict(combined_filters())
+    heads = [(name, preds[pred]) for name, pred in HEADLINE_FILTERS]
+    months = labels.select(*KEYS, F.trunc("incident_date", "month").alias("incident_month"))
+    pos = labelled.where(F.col("label") == 1).join(months.dropDuplicates(KEYS), KEYS, "left")
+    aggs = [F.count("*").alias("_t")] + [F.count_if(p).alias(f"_h{i}") for i, (_, p) in enumerate(heads)]
+    entries = F.array(*[F.struct(F.lit(n).alias("filter_name"), F.col(f"_h{i}").alias("hits"))
+                        for i, (n, _) in enumerate(heads)])
+    return (pos.groupBy("blockchain", "incident_month").agg(*aggs)
+            .select("blockchain", "incident_month", "_t", F.inline(entries))
+            .select("blockchain", "incident_month", "filter_name", F.col("hits").cast("long"),
+                    F.col("_t").cast("long").alias("total"),
+                    F.try_divide(F.col("hits").cast("double"), F.col("_t")).alias("recall")))
+
+
 def recommend_filter(comparison: DataFrame, lo: int = 30_000, hi: int = 100_000) -> DataFrame:
     """Per chain, the highest-recall headline filter with ``lo <= candidates <= hi``;
     ties go to fewer candidates, then the name."""

@@ -71,6 +71,11 @@ def cohort_recall(spark: SparkSession, root: str) -> DataFrame:
     return ev.cohort_recall(_labelled(spark, root))
 
 
+def filter_recall_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Recall of each headline filter per chain and incident month, to see drift."""
+    return ev.filter_recall_by_month(_labelled(spark, root), pl.label_set(spark, root))
+
+
 def headline_candidate_counts(spark: SparkSession, root: str) -> DataFrame:
     """Universe candidate count per chain of each headline filter."""
     parts = {

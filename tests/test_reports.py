@@ -121,3 +121,19 @@ def test_sketched_tokens_stay_within_the_allowed_error(spark, root):
     sketch_check(pf.token_inflow(spark, root), pf.token_inflow_approx(spark, root),
                  ["blockchain", "address"], "distinct_tokens",
                  ["token_inflow_usd", "token_transfer_count"], "token_transfer_count")
+
+
+def test_recall_by_month_adds_up_to_the_headline_recall(spark, root, labelled):
+    by_month = ev.filter_recall_by_month(labelled, pl.label_set(spark, root)).collect()
+    months = {r.incident_date.replace(day=1) if r.incident_date else None: None
+              for r in pl.label_set(spark, root).collect()}
+    totals, hits = {}, {}
+    for r in by_month:
+        assert r.incident_month in months
+        assert r.recall is None or math.isclose(r.recall, r.hits / r.total)
+        totals[(r.blockchain, r.filter_name)] = totals.get((r.blockchain, r.filter_name), 0) + r.total
+        hits[(r.blockchain, r.filter_name)] = hits.get((r.blockchain, r.filter_name), 0) + r.hits
+    comp = {(r.blockchain, r.filter_name): r for r in pe.filter_comparison(spark, root).collect()}
+    assert set(comp) == set(totals)
+    for key, row in comp.items():
+        assert (hits[key], totals[key]) == (row.positive_hits, row.positive_total), key
