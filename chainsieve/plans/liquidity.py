@@ -15,6 +15,16 @@ from chainsieve.session import materialize
 from chainsieve.sources.tables import Tables
 
 
+
+def _quotes(t: Tables) -> DataFrame:
+    """The chains' quote assets, written once under the checkpoint folder.
+
+    The joins that use them broadcast them only after counting their rows;
+    cutting the lineage makes that count, and Spark's own size estimate, read
+    a few rows instead of scanning and deduplicating the token table again.
+    """
+    return materialize(liq.quote_assets(t.tokens))
+
 def _cutoff(day: dt.date) -> dt.datetime:
     nxt = day + dt.timedelta(days=1)
     return dt.datetime(nxt.year, nxt.month, nxt.day, tzinfo=dt.timezone.utc)
@@ -29,7 +39,7 @@ def quote_pools(spark: SparkSession, root: str) -> DataFrame:
     """Pools pairing a candidate token directly with a quote asset."""
     t = Tables(spark, root)
     return liq.quote_pools(t.dex_pools, pu.candidate_tokens(spark, root),
-                           liq.quote_assets(t.tokens)).drop("token_is_0")
+                           _quotes(t)).drop("token_is_0")
 
 
 def latest_reserves(spark: SparkSession, root: str, day: dt.date = VALUATION_DAY) -> DataFrame:
@@ -40,18 +50,18 @@ def latest_reserves(spark: SparkSession, root: str, day: dt.date = VALUATION_DAY
 def quote_prices(spark: SparkSession, root: str, day: dt.date = VALUATION_DAY) -> DataFrame:
     """Each quote asset's USD price on the valuation day."""
     t = Tables(spark, root)
-    return liq.quote_prices(t.token_prices, liq.quote_assets(t.tokens), day)
+    return liq.quote_prices(t.token_prices, _quotes(t), day)
 
 
 def _qpools(t: Tables, spark: SparkSession, root: str) -> DataFrame:
-    return liq.quote_pools(t.dex_pools, pu.candidate_tokens(spark, root), liq.quote_assets(t.tokens))
+    return liq.quote_pools(t.dex_pools, pu.candidate_tokens(spark, root), _quotes(t))
 
 
 def v2_liquidity(spark: SparkSession, root: str, day: dt.date = VALUATION_DAY) -> DataFrame:
     """Per candidate token, USD depth of its constant-product quote pools on the day."""
     t = Tables(spark, root)
     return liq.v2_liquidity(_qpools(t, spark, root), liq.latest_reserves(t.pool_updates, _cutoff(day)),
-                            t.tokens, liq.quote_prices(t.token_prices, liq.quote_assets(t.tokens), day))
+                            t.tokens, liq.quote_prices(t.token_prices, _quotes(t), day))
 
 
 def v3_liquidity(spark: SparkSession, root: str, day: dt.date = VALUATION_DAY) -> DataFrame:
@@ -78,7 +88,7 @@ def _targets(t: Tables) -> DataFrame:
 
 
 def _pab(t: Tables) -> DataFrame:
-    return liq.pools_at_block(_targets(t), t.dex_pools, liq.quote_assets(t.tokens))
+    return liq.pools_at_block(_targets(t), t.dex_pools, _quotes(t))
 
 
 def pools_at_block(spark: SparkSession, root: str) -> DataFrame:
@@ -89,11 +99,11 @@ def pools_at_block(spark: SparkSession, root: str) -> DataFrame:
 def quote_price_at_block(spark: SparkSession, root: str) -> DataFrame:
     """USD price of every quote asset as of each target's incident."""
     t = Tables(spark, root)
-    return liq.quote_price_at_block(_targets(t), liq.quote_assets(t.tokens), t.token_prices)
+    return liq.quote_price_at_block(_targets(t), _quotes(t), t.token_prices)
 
 
 def _qprice(t: Tables) -> DataFrame:
-    return liq.quote_price_at_block(_targets(t), liq.quote_assets(t.tokens), t.token_prices)
+    return liq.quote_price_at_block(_targets(t), _quotes(t), t.token_prices)
 
 
 def v2_value_at_block(spark: SparkSession, root: str) -> DataFrame:
@@ -119,7 +129,7 @@ def liquidity_profile(spark: SparkSession, root: str) -> DataFrame:
 def liquidity_profile_of(targets: DataFrame, t: Tables) -> DataFrame:
     """``liquidity_profile`` for the given targets (``blockchain, address, block_number,
     incident_date``)."""
-    quotes = liq.quote_assets(t.tokens)
+    quotes = _quotes(t)
     # Targets, their pools and quote prices are small (bounded by the labels)
     # and each is read several times, so their lineage is cut once here.
     targets = materialize(targets)
