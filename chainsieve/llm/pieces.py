@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 BLANK = "▁"
 UNIGRAM, BPE = 1, 2
@@ -307,4 +308,4 @@ def decode(encoded: DataFrame, model: str | None = None) -> DataFrame:
             texts = [encoder.decode(ids.values.to_numpy() if ids.is_valid else np.zeros(0, np.int32)) for ids in batch.column(at)]
             yield batch.append_column("decoded", pa.array(texts, pa.string()))
 
-    return rows.mapInArrow(run, rows.schema.add("decoded", "string"))
+    return rows.mapInArrow(run, StructType([*rows.schema.fields, StructField("decoded", StringType())]))
