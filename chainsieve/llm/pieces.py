@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import math
 import os
 import re
@@ -21,7 +22,7 @@ BLANK = "▁"
 UNIGRAM, BPE = 1, 2
 NORMAL, UNKNOWN, CONTROL, USER, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 # Encoded words that a worker remembers; the store starts anew when it is full.
-REMEMBERED, LONGEST_REMEMBERED = 1 << 19, 48
+REMEMBERED, LONGEST_REMEMBERED = 400_000, 48
 MODEL_FILE = "piece_bpe_32k.model"
 
 
@@ -50,6 +51,31 @@ def _fields(data: bytes) -> Iterator[tuple[int, int | bytes]]:
             at += size
 
 
+def read_model(model: bytes) -> tuple[list[tuple[str, float, int]], int, bool]:
+    """Pieces with scores and types, the kind of model, and whether it puts a blank in front of a text."""
+    pieces, kind, prefix = [], UNIGRAM, True
+    for field, value in _fields(model):
+        if field == 1:
+            piece = dict(_fields(value))
+            pieces.append((piece[1].decode(), struct.unpack("<f", piece.get(2, bytes(4)))[0], piece.get(3, NORMAL)))
+        elif field == 2:
+            kind = dict(_fields(value)).get(3, UNIGRAM)
+        elif field == 3:
+            rules = dict(_fields(value))
+            prefix = bool(rules.get(3, 1))
+            if rules.get(2) or rules.get(4, 1) or not rules.get(5, 1):
+                raise ValueError("only models that keep all characters and white space are supported")
+    if kind not in (UNIGRAM, BPE):
+        raise ValueError("only unigram and merge models are supported")
+    return pieces, kind, prefix
+
+
+def piece_bytes(pieces: list[tuple[str, float, int]]) -> list[bytes]:
+    """What each id stands for in a text; nothing for control pieces."""
+    return [bytes([int(p[3:5], 16)]) if t == BYTE else p.replace(BLANK, " ").encode() if t in (NORMAL, USER) else b""
+            for p, _, t in pieces]
+
+
 class PieceTransducer:
     """A model's normaliser, pieces and byte fallback as one transducer.
 
@@ -69,11 +95,9 @@ class PieceTransducer:
         self.cost = {p: -pieces[i][1] for p, i in self.ids.items()}
         unknown = next((i for i, p in enumerate(pieces) if p[2] == UNKNOWN), 0)
         self.bytes = [unknown] * 256
-        self.output = [p.replace(BLANK, " ").encode() if t in (NORMAL, USER) else b"" for p, _, t in pieces]
         for i, (p, _, t) in enumerate(pieces):
             if t == BYTE:
                 self.bytes[int(p[3:5], 16)] = i
-                self.output[i] = bytes([int(p[3:5], 16)])
         self.fallback = max(self.cost.values(), default=0.0) + 10
         self.made_of: dict[str, tuple[str, str]] = {}
         if kind == BPE:
@@ -96,21 +120,7 @@ class PieceTransducer:
     @classmethod
     def load(cls, model: bytes) -> PieceTransducer:
         """Compile a SentencePiece model file's bytes."""
-        pieces, kind, prefix = [], UNIGRAM, True
-        for field, value in _fields(model):
-            if field == 1:
-                piece = dict(_fields(value))
-                pieces.append((piece[1].decode(), struct.unpack("<f", piece.get(2, bytes(4)))[0], piece.get(3, NORMAL)))
-            elif field == 2:
-                kind = dict(_fields(value)).get(3, UNIGRAM)
-            elif field == 3:
-                rules = dict(_fields(value))
-                prefix = bool(rules.get(3, 1))
-                if rules.get(2) or rules.get(4, 1) or not rules.get(5, 1):
-                    raise ValueError("only models that keep all characters and white space are supported")
-        if kind not in (UNIGRAM, BPE):
-            raise ValueError("only unigram and merge models are supported")
-        return cls(pieces, kind, prefix)
+        return cls(*read_model(model))
 
     def _merge(self, text: str) -> tuple[list[str], tuple[str, str]]:
         """Merge a short text's characters, best score first and leftmost first; also the last pair merged."""
@@ -256,16 +266,37 @@ class Encoder(dict):
         text = text.replace(BLANK, " ")
         return np.frombuffer(b"".join(map(self.__getitem__, self.words(" " * self.transducer.prefix + text))), np.int32)
 
+
+class Decoder:
+    """The bytes of all pieces in one row, so that ids turn into text by look-up."""
+
+    def __init__(self, outputs: list[bytes], prefix: bool):
+        self.prefix, self.data = prefix, np.frombuffer(b"".join(outputs), np.uint8)
+        self.sizes = np.fromiter(map(len, outputs), np.int64, len(outputs))
+        self.starts = np.cumsum(self.sizes) - self.sizes
+
     def decode(self, ids: np.ndarray) -> str:
         """The text that ids stand for."""
-        data = b"".join(map(self.transducer.output.__getitem__, ids.tolist()))
-        return data[self.transducer.prefix and data[:1] == b" ":].decode("utf-8", "replace")
+        sizes = self.sizes[ids]
+        before = np.cumsum(sizes) - sizes
+        data = self.data[np.repeat(self.starts[ids] - before, sizes) + np.arange(sizes.sum())].tobytes()
+        return data[self.prefix and data[:1] == b" ":].decode("utf-8", "replace")
 
 
-@lru_cache(2)
-def _encoder(name: str) -> Encoder:
+def _model(name: str) -> bytes:
     with open(SparkFiles.get(name), "rb") as file:
-        return Encoder(PieceTransducer.load(file.read()))
+        return file.read()
+
+
+@lru_cache(1)
+def _encoder(name: str) -> Encoder:
+    return Encoder(PieceTransducer.load(_model(name)))
+
+
+@lru_cache(1)
+def _decoder(name: str) -> Decoder:
+    pieces, _, prefix = read_model(_model(name))
+    return Decoder(piece_bytes(pieces), prefix)
 
 
 def _shared(documents: DataFrame, model: str | None) -> str:
@@ -285,12 +316,16 @@ def encode(documents: DataFrame, model: str | None = None, id_col: str = "doc_id
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(name)
-        for batch in batches:
-            for part in (batch.slice(at, 1000) for at in range(0, len(batch), 1000)):
-                ids = [encoder.encode(t.as_py()) for t in part.column(1)]
-                ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
-                yield pa.record_batch([part.column(0), part.column(1), pa.ListArray.from_arrays(
-                    pa.array(ends), pa.array(np.concatenate(ids)))], ["id", "text", "ids"])
+        gc.disable()  # encoding makes no cycles; looking for them in the large tables takes a third of the time
+        try:
+            for batch in batches:
+                for part in (batch.slice(at, 500) for at in range(0, len(batch), 500)):
+                    ids = [encoder.encode(t.as_py()) for t in part.column(1)]
+                    ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+                    yield pa.record_batch([part.column(0), part.column(1), pa.ListArray.from_arrays(
+                        pa.array(ends), pa.array(np.concatenate(ids)))], ["id", "text", "ids"])
+        finally:
+            gc.enable()
 
     return (documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
             .mapInArrow(run, "id long, text string, ids array<int>"))
@@ -303,9 +338,9 @@ def decode(encoded: DataFrame, model: str | None = None) -> DataFrame:
     at = rows.columns.index("ids")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(name)
+        decoder = _decoder(name)
         for batch in batches:
-            texts = [encoder.decode(ids.values.to_numpy() if ids.is_valid else np.zeros(0, np.int32)) for ids in batch.column(at)]
+            texts = [decoder.decode(ids.values.to_numpy() if ids.is_valid else np.zeros(0, np.int32)) for ids in batch.column(at)]
             yield batch.append_column("decoded", pa.array(texts, pa.string()))
 
     return rows.mapInArrow(run, StructType([*rows.schema.fields, StructField("decoded", StringType())]))
