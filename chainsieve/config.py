@@ -20,7 +20,7 @@ CHAIN_ALIASES = {
 }
 
 ZERO_ADDRESS = "0x" + "0" * 40
-ADDRESS_PATTERN = r"^0x[0-9a-f]{40}$"
+ADDRESS_PATTERN = r"^0x[0-9a-f]{40}\z"
 
 
 @dataclass(frozen=True)

@@ -43,7 +43,7 @@ def malformed_reason(table: str) -> Column:
             ok = ok | F.col(c).isNull()
         checks.append((~ok, f"malformed {c}"))
     for c in AMOUNT_COLUMNS[table]:
-        ok = F.coalesce(F.col(c).rlike(r"^[0-9]+$"), F.lit(False))
+        ok = F.coalesce(F.col(c).rlike(r"^[0-9]+\z"), F.lit(False))
         if (table, c) in NULLABLE_AMOUNT:
             ok = ok | F.col(c).isNull()
         checks.append((~ok, f"malformed {c}"))

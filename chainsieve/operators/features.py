@@ -26,7 +26,7 @@ from chainsieve.config import (
 )
 from chainsieve.functions.columns import in_window, log_tvl, raw_to_double
 from chainsieve.functions.vectorized import byte_diversity_fast
-from chainsieve.operators.joins import KEYS, broadcast_if_small
+from chainsieve.operators.joins import KEYS, broadcast_if_small, leading_per_chain
 from chainsieve.operators.universe import code_length
 from chainsieve.sources.schemas import NATURAL_KEYS
 
@@ -265,11 +265,10 @@ def negative_sample(features: DataFrame, exclusions: DataFrame,
     """The first ``n`` contracts per chain by address that are not excluded.
 
     NULL exclusions drop nothing (unlike SQL ``NOT IN``). The per-chain window
-    is planned with a group limit, so each task keeps at most ``n`` rows per
-    chain before the shuffle and no task ever holds a whole chain.
+    ranks only what hashed parts of a chain keep, so no task sorts a whole chain.
     """
     ex = exclusions.select(*KEYS).where(F.col("blockchain").isNotNull()
                                         & F.col("address").isNotNull())
     w = F.row_number().over(W.partitionBy("blockchain").orderBy("address"))
-    return (features.join(ex, KEYS, "left_anti")
+    return (leading_per_chain(features.join(ex, KEYS, "left_anti"), [F.asc("address")], n)
             .withColumn("_rn", w).where(F.col("_rn") <= n).drop("_rn"))

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 # Largest row count that a derived dimension (labels, targets, quote assets)
@@ -22,3 +23,15 @@ def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Dat
 
 
 KEYS = ["blockchain", "address"]
+RANK_PARTS = 64
+
+
+def leading_per_chain(df: DataFrame, order: list[Column], n: int) -> DataFrame:
+    """Drop rows that cannot be among the first ``n`` of their chain in ``order``.
+
+    Ranks within hashed parts of a chain, so no task sorts a whole chain. At
+    most ``n`` rows of each part stay, for the caller to rank.
+    """
+    part = F.pmod(F.xxhash64("address"), F.lit(RANK_PARTS))
+    w = W.partitionBy("blockchain", part).orderBy(*order)
+    return df.withColumn("_part_rank", F.row_number().over(w)).where(F.col("_part_rank") <= n).drop("_part_rank")

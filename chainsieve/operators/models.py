@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window as W
 
 from chainsieve.config import MODEL_FEATURES, QUEUE_SIZE
-from chainsieve.operators.joins import KEYS
+from chainsieve.operators.joins import KEYS, leading_per_chain
 
 # The stored decision tree, as a node table: children of node i are 2i+1
 # (feature <= threshold) and 2i+2 (otherwise). These are the thresholds and
@@ -174,22 +174,27 @@ def rank_by_score(df: DataFrame, score: str = "exploit_score", k: int | None = Q
                   ) -> DataFrame:
     """Rank per chain by score descending (NULL last), ties by address; keep ``rank <= k``.
 
-    With a limit the window is planned as a group limit: every task keeps its
-    own best ``k`` rows per chain before the shuffle, so the final task sees
-    at most ``k`` rows per chain and map task.
+    With a limit, hashed parts of each chain are ranked first and only their
+    best ``k`` rows are ranked again, so no task sorts a whole chain.
     """
-    w = W.partitionBy("blockchain").orderBy(F.desc_nulls_last(score), F.asc("address"))
-    ranked = df.withColumn("rank", F.row_number().over(w).cast("int"))
+    order = [F.desc_nulls_last(score), F.asc("address")]
+    w = W.partitionBy("blockchain").orderBy(*order)
+    ranked = (df if k is None else leading_per_chain(df, order, k)).withColumn("rank", F.row_number().over(w).cast("int"))
     return ranked.where(F.col("rank") <= k) if k is not None else ranked
 
 
 # ------------------------------------------------------------ standardize
 
 def standardize_features(df: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> DataFrame:
-    """Per chain and feature: mean and population deviation (1 for a constant feature)."""
+    """Per chain and feature: mean and population deviation (1 for a constant feature).
+
+    A feature is constant if its least and greatest values are equal; its
+    computed deviation may differ from 0 by rounding.
+    """
     aggs = []
     for f in features:
-        aggs += [F.avg(numeric(f)).alias(f"m_{f}"), F.stddev_pop(numeric(f)).alias(f"s_{f}")]
+        spread = F.when(F.min(numeric(f)) < F.max(numeric(f)), F.stddev_pop(numeric(f)))
+        aggs += [F.avg(numeric(f)).alias(f"m_{f}"), spread.alias(f"s_{f}")]
     stats = df.groupBy("blockchain").agg(*aggs)
     stack = ", ".join(f"'{f}', {i}, `m_{f}`, `s_{f}`" for i, f in enumerate(features))
     return (stats.selectExpr("blockchain", f"stack({len(features)}, {stack}) "

@@ -82,9 +82,13 @@ def activity_candidates(verified_len: DataFrame, activity: DataFrame, min_len: i
     broad filter, ``min_len=0`` the middle one, the defaults of the tight
     filter are ``min_len=2000, min_callers=5``.
     """
-    return (verified_len.where(F.col("bytecode_len") >= min_len)
-            .join(activity.where((F.col("tx_count") >= min_tx)
-                                 & (F.col("unique_callers") >= min_callers)), KEYS)
+    # A floor of 0 is left out, so that its column need not be read or counted.
+    if min_len:
+        verified_len = verified_len.where(F.col("bytecode_len") >= min_len)
+    active = activity.where(F.col("tx_count") >= min_tx)
+    if min_callers:
+        active = active.where(F.col("unique_callers") >= min_callers)
+    return (verified_len.join(active, KEYS)
             .select(*KEYS, "bytecode_len", "tx_count", "unique_callers"))
 
 
