@@ -11,6 +11,17 @@ from chainsieve.session import scratch_folder
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+def save(df: DataFrame, path: str) -> None:
+    """Write ``df`` as Parquet to the new folder ``path`` and free its shuffle files."""
+    conf = df.sparkSession.conf
+    before = conf.get(SHUFFLE_CLEANUP, "false")
+    conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(SHUFFLE_CLEANUP, before)
+
+
 class Workspace:
     """Parquet tables of one run of one job, under ``spark.checkpoint.dir``.
 
@@ -28,12 +39,7 @@ class Workspace:
 
     def write(self, name: str, df: DataFrame) -> DataFrame:
         path = f"{self.root}/{name}"
-        before = self.spark.conf.get(SHUFFLE_CLEANUP, "false")
-        self.spark.conf.set(SHUFFLE_CLEANUP, "true")
-        try:
-            df.write.parquet(path)
-        finally:
-            self.spark.conf.set(SHUFFLE_CLEANUP, before)
+        save(df, path)
         self._written.add(name)
         return self.spark.read.schema(df.schema).parquet(path)
 

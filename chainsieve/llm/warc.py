@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainsieve.llm.storage import Workspace
+from chainsieve.llm.storage import Workspace, save
 
 # A payload of fewer bytes is repeated in full instead of being referred to.
 LEAST_SHARED = 100
@@ -37,9 +37,9 @@ def write_archive(pages: DataFrame, path: str, captured: str = "1970-01-01T00:00
     first = work.write("first", facts.groupBy("digest").agg(F.min("page_id").alias("first_id")))
 
     # The join runs on ids, which are spread evenly however often a payload repeats.
-    (given.withColumn("digest", F.sha2("payload", 256))
-     .join(first.withColumnRenamed("digest", "own"), F.col("page_id").eqNullSafe(F.col("first_id")) & (F.col("digest") == F.col("own")))
-     .dropDuplicates(["page_id", "digest"]).select("digest", "payload").write.parquet(f"{path}/payloads"))
+    save(given.withColumn("digest", F.sha2("payload", 256))
+         .join(first.withColumnRenamed("digest", "own"), F.col("page_id").eqNullSafe(F.col("first_id")) & (F.col("digest") == F.col("own")))
+         .dropDuplicates(["page_id", "digest"]).select("digest", "payload"), f"{path}/payloads")
 
     revisit = (F.col("bytes") >= LEAST_SHARED) & (F.col("page_id") > F.col("first_id"))
     url = F.replace(F.replace("url", F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
@@ -51,8 +51,7 @@ def write_archive(pages: DataFrame, path: str, captured: str = "1970-01-01T00:00
         _line("WARC-Profile", F.when(revisit, PROFILE)),
         _line("WARC-Refers-To", F.when(revisit, F.concat(F.lit(f"<{RECORD_ID}"), F.col("first_id"), F.lit(">")))),
         _line("Content-Length", F.when(revisit, F.lit(0)).otherwise(F.col("bytes")).cast("string")), F.lit("\r\n"))
-    (facts.join(first, "digest").select("page_id", "digest", header.alias("header"))
-     .write.parquet(f"{path}/headers"))
+    save(facts.join(first, "digest").select("page_id", "digest", header.alias("header")), f"{path}/headers")
     work.remove("facts")
     work.remove("first")
 
