@@ -11,13 +11,13 @@ from chainsieve.session import scratch_folder
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def save(df: DataFrame, path: str) -> None:
+def save(df: DataFrame, path: str, compression: str = "snappy") -> None:
     """Write ``df`` as Parquet to the new folder ``path`` and free its shuffle files."""
     conf = df.sparkSession.conf
     before = conf.get(SHUFFLE_CLEANUP, "false")
     conf.set(SHUFFLE_CLEANUP, "true")
     try:
-        df.write.parquet(path)
+        df.write.parquet(path, compression=compression)
     finally:
         conf.set(SHUFFLE_CLEANUP, before)
 

@@ -39,7 +39,7 @@ def write_archive(pages: DataFrame, path: str, captured: str = "1970-01-01T00:00
     # The join runs on ids, which are spread evenly however often a payload repeats.
     save(given.withColumn("digest", F.sha2("payload", 256))
          .join(first.withColumnRenamed("digest", "own"), F.col("page_id").eqNullSafe(F.col("first_id")) & (F.col("digest") == F.col("own")))
-         .dropDuplicates(["page_id", "digest"]).select("digest", "payload"), f"{path}/payloads")
+         .dropDuplicates(["page_id", "digest"]).select("digest", "payload"), f"{path}/payloads", compression="zstd")
 
     revisit = (F.col("bytes") >= LEAST_SHARED) & (F.col("page_id") > F.col("first_id"))
     url = F.replace(F.replace("url", F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
