@@ -26,8 +26,9 @@ from chainsieve.config import (
 )
 from chainsieve.functions.columns import in_window, log_tvl, raw_to_double
 from chainsieve.functions.vectorized import byte_diversity_fast
-from chainsieve.operators.joins import KEYS, broadcast_if_small, leading_per_chain
+from chainsieve.operators.joins import KEYS, broadcast_if_small, leading_per_chain, sent_to
 from chainsieve.operators.universe import code_length
+from chainsieve.session import materialize
 from chainsieve.sources.schemas import NATURAL_KEYS
 
 FEATURE_COLUMNS = [
@@ -82,18 +83,21 @@ def bytecode_features(creations: DataFrame, since: dt.datetime = HISTORY_FLOOR,
 
 
 def tx_activity(transactions: DataFrame, window: Window | None = DEPLOYMENT_WINDOW,
-                approx: bool = False, dedup: bool = True) -> DataFrame:
+                approx: bool = False, dedup: bool = True,
+                contracts: DataFrame | None = None) -> DataFrame:
     """Per recipient: ``tx_count``, ``unique_callers`` and ``avg_gas``.
 
     Copies of a transaction count once; failed transactions count; rows
     without a recipient are ignored. ``approx=True`` estimates the callers with
     a HyperLogLog++ sketch (2.3% relative error), clamped to the exact
     transaction count, for windows too large for an exact distinct count.
+    ``contracts`` leaves out all other recipients before anything is counted.
     """
     tx = transactions.where(F.col("to").isNotNull())
     if window is not None:
         tx = tx.where(in_window("block_time", window))
-    tx = _dedup(tx.select("blockchain", "hash", "to", "from", "gas_used"), "transactions", dedup)
+    tx = sent_to(tx.select("blockchain", "hash", "to", "from", "gas_used"), contracts)
+    tx = _dedup(tx, "transactions", dedup)
     if approx:
         callers = F.approx_count_distinct("from", SKETCH_RSD)
     else:
@@ -107,17 +111,20 @@ def tx_activity(transactions: DataFrame, window: Window | None = DEPLOYMENT_WIND
 
 
 def token_inflow(transfers: DataFrame, window: Window | None = DEPLOYMENT_WINDOW,
-                 approx: bool = False, dedup: bool = True) -> DataFrame:
+                 approx: bool = False, dedup: bool = True,
+                 contracts: DataFrame | None = None) -> DataFrame:
     """Per recipient: USD value, count and distinct tokens of incoming transfers.
 
     Only transfers with a positive USD value count, and the zero address (a
     burn) is no recipient. ``approx=True`` sketches the distinct tokens.
+    ``contracts`` leaves out all other recipients before anything is summed.
     """
     t = transfers.where((F.col("amount_usd") > 0) & (F.col("to") != F.lit(ZERO_ADDRESS)))
     if window is not None:
         t = t.where(in_window("block_time", window))
-    t = _dedup(t.select("blockchain", "tx_hash", "evt_index", "to", "contract_address",
-                        "amount_usd"), "token_transfers", dedup)
+    t = sent_to(t.select("blockchain", "tx_hash", "evt_index", "to", "contract_address",
+                         "amount_usd"), contracts)
+    t = _dedup(t, "token_transfers", dedup)
     tokens = (F.approx_count_distinct("contract_address", SKETCH_RSD) if approx
               else F.count_distinct("contract_address"))
     agg = t.groupBy("blockchain", F.col("to").alias("address")).agg(
@@ -138,17 +145,18 @@ def funded_contracts(inflow: DataFrame, registry: DataFrame,
 
 
 def native_inflow(traces: DataFrame, window: Window | None = DEPLOYMENT_WINDOW,
-                  dedup: bool = True) -> DataFrame:
+                  dedup: bool = True, contracts: DataFrame | None = None) -> DataFrame:
     """Per recipient: native coins received by successful internal calls, in whole coins.
 
     Raw wei values are read as doubles, which stay finite near 2^200.
+    ``contracts`` leaves out all other recipients before anything is summed.
     """
     value = raw_to_double("value")
     t = traces.where(F.col("success") & (value > 0))
     if window is not None:
         t = t.where(in_window("block_time", window))
-    t = _dedup(t.select("blockchain", "tx_hash", "trace_address", "to", value.alias("v")),
-               "traces", dedup)
+    t = sent_to(t.select("blockchain", "tx_hash", "trace_address", "to", value.alias("v")), contracts)
+    t = _dedup(t, "traces", dedup)
     return (t.groupBy("blockchain", F.col("to").alias("address"))
             .agg((F.sum("v") / F.lit(1e18)).alias("native_inflow")))
 
@@ -204,13 +212,54 @@ def window_features_from_tables(creations: DataFrame, registry: DataFrame,
                                 min_usd: float = MIN_FUNDING_USD) -> DataFrame:
     """``window_features`` computed from the raw event tables.
 
-    The funded set is small next to the universe, so it narrows the creations
-    before the bytecode diversity is computed.
+    Only verified contracts can be funded, so the registry narrows the
+    transfers. The funded set, small next to the universe, is written once and
+    narrows the creations, transactions and traces before any work on them.
     """
-    funded = funded_contracts(token_inflow(transfers, window, dedup=dedup), registry, min_usd)
+    inflow = token_inflow(transfers, window, dedup=dedup, contracts=registry)
+    funded = materialize(funded_contracts(inflow, registry, min_usd))
     code = bytecode_features(creations, min_len=UNIVERSE_MIN_CODE_LEN, keys=funded)
-    return window_features(funded, code, tx_activity(transactions, window, dedup=dedup),
-                           native_inflow(traces, window, dedup=dedup), native_price_usd)
+    return window_features(funded, code, tx_activity(transactions, window, dedup=dedup, contracts=funded),
+                           native_inflow(traces, window, dedup=dedup, contracts=funded), native_price_usd)
+
+
+def _targets(targets: DataFrame) -> DataFrame:
+    return broadcast_if_small(
+        targets.select("blockchain", "address", F.col("block_number").alias("target_block")).distinct())
+
+
+def _until_block(events: DataFrame, targets: DataFrame) -> DataFrame:
+    """Events sent to a target at or before its block."""
+    return (events.withColumnRenamed("to", "address").join(targets, KEYS)
+            .where(F.col("block_number") <= F.col("target_block")))
+
+
+def _activity_until_block(targets: DataFrame, transactions: DataFrame) -> DataFrame:
+    columns = transactions.select("blockchain", "hash", "to", "from", "gas_used", "block_number")
+    return (_until_block(columns, targets).distinct()
+            .groupBy(*KEYS, "target_block").agg(F.count("*").alias("tx_count"),
+                                                F.count_distinct("from").alias("unique_callers"),
+                                                F.avg("gas_used").alias("avg_gas")))
+
+
+def activity_at_block(targets: DataFrame, creations: DataFrame, transactions: DataFrame,
+                      registry: DataFrame) -> DataFrame:
+    """``targets`` with what the activity filters look at, as of each target's own block.
+
+    Adds ``is_verified`` (a deployed contract that the registry lists),
+    ``bytecode_len``, ``tx_count`` and ``unique_callers``; 0 and false where
+    nothing is known.
+    """
+    t = _targets(targets)
+    code = (creations.where(F.col("block_time") >= F.lit(HISTORY_FLOOR)).join(t.select(*KEYS), KEYS, "left_semi")
+            .groupBy(*KEYS).agg(F.max(F.struct("block_number", code_length().alias("len"))).alias("last"))
+            .select(*KEYS, F.col("last.len").alias("bytecode_len")))
+    listed = (registry.select(*KEYS).join(t.select(*KEYS), KEYS, "left_semi").distinct()
+              .join(creations.select(*KEYS), KEYS, "left_semi").withColumn("is_verified", F.lit(True)))
+    activity = _activity_until_block(t, transactions).withColumnRenamed("target_block", "block_number")
+    return (targets.join(activity.drop("avg_gas"), [*KEYS, "block_number"], "left")
+            .join(code, KEYS, "left").join(listed, KEYS, "left")
+            .fillna(False, ["is_verified"]).fillna(0, ["bytecode_len", "tx_count", "unique_callers"]))
 
 
 def point_in_time_features(targets: DataFrame, creations: DataFrame, transactions: DataFrame,
@@ -225,32 +274,20 @@ def point_in_time_features(targets: DataFrame, creations: DataFrame, transaction
     are removed after the join, where few rows remain. Every target keeps a
     row, zero-filled; there is no gate on funding, verification or size.
     """
-    t = broadcast_if_small(
-        targets.select("blockchain", "address", F.col("block_number").alias("target_block"))
-        .distinct())
-
-    def upto(events: DataFrame, to_col: str) -> DataFrame:
-        return (events.withColumnRenamed(to_col, "address").join(t, KEYS)
-                .where(F.col("block_number") <= F.col("target_block")))
-
+    t = _targets(targets)
     tgt = ["blockchain", "address", "target_block"]
-    tx = (upto(transactions.select("blockchain", "hash", "to", "from", "gas_used",
-                                   "block_number"), "to")
-          .distinct()
-          .groupBy(*tgt).agg(F.count("*").alias("tx_count"),
-                             F.count_distinct("from").alias("unique_callers"),
-                             F.avg("gas_used").alias("avg_gas")))
-    tr = (upto(transfers.where(F.col("amount_usd") > 0)
-               .select("blockchain", "tx_hash", "evt_index", "to", "contract_address",
-                       "amount_usd", "block_number"), "to")
+    tx = _activity_until_block(t, transactions)
+    tr = (_until_block(transfers.where(F.col("amount_usd") > 0)
+                       .select("blockchain", "tx_hash", "evt_index", "to", "contract_address",
+                               "amount_usd", "block_number"), t)
           .distinct()
           .groupBy(*tgt).agg(F.sum("amount_usd").alias("token_inflow_usd"),
                              F.count("*").alias("token_transfer_count"),
                              F.count_distinct("contract_address").alias("distinct_tokens")))
     value = raw_to_double("value")
-    na = (upto(traces.where(F.col("success") & (value > 0))
-               .select("blockchain", "tx_hash", "trace_address", "to", value.alias("v"),
-                       "block_number"), "to")
+    na = (_until_block(traces.where(F.col("success") & (value > 0))
+                       .select("blockchain", "tx_hash", "trace_address", "to", value.alias("v"),
+                               "block_number"), t)
           .distinct()
           .groupBy(*tgt).agg((F.sum("v") / F.lit(1e18)).alias("native_inflow")))
     code = bytecode_features(creations, keys=t.select(*KEYS))

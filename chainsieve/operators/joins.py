@@ -23,6 +23,20 @@ def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Dat
 
 
 KEYS = ["blockchain", "address"]
+
+
+def sent_to(events: DataFrame, contracts: DataFrame | None) -> DataFrame:
+    """The ``events`` whose recipient ``to`` is one of ``contracts``; all of them for None.
+
+    A small contract list is broadcast, so the rows of all other recipients
+    leave before the events are first shuffled.
+    """
+    if contracts is None:
+        return events
+    wanted = contracts.select("blockchain", F.col("address").alias("to"))
+    return events.join(broadcast_if_small(wanted), ["blockchain", "to"], "left_semi")
+
+
 RANK_PARTS = 64
 
 

@@ -86,12 +86,16 @@ def quote_pools(pools: DataFrame, candidates: DataFrame, quotes: DataFrame) -> D
             .dropDuplicates(["blockchain", "pool", "candidate_token"]))
 
 
-def latest_reserves(updates: DataFrame, cutoff: dt.datetime | Column) -> DataFrame:
+def latest_reserves(updates: DataFrame, cutoff: dt.datetime | Column,
+                    pools: DataFrame | None = None) -> DataFrame:
     """Each pair's last ``sync`` strictly before ``cutoff``, by block then event index.
 
     A max over a struct is an ordinary aggregation with a map-side partial
-    step, so a very active pair does not pile up in one task.
+    step, so a very active pair does not pile up in one task. ``pools`` leaves
+    out all other pairs before that.
     """
+    if pools is not None:
+        updates = updates.join(broadcast_if_small(pools.select("blockchain", "pool")), ["blockchain", "pool"], "left_semi")
     cut = cutoff if isinstance(cutoff, Column) else F.lit(cutoff)
     last = F.max(F.struct("block_number", "evt_index", "reserve0", "reserve1")).alias("s")
     return (updates.where((F.col("kind") == "sync") & (F.col("block_time") < cut))

@@ -113,17 +113,13 @@ def count_per_chain(candidates: DataFrame, name: str = "candidate_contracts") ->
     return candidates.groupBy("blockchain").agg(F.count("*").alias(name))
 
 
-def inflow_proxy_filter(deployed_keys: DataFrame, registry: DataFrame, tokens: DataFrame,
-                        traded: DataFrame, tvl: DataFrame,
+def inflow_proxy_filter(candidates: DataFrame, tvl: DataFrame,
                         min_usd: float = MIN_INFLOW_USD) -> DataFrame:
-    """Verified token contracts that traded and received at least ``min_usd`` of inflow.
+    """The candidate tokens that received at least ``min_usd`` of inflow.
 
     ``tvl`` holds ``(blockchain, address, total_tvl_usd)`` for recipients with
     any inflow; contracts missing from it have 0 and fail any positive floor.
     """
-    v = verified_contracts(deployed_keys, registry)
-    vt = verified_tokens(v, tokens)
-    cand = candidate_tokens(vt, traded)
-    return (cand.join(tvl.select(*KEYS, "total_tvl_usd"), KEYS, "left")
+    return (candidates.join(tvl.select(*KEYS, "total_tvl_usd"), KEYS, "left")
             .withColumn("total_tvl_usd", F.coalesce("total_tvl_usd", F.lit(0.0)))
             .where(F.col("total_tvl_usd") >= min_usd))

@@ -41,7 +41,8 @@ def token_inflow_approx(spark: SparkSession, root: str) -> DataFrame:
 def funded_contracts(spark: SparkSession, root: str) -> DataFrame:
     """Verified recipients with more than 1,000 USD of token inflow in the window."""
     t = Tables(spark, root)
-    return feat.funded_contracts(feat.token_inflow(t.token_transfers), t.source_registry)
+    inflow = feat.token_inflow(t.token_transfers, contracts=t.source_registry)
+    return feat.funded_contracts(inflow, t.source_registry)
 
 
 def native_inflow(spark: SparkSession, root: str) -> DataFrame:

@@ -53,33 +53,44 @@ def quote_prices(spark: SparkSession, root: str, day: dt.date = VALUATION_DAY) -
     return liq.quote_prices(t.token_prices, _quotes(t), day)
 
 
-def _qpools(t: Tables, spark: SparkSession, root: str) -> DataFrame:
-    return liq.quote_pools(t.dex_pools, pu.candidate_tokens(spark, root), _quotes(t))
+def _qpools(t: Tables, candidates: DataFrame, quotes: DataFrame) -> DataFrame:
+    return materialize(liq.quote_pools(t.dex_pools, candidates, quotes))
+
+
+def _v2_liquidity(t: Tables, qpools: DataFrame, quotes: DataFrame, day: dt.date) -> DataFrame:
+    reserves = liq.latest_reserves(t.pool_updates, _cutoff(day), qpools)
+    return liq.v2_liquidity(qpools, reserves, t.tokens, liq.quote_prices(t.token_prices, quotes, day))
 
 
 def v2_liquidity(spark: SparkSession, root: str, day: dt.date = VALUATION_DAY) -> DataFrame:
     """Per candidate token, USD depth of its constant-product quote pools on the day."""
     t = Tables(spark, root)
-    return liq.v2_liquidity(_qpools(t, spark, root), liq.latest_reserves(t.pool_updates, _cutoff(day)),
-                            t.tokens, liq.quote_prices(t.token_prices, _quotes(t), day))
+    quotes = _quotes(t)
+    return _v2_liquidity(t, _qpools(t, pu.candidate_tokens(spark, root), quotes), quotes, day)
 
 
 def v3_liquidity(spark: SparkSession, root: str, day: dt.date = VALUATION_DAY) -> DataFrame:
     """Per candidate token, USD balances of its concentrated-liquidity quote pools on the day."""
     t = Tables(spark, root)
-    return liq.v3_liquidity(_qpools(t, spark, root), t.daily_balances, day)
+    return liq.v3_liquidity(_qpools(t, pu.candidate_tokens(spark, root), _quotes(t)), t.daily_balances, day)
+
+
+def _total_liquidity(t: Tables, candidates: DataFrame, day: dt.date) -> DataFrame:
+    quotes = _quotes(t)
+    qpools = _qpools(t, candidates, quotes)
+    return liq.total_liquidity(_v2_liquidity(t, qpools, quotes, day), liq.v3_liquidity(qpools, t.daily_balances, day))
 
 
 def total_liquidity(spark: SparkSession, root: str, day: dt.date = VALUATION_DAY) -> DataFrame:
     """Per candidate token, both pool kinds' value on the day."""
-    return liq.total_liquidity(v2_liquidity(spark, root, day), v3_liquidity(spark, root, day))
+    return _total_liquidity(Tables(spark, root), pu.candidate_tokens(spark, root), day)
 
 
 def liquidity_filter(spark: SparkSession, root: str, day: dt.date = VALUATION_DAY,
                      min_usd: float = MIN_LIQUIDITY_USD) -> DataFrame:
     """Verified traded tokens with at least 1,000 USD of direct quote-pool liquidity."""
-    return liq.liquidity_filter(pu.candidate_tokens(spark, root),
-                                total_liquidity(spark, root, day), min_usd)
+    candidates = materialize(pu.candidate_tokens(spark, root))
+    return liq.liquidity_filter(candidates, _total_liquidity(Tables(spark, root), candidates, day), min_usd)
 
 
 def _targets(t: Tables) -> DataFrame:

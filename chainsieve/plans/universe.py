@@ -11,6 +11,7 @@ from chainsieve.config import DEFAULT_NATIVE_PRICE_USD
 from chainsieve.operators import features as feat
 from chainsieve.operators import universe as uni
 from chainsieve.operators.joins import KEYS
+from chainsieve.session import materialize
 from chainsieve.sources.tables import Tables
 
 
@@ -18,6 +19,10 @@ def _verified_len(t: Tables) -> DataFrame:
     return uni.verified_contracts(uni.deployed_code_len(t.creations), t.source_registry)
 
 
+def _verified_activity(t: Tables, approx: bool = False) -> DataFrame:
+    return feat.tx_activity(t.transactions, approx=approx, contracts=t.source_registry)
+
+
 def deployed_contracts(spark: SparkSession, root: str) -> DataFrame:
     """Distinct contracts with code length created in the deployment window."""
     return uni.deployed_contracts(Tables(spark, root).creations)
@@ -50,26 +55,25 @@ def candidate_tokens(spark: SparkSession, root: str) -> DataFrame:
 def tight_activity_candidates(spark: SparkSession, root: str) -> DataFrame:
     """Verified contracts with >= 2,000 code bytes, >= 5 transactions and >= 5 callers."""
     t = Tables(spark, root)
-    return uni.tight_activity_filter(_verified_len(t), feat.tx_activity(t.transactions))
+    return uni.tight_activity_filter(_verified_len(t), _verified_activity(t))
 
 
 def middle_activity_candidates(spark: SparkSession, root: str) -> DataFrame:
     """Verified contracts with >= 5 transactions and >= 5 callers, any code size."""
     t = Tables(spark, root)
-    return uni.middle_activity_filter(_verified_len(t), feat.tx_activity(t.transactions))
+    return uni.middle_activity_filter(_verified_len(t), _verified_activity(t))
 
 
 def broad_activity_candidates(spark: SparkSession, root: str) -> DataFrame:
     """Verified contracts with >= 5 transactions: the broad high-recall queue."""
     t = Tables(spark, root)
-    return uni.broad_activity_filter(_verified_len(t), feat.tx_activity(t.transactions))
+    return uni.broad_activity_filter(_verified_len(t), _verified_activity(t))
 
 
 def tight_activity_count_approx(spark: SparkSession, root: str) -> DataFrame:
     """Tight-filter candidate count per chain with callers counted by a sketch."""
     t = Tables(spark, root)
-    cand = uni.tight_activity_filter(_verified_len(t), feat.tx_activity(t.transactions,
-                                                                        approx=True))
+    cand = uni.tight_activity_filter(_verified_len(t), _verified_activity(t, approx=True))
     counts = uni.count_per_chain(cand)
     chains = uni.deployed_code_len(t.creations).select("blockchain").distinct()
     return (chains.join(counts, "blockchain", "left")
@@ -77,10 +81,11 @@ def tight_activity_count_approx(spark: SparkSession, root: str) -> DataFrame:
                     .alias("candidate_contracts")))
 
 
-def _tvl_without_gate(t: Tables, native_price_usd: Mapping[str, float]) -> DataFrame:
-    """Cumulative inflow value of every recipient in the window, with no funding gate."""
-    inflow = feat.token_inflow(t.token_transfers).select(*KEYS, "token_inflow_usd")
-    native = feat.native_inflow(t.traces)
+def _tvl_without_gate(t: Tables, native_price_usd: Mapping[str, float],
+                      contracts: DataFrame | None = None) -> DataFrame:
+    """Cumulative inflow value of every recipient (or of ``contracts``), with no funding gate."""
+    inflow = feat.token_inflow(t.token_transfers, contracts=contracts).select(*KEYS, "token_inflow_usd")
+    native = feat.native_inflow(t.traces, contracts=contracts)
     both = inflow.join(native, KEYS, "full")
     return feat.with_inflow_value(both, native_price_usd).select(*KEYS, "total_tvl_usd")
 
@@ -90,10 +95,8 @@ def inflow_proxy_filter(spark: SparkSession, root: str,
                         ) -> DataFrame:
     """Verified token contracts that traded and received at least 1,000 USD of inflow."""
     t = Tables(spark, root)
-    keys = uni.deployed_code_len(t.creations).select(*KEYS)
-    return uni.inflow_proxy_filter(keys, t.source_registry, t.tokens,
-                                   uni.traded_tokens(t.dex_trades),
-                                   _tvl_without_gate(t, native_price_usd))
+    candidates = materialize(candidate_tokens(spark, root))
+    return uni.inflow_proxy_filter(candidates, _tvl_without_gate(t, native_price_usd, candidates))
 
 
 # Predicates of the universe count table, in report order.
