@@ -319,3 +319,47 @@ def liquidity_profile(targets: DataFrame, pab: DataFrame, v2: DataFrame, v3: Dat
                     F.coalesce("max_pool_liquidity_usd", zero).alias("max_pool_liquidity_usd"),
                     F.coalesce("factory_count", F.lit(0)).alias("factory_count"),
                     F.coalesce(pools, F.array().cast(POOL_STRUCT)).alias("pools")))
+
+
+def v3_tick_liquidity(pools: DataFrame, events: DataFrame, updates: DataFrame, quotes: DataFrame,
+                      prices: DataFrame, cutoff: dt.datetime) -> DataFrame:
+    """In-range liquidity of each concentrated-liquidity pool with one quote side, and its USD value.
+
+    Positions are added up per tick range from events before ``cutoff``; a range
+    is active if the pool's last price lies in it. Active ranges hold
+    ``L (1/s - 1/b)`` of token0 and ``L (s - a)`` of token1, with ``s`` the root of
+    the price and ``a``, ``b`` those of the range's ends. A pool without a price
+    has no row; one whose quote has no USD price or decimals has a null value.
+    """
+    q = broadcast_if_small(quotes.select("blockchain", F.col("quote_token"), "decimals"))
+    sides = (oriented_pools(pools.where(F.col("version") == "3"))
+             .select("blockchain", "pool", F.col("token").alias("quote_token"), "token_is_0").distinct()
+             .join(q, ["blockchain", "quote_token"]))
+    own = (sides.groupBy("blockchain", "pool")
+           .agg(F.count("*").alias("n"), F.first(F.struct("quote_token", "token_is_0", "decimals")).alias("q"))
+           .where("n = 1").select("blockchain", "pool", "q.*"))
+    last = F.max(F.struct("block_number", "evt_index", "sqrt_price_x96")).alias("last")
+    state = (updates.where((F.col("kind") == "state") & (F.col("block_time") < F.lit(cutoff)))
+             .groupBy("blockchain", "pool").agg(last)
+             .select("blockchain", "pool", (raw_to_double("last.sqrt_price_x96") / F.lit(TWO_POW_96)).alias("s"))
+             .where("s > 0"))
+    amount = F.col("liquidity").cast("decimal(38,0)")
+    ranges = (events.where(F.col("block_time") < F.lit(cutoff))
+              .select("blockchain", "pool", "block_number", "evt_index", "kind", "tick_lower", "tick_upper", "liquidity")
+              .distinct().groupBy("blockchain", "pool", "tick_lower", "tick_upper")
+              .agg(F.sum(F.when(F.col("kind") == "mint", amount).otherwise(-amount)).cast("decimal(38,0)").alias("net")))
+    root = lambda tick: F.pow(F.lit(1.0001), F.col(tick) / 2)
+    s, net = F.col("s"), F.col("net").cast("double")
+    active = (ranges.join(state, ["blockchain", "pool"])
+              .where((root("tick_lower") <= s) & (s < root("tick_upper")))
+              .groupBy("blockchain", "pool")
+              .agg(F.sum("net").cast("decimal(38,0)").alias("active"),
+                   F.sum(net * (1 / s - 1 / root("tick_upper"))).alias("x"),
+                   F.sum(net * (s - root("tick_lower"))).alias("y")))
+    x, y = F.coalesce("x", F.lit(0.0)), F.coalesce("y", F.lit(0.0))
+    value = F.when(F.col("token_is_0"), x + y / s / s).otherwise(y + x * s * s)
+    return (own.join(state, ["blockchain", "pool"]).join(active, ["blockchain", "pool"], "left")
+            .join(prices, ["blockchain", "quote_token"], "left")
+            .select("blockchain", "pool", "quote_token",
+                    F.coalesce("active", F.lit(0)).cast("decimal(38,0)").alias("active_liquidity"),
+                    (value / F.pow(F.lit(10.0), F.col("decimals")) * F.col("price")).alias("in_range_usd")))

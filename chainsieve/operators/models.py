@@ -20,6 +20,7 @@ from pyspark.sql.window import Window as W
 
 from chainsieve.config import MODEL_FEATURES, QUEUE_SIZE
 from chainsieve.operators.joins import KEYS, leading_per_chain
+from chainsieve.session import materialize
 
 # The stored decision tree, as a node table: children of node i are 2i+1
 # (feature <= threshold) and 2i+2 (otherwise). These are the thresholds and
@@ -111,8 +112,11 @@ def require_features(df: DataFrame, features: Sequence[str]) -> None:
         raise ValueError(f"model needs features the input lacks: {missing}")
 
 
-def tree_expression(nodes: Sequence[Mapping | tuple]) -> Column:
-    """Nested ``when`` of a node table; ``<=`` goes to the first branch."""
+def tree_expression(nodes: Sequence[Mapping | tuple], leaf: bool = False) -> Column:
+    """Nested ``when`` of a node table; ``<=`` goes to the first branch.
+
+    Gives the probability of the leaf reached, or with ``leaf`` its node number.
+    """
     table = {}
     for n in nodes:
         d = n if isinstance(n, Mapping) else dict(zip(("node_id", "feature", "threshold",
@@ -122,7 +126,7 @@ def tree_expression(nodes: Sequence[Mapping | tuple]) -> Column:
     def build(i: int) -> Column:
         d = table[i]
         if d["feature"] is None:
-            return F.lit(float(d["probability"]))
+            return F.lit(i) if leaf else F.lit(float(d["probability"]))
         return (F.when(numeric(d["feature"]) <= F.lit(float(d["threshold"])), build(2 * i + 1))
                 .otherwise(build(2 * i + 2)))
 
@@ -183,6 +187,23 @@ def rank_by_score(df: DataFrame, score: str = "exploit_score", k: int | None = Q
     return ranked.where(F.col("rank") <= k) if k is not None else ranked
 
 
+def rank_all(df: DataFrame, score: str = "exploit_score") -> DataFrame:
+    """``df`` with every row's ``rank`` per chain, in the order of ``rank_by_score``.
+
+    Rows are dealt out by ranges of chain, score and address, so neither a large
+    chain nor a common score meets in one task. A range's ranks start after the
+    rows of the ranges before it.
+    """
+    order = [F.desc_nulls_last(score), F.asc("address")]
+    dealt = materialize(df.repartitionByRange(F.asc("blockchain"), *order).withColumn("_range", F.spark_partition_id()))
+    earlier = W.partitionBy("blockchain").orderBy("_range").rowsBetween(W.unboundedPreceding, -1)
+    first = (dealt.groupBy("blockchain", "_range").count()
+             .select("blockchain", "_range", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_before")))
+    place = F.row_number().over(W.partitionBy("blockchain", "_range").orderBy(*order))
+    return (dealt.withColumn("_place", place).join(F.broadcast(first), ["blockchain", "_range"])  # a row for each range
+            .withColumn("rank", (F.col("_before") + F.col("_place")).cast("int")).drop("_range", "_before", "_place"))
+
+
 # ------------------------------------------------------------ standardize
 
 def standardize_features(df: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> DataFrame:
@@ -340,18 +361,22 @@ def train_tree(df: DataFrame, work_path: str, features: Sequence[str] = MODEL_FE
 
 
 def tree_score_per_chain(df: DataFrame, nodes: DataFrame) -> DataFrame:
-    """``df`` with ``tree_score`` from per-chain node tables."""
+    """``df`` with ``tree_score`` and ``leaf`` from per-chain node tables; null on a chain without a tree.
+
+    A tree that names a feature the input lacks raises an error.
+    """
     rows = [r.asDict() for r in nodes.collect()]
     by_chain: dict[str, list[dict]] = {}
     for r in rows:
         by_chain.setdefault(r["blockchain"], []).append(r)
-    expr = None
-    for chain, ns in by_chain.items():
+    for ns in by_chain.values():
         require_features(df, tree_features(ns))
-        e = tree_expression(ns)
-        expr = (F.when(F.col("blockchain") == chain, e) if expr is None
-                else expr.when(F.col("blockchain") == chain, e))
-    return df.withColumn("tree_score", expr if expr is not None else F.lit(None).cast("double"))
+
+    def per_chain(leaf: bool, kind: str) -> Column:
+        own = [F.when(F.col("blockchain") == chain, tree_expression(ns, leaf)) for chain, ns in by_chain.items()]
+        return F.coalesce(*own, F.lit(None)).cast(kind)
+
+    return df.withColumns({"tree_score": per_chain(False, "double"), "leaf": per_chain(True, "int")})
 
 
 # ---------------------------------------------------------------- AUC

@@ -2,19 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainsieve.config import FALSE_NEGATIVE_CUTOFF, QUEUE_SIZE, RECALL_KS
 from chainsieve.operators import evaluation as ev
+from chainsieve.operators import features as feat
+from chainsieve.operators import frontier
 from chainsieve.operators import models as mdl
+from chainsieve.operators.joins import KEYS
+from chainsieve.operators.labels import label_set
+from chainsieve.operators.universe import deployed_code_len, verified_contracts
 from chainsieve.plans import labels as pl
 from chainsieve.plans import liquidity as pliq
 from chainsieve.plans import models as pm
 from chainsieve.plans import universe as pu
 from chainsieve.session import materialize
+from chainsieve.sources.tables import Tables
 
 
 def _labelled(spark: SparkSession, root: str) -> DataFrame:
@@ -103,3 +110,52 @@ def filter_comparison(spark: SparkSession, root: str) -> DataFrame:
 def recommend_filter(spark: SparkSession, root: str, lo: int = 30_000, hi: int = 100_000) -> DataFrame:
     """Per chain, the highest-recall headline filter whose queue size is within the band."""
     return ev.recommend_filter(filter_comparison(spark, root), lo, hi)
+
+
+def _target_activity(t: Tables, labels: DataFrame) -> DataFrame:
+    return feat.activity_at_block(materialize(labels), t.creations, t.transactions, t.source_registry)
+
+
+def missed_exploits(spark: SparkSession, root: str, labels: DataFrame | None = None) -> DataFrame:
+    """Known exploits that the tight filter misses, why, and the looser filter that keeps them.
+
+    ``labels`` (see ``read_labels_csv``) replaces the labels of the incident table.
+    """
+    t = Tables(spark, root)
+    return frontier.missed_exploits(_target_activity(t, label_set(t.incidents)[0] if labels is None else labels))
+
+
+def read_labels_csv(spark: SparkSession, files: Mapping[str, str]) -> DataFrame:
+    """Labels from headered CSV files ``address,block,name``, one for each chain."""
+    rows = [spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+            .schema("address string, block bigint, name string").csv(path)
+            .select("address", F.lit(chain).alias("chain"), F.col("block").alias("block_number"),
+                    F.lit(None).cast("date").alias("incident_date"), F.col("name").alias("incident_name"),
+                    F.lit(None).cast("double").alias("loss_usd"), F.lit(None).cast("string").alias("source"))
+            for chain, path in files.items()]
+    return label_set(reduce(DataFrame.unionByName, rows))[0]
+
+
+def run_missed_exploits(spark: SparkSession, root: str, out: str, labels: DataFrame | None = None) -> DataFrame:
+    """Write the missed exploits as headered CSV, one folder for each chain; a rerun replaces it."""
+    missed = materialize(missed_exploits(spark, root, labels))
+    missed.write.mode("overwrite").partitionBy("blockchain").option("header", True).option("escape", '"').csv(out)
+    return missed
+
+
+def filter_frontier(spark: SparkSession, root: str) -> DataFrame:
+    """150 activity filters per chain: queue size, caught exploits, and which of them are worth it."""
+    t = Tables(spark, root)
+    verified = verified_contracts(deployed_code_len(t.creations), t.source_registry)
+    activity = feat.tx_activity(t.transactions, contracts=t.source_registry)
+    universe = verified.join(activity.select(*KEYS, "tx_count", "unique_callers"), KEYS, "left")
+    return frontier.filter_frontier(t.creations, universe, materialize(_target_activity(t, label_set(t.incidents)[0])))
+
+
+def run_recall_at_k(spark: SparkSession, root: str, out: str, ks: Sequence[int] = RECALL_KS) -> DataFrame:
+    """Write the recall report: the shares within each k, and the rank of every exploit found."""
+    ranked, labels = materialize(_ranked(spark, root, max(ks))), materialize(pl.label_set(spark, root))
+    ev.recall_at_k(ranked, labels, ks).coalesce(1).write.mode("overwrite").option("header", True).csv(f"{out}/recall")
+    ev.found_positives(ranked, labels, max(ks)).write.mode("overwrite").option("header", True).csv(f"{out}/found")
+    return spark.read.schema("blockchain string, k int, hits bigint, total bigint, recall double").option(
+        "header", True).csv(f"{out}/recall")

@@ -154,3 +154,11 @@ def liquidity_profile_of(targets: DataFrame, t: Tables) -> DataFrame:
 def liquidity_profile_csv(profile: DataFrame) -> DataFrame:
     """The profile flattened for a headered CSV: the pool list as JSON text."""
     return profile.withColumn("pools", F.to_json("pools"))
+
+
+def v3_tick_liquidity(spark: SparkSession, root: str, day: dt.date = VALUATION_DAY) -> DataFrame:
+    """In-range liquidity of concentrated-liquidity pools on the day, from their positions."""
+    t = Tables(spark, root)
+    quotes = _quotes(t)
+    return liq.v3_tick_liquidity(t.dex_pools, t.liquidity_events, t.pool_updates, quotes,
+                                 liq.quote_prices(t.token_prices, quotes, day), _cutoff(day))

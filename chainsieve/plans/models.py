@@ -189,3 +189,38 @@ def run_exploit_score_queue(spark: SparkSession, root: str, out: str, k: int = Q
     q = exploit_score_queue(spark, root, k, native_price_usd)
     q.write.mode("overwrite").partitionBy("blockchain").parquet(out)
     return q
+
+
+def run_score_universe(spark: SparkSession, root: str, out: str,
+                       native_price_usd: Mapping[str, float] = DEFAULT_NATIVE_PRICE_USD) -> DataFrame:
+    """Write the scores of every funded contract, one folder per chain; a rerun replaces it."""
+    score_universe(spark, root, native_price_usd).write.mode("overwrite").partitionBy("blockchain").parquet(out)
+    return spark.read.parquet(out)
+
+
+def trained_score_queue(spark: SparkSession, root: str, out: str | None = None, k: int = QUEUE_SIZE,
+                        native_price_usd: Mapping[str, float] = DEFAULT_NATIVE_PRICE_USD) -> DataFrame:
+    """Train a tree per chain on the labelled table, then score and rank every funded contract with it.
+
+    Writes the trees to ``out/model`` (one JSON record for each chain), scores
+    from what was written, and writes the ``k`` best of each chain to
+    ``out/queue``. Without ``out`` both go to the shared work folder. A chain
+    without exploited or without other contracts has no tree and no rows.
+    """
+    out = out or scratch_folder(spark, "trained-queue")
+    labelled = _labelled(spark, root, native_price_usd)
+    both = [r["blockchain"] for r in labelled.groupBy("blockchain").agg(F.count_distinct("label").alias("n"))
+            .where("n = 2").collect()]
+    trees = mdl.train_tree(labelled.where(F.col("blockchain").isin(both)), scratch_folder(spark, "trees"))
+    node = F.struct("node_id", "feature", "threshold", "probability")
+    (trees.groupBy("blockchain").agg(F.sort_array(F.collect_list(node)).alias("tree"))
+     .write.mode("overwrite").json(f"{out}/model"))
+    written = (spark.read.schema(T.StructType([T.StructField("blockchain", T.StringType()),
+                                               T.StructField("tree", T.ArrayType(mdl.TREE_SCHEMA))]))
+               .json(f"{out}/model").select("blockchain", F.inline("tree")))
+    scored = (mdl.tree_score_per_chain(_features_flags(spark, root, native_price_usd), written)
+              .where(F.col("leaf").isNotNull())
+              .select(*KEYS, "leaf", "tree_score", mdl.composite_score().alias("exploit_score")))
+    ranked = materialize(mdl.rank_all(scored).select(*KEYS, "rank", "leaf", "tree_score", "exploit_score"))
+    ranked.where(F.col("rank") <= k).write.mode("overwrite").partitionBy("blockchain").parquet(f"{out}/queue")
+    return ranked

@@ -495,8 +495,94 @@ FROM (SELECT *, row_number() OVER (PARTITION BY blockchain
                                    ORDER BY exploit_score DESC NULLS LAST, address) AS rank
       FROM scored) WHERE rank <= 5000"""
 
+CTE_TARGET_ACTIVITY = """last_code AS (
+  SELECT blockchain, address, octet_length(code)::INTEGER AS len, row_number() OVER (
+           PARTITION BY blockchain, address ORDER BY block_number DESC, octet_length(code) DESC) AS rn
+  FROM creations WHERE block_time >= TIMESTAMPTZ '2015-01-01 00:00:00+00'),
+target_tx AS (
+  SELECT l.blockchain, l.address, count(DISTINCT t.hash)::BIGINT AS tx_count,
+         count(DISTINCT t."from")::BIGINT AS unique_callers
+  FROM labels l JOIN transactions t
+    ON t.blockchain = l.blockchain AND t."to" = l.address AND t.block_number <= l.block_number
+  GROUP BY 1, 2),
+targets AS (
+  SELECT l.blockchain, l.address, l.block_number, l.incident_name,
+         EXISTS (SELECT 1 FROM source_registry r JOIN creations k USING (blockchain, address)
+                 WHERE r.blockchain = l.blockchain AND r.address = l.address) AS is_verified,
+         coalesce(c.len, 0) AS bytecode_len, coalesce(x.tx_count, 0) AS tx_count,
+         coalesce(x.unique_callers, 0) AS unique_callers
+  FROM labels l
+  LEFT JOIN last_code c ON c.blockchain = l.blockchain AND c.address = l.address AND c.rn = 1
+  LEFT JOIN target_tx x ON x.blockchain = l.blockchain AND x.address = l.address)"""
+
+MISSED_EXPLOITS_SQL = _with(CTE_LABELS, CTE_TARGET_ACTIVITY) + """
+SELECT *, concat_ws('&', CASE WHEN NOT is_verified THEN 'verified' END,
+                    CASE WHEN bytecode_len < 2000 THEN 'bytecode' END, CASE WHEN tx_count < 5 THEN 'tx' END,
+                    CASE WHEN unique_callers < 5 THEN 'callers' END) AS failed,
+       CASE WHEN is_verified AND tx_count >= 5 AND unique_callers >= 5 THEN 'middle'
+            WHEN is_verified AND tx_count >= 5 THEN 'broad' END AS kept_by
+FROM targets
+WHERE NOT (is_verified AND bytecode_len >= 2000 AND tx_count >= 5 AND unique_callers >= 5)"""
+
+FILTER_FRONTIER_SQL = _with(CTE_DEPLOYED, CTE_VERIFIED, CTE_TX, CTE_LABELS, CTE_TARGET_ACTIVITY) + """
+, grid AS (
+  SELECT * FROM (SELECT DISTINCT blockchain FROM creations),
+    (SELECT unnest([0, 500, 2000, 5000, 10000]) AS min_code),
+    (SELECT unnest([0, 1, 5, 20, 100, 1000]) AS min_tx), (SELECT unnest([0, 2, 5, 20, 100]) AS min_callers)),
+universe AS (
+  SELECT v.blockchain, coalesce(v.bytecode_len, 0) AS code, coalesce(a.tx_count, 0) AS tx,
+         coalesce(a.unique_callers, 0) AS callers
+  FROM verified v LEFT JOIN tx_act a ON a.blockchain = v.blockchain AND a.address = v.address),
+counted AS (
+  SELECT g.*,
+    (SELECT count(*) FROM universe u WHERE u.blockchain = g.blockchain AND u.code >= g.min_code
+       AND u.tx >= g.min_tx AND u.callers >= g.min_callers)::BIGINT AS candidates,
+    (SELECT count(*) FROM targets t WHERE t.blockchain = g.blockchain AND t.is_verified
+       AND t.bytecode_len >= g.min_code AND t.tx_count >= g.min_tx
+       AND t.unique_callers >= g.min_callers)::BIGINT AS positive_hits,
+    (SELECT count(*) FROM targets t WHERE t.blockchain = g.blockchain)::BIGINT AS positive_total
+  FROM grid g)
+SELECT *, CASE WHEN positive_total > 0 THEN positive_hits / positive_total END AS recall,
+       positive_hits > 0 AND NOT EXISTS (
+         SELECT 1 FROM counted o WHERE o.blockchain = c.blockchain
+           AND o.positive_hits >= c.positive_hits AND o.candidates <= c.candidates
+           AND (o.positive_hits > c.positive_hits OR o.candidates < c.candidates)) AS on_frontier
+FROM counted c"""
+
+V3_TICK_LIQUIDITY_SQL = _with(CTE_QUOTES, CTE_QPRICES, CTE_DEC) + """
+, own AS (
+  SELECT p.blockchain, p.pool, min(q.quote_token) AS quote_token, bool_or(q.quote_token = p.token0) AS quote_is_0
+  FROM (SELECT DISTINCT blockchain, pool, token0, token1 FROM dex_pools WHERE version = '3') p
+  JOIN quotes q ON q.blockchain = p.blockchain AND q.quote_token IN (p.token0, p.token1)
+  GROUP BY 1, 2 HAVING count(DISTINCT q.quote_token) = 1),
+price AS (
+  SELECT blockchain, pool, TRY_CAST(sqrt_price_x96 AS DOUBLE) / pow(2, 96) AS s FROM (
+    SELECT *, row_number() OVER (PARTITION BY blockchain, pool ORDER BY block_number DESC, evt_index DESC) AS rn
+    FROM pool_updates WHERE kind = 'state' AND block_time < TIMESTAMPTZ '2025-10-04 00:00:00+00')
+  WHERE rn = 1 AND TRY_CAST(sqrt_price_x96 AS DOUBLE) > 0),
+positions AS (
+  SELECT blockchain, pool, pow(1.0001, tick_lower / 2) AS a, pow(1.0001, tick_upper / 2) AS b,
+         sum(CASE kind WHEN 'mint' THEN 1 ELSE -1 END * liquidity::HUGEINT)::DECIMAL(38, 0) AS l
+  FROM (SELECT DISTINCT * FROM liquidity_events WHERE block_time < TIMESTAMPTZ '2025-10-04 00:00:00+00')
+  GROUP BY blockchain, pool, tick_lower, tick_upper),
+held AS (
+  SELECT s.blockchain, s.pool, s.s, coalesce(sum(r.l), 0)::DECIMAL(38, 0) AS active_liquidity,
+         coalesce(sum(r.l::DOUBLE * (1 / s.s - 1 / r.b)), 0) AS x, coalesce(sum(r.l::DOUBLE * (s.s - r.a)), 0) AS y
+  FROM price s LEFT JOIN positions r
+    ON r.blockchain = s.blockchain AND r.pool = s.pool AND r.a <= s.s AND s.s < r.b
+  GROUP BY 1, 2, 3)
+SELECT o.blockchain, o.pool, o.quote_token, h.active_liquidity,
+       CASE WHEN o.quote_is_0 THEN h.x + h.y / (h.s * h.s) ELSE h.y + h.x * h.s * h.s END
+         / pow(10, d.decimals) * p.price AS in_range_usd
+FROM own o JOIN held h ON h.blockchain = o.blockchain AND h.pool = o.pool
+LEFT JOIN dec d ON d.blockchain = o.blockchain AND d.token = o.quote_token
+LEFT JOIN qprices p ON p.blockchain = o.blockchain AND p.quote_token = o.quote_token"""
+
 ORACLE_SQL: dict[str, str] = {
     "deployed_contracts": DEPLOYED_CONTRACTS_SQL,
+    "missed_exploits": MISSED_EXPLOITS_SQL,
+    "filter_frontier": FILTER_FRONTIER_SQL,
+    "v3_tick_liquidity": V3_TICK_LIQUIDITY_SQL,
     "verified_contracts": VERIFIED_CONTRACTS_SQL,
     "verified_tokens": VERIFIED_TOKENS_SQL,
     "traded_tokens": TRADED_TOKENS_SQL,

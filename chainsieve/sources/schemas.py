@@ -72,6 +72,11 @@ SCHEMAS: dict[str, T.StructType] = {
         ("day", T.DateType()), ("blockchain", _S), ("address", _S), ("token_address", _S),
         ("balance_raw", _S), ("balance", _D), ("balance_usd", _D),
     ),
+    "liquidity_events": _schema(
+        ("pool", _S), ("blockchain", _S), ("block_number", _L), ("evt_index", _L),
+        ("block_time", _TS), ("kind", _S), ("owner", _S), ("tick_lower", _I), ("tick_upper", _I),
+        ("liquidity", _S),
+    ),
     "incidents": _schema(
         ("address", _S), ("chain", _S), ("block_number", _L),
         ("incident_date", T.DateType()), ("incident_name", _S), ("loss_usd", _D),
@@ -88,6 +93,7 @@ NATURAL_KEYS: dict[str, tuple[str, ...]] = {
     "token_transfers": ("blockchain", "tx_hash", "evt_index"),
     "dex_trades": ("blockchain", "tx_hash", "evt_index"),
     "pool_updates": ("blockchain", "pool", "block_number", "evt_index"),
+    "liquidity_events": ("blockchain", "pool", "block_number", "evt_index"),
     "dex_pools": ("blockchain", "pool", "project"),
     "tokens": ("blockchain", "contract_address"),
     "token_prices": ("blockchain", "contract_address", "timestamp"),

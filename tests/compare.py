@@ -8,7 +8,8 @@ import math
 import duckdb
 
 TABLES = ["creations", "source_registry", "transactions", "traces", "token_transfers", "tokens",
-          "dex_pools", "pool_updates", "dex_trades", "token_prices", "daily_balances", "incidents"]
+          "dex_pools", "pool_updates", "dex_trades", "token_prices", "daily_balances", "incidents",
+          "liquidity_events"]
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
