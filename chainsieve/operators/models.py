@@ -82,10 +82,6 @@ TREE_SCHEMA = T.StructType([
     T.StructField("threshold", T.DoubleType()), T.StructField("probability", T.DoubleType())])
 
 
-def stored_tree(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame(STORED_TREE, TREE_SCHEMA)
-
-
 def stored_logistic(spark: SparkSession) -> DataFrame:
     rows = []
     for chain, m in STORED_LOGISTIC.items():

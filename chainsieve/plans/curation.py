@@ -22,13 +22,14 @@ def run_curate_event_tables(spark: SparkSession, root: str, out: str) -> DataFra
     """Write curated tables (by chain and month) and quarantined rows under ``out``.
 
     Every write overwrites its folder, so a rerun after a stop yields the
-    same curated tables. The curated folder can be read back with
-    ``Tables(spark, out + '/curated', suffix='', assume_unique=True)``.
+    same curated tables. Rows are gathered by chain and month first, which gives
+    few files; adaptive execution splits a month that is too large for one. The
+    curated folder can be read back with ``Tables(spark, out + '/curated', suffix='')``.
     """
     t = Tables(spark, root)
     for name in CURATED_TABLES:
         curated, quarantine, _ = curate(t[name], name)
-        (curated.write.mode("overwrite").partitionBy("blockchain", "month")
+        (curated.hint("rebalance", "blockchain", "month").write.mode("overwrite").partitionBy("blockchain", "month")
          .parquet(f"{out}/curated/{name}"))
         quarantine.write.mode("overwrite").parquet(f"{out}/quarantine/{name}")
     return curate_event_tables(spark, root)

@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 
-from chainsieve.sources.schemas import NATURAL_KEYS, SCHEMAS
+from chainsieve.sources.schemas import SCHEMAS
 
 
 def table_path(root: str, name: str, suffix: str = ".parquet") -> str:
@@ -19,30 +17,13 @@ def read_table(spark: SparkSession, root: str, name: str, suffix: str = ".parque
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name, suffix))
 
 
-def dedup(df: DataFrame, name: str, keys: Iterable[str] | None = None) -> DataFrame:
-    """Keep one row per natural key of table ``name``.
-
-    Copies of an event are identical, so which copy survives does not matter.
-    The dedup aggregates map-side before it shuffles on the key, whose values
-    (hashes) are uniform, so hot recipients do not skew it.
-    """
-    return df.dropDuplicates(list(keys or NATURAL_KEYS[name]))
-
-
 class Tables:
-    """Lazy access to the tables of one folder.
-
-    ``assume_unique=True`` declares that the folder holds curated tables
-    (written by the curation job) so repeated events are already gone and the
-    operators skip their dedup shuffles.
-    """
+    """Lazy access to the tables of one folder."""
 
-    def __init__(self, spark: SparkSession, root: str, suffix: str = ".parquet",
-                 assume_unique: bool = False):
+    def __init__(self, spark: SparkSession, root: str, suffix: str = ".parquet"):
         self.spark = spark
         self.root = root
         self.suffix = suffix
-        self.assume_unique = assume_unique
         self._cache: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:

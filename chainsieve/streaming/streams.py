@@ -8,9 +8,9 @@ any time, then a streaming aggregation in update mode. Each micro-batch
 emits only the keys it changed, with their full new values, and
 ``foreachBatch`` appends them to an upsert log (``BatchLog``); the current
 table is the newest row per key. A micro-batch therefore costs what it
-changed, not the size of the table. Exact distinct counts come from a
-second query that deduplicates the counted pairs (recipient and caller,
-recipient and token) in its own state and counts them per recipient.
+changed, not the size of the table. Counts are kept per recipient and member
+(caller or token), so sums and exact distinct counts come from one query and
+always cover the same files.
 """
 
 from __future__ import annotations
@@ -32,6 +32,7 @@ from chainsieve.config import (
 from chainsieve.functions.columns import in_window
 from chainsieve.operators import universe as uni
 from chainsieve.operators.joins import KEYS, broadcast_if_small
+from chainsieve.session import materialize
 from chainsieve.sources.schemas import NATURAL_KEYS, SCHEMAS
 from chainsieve.streaming.state import BatchLog, VersionedTable
 
@@ -76,9 +77,8 @@ def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
 
 
 _KEY_FIELDS = (("blockchain", T.StringType()), ("address", T.StringType()))
-TOTALS_SCHEMA = _schema(*_KEY_FIELDS, ("n", T.LongType()), ("n_value", T.LongType()),
-                        ("total", T.DoubleType()))
-DISTINCT_SCHEMA = _schema(*_KEY_FIELDS, ("distinct", T.LongType()))
+MEMBERS_SCHEMA = _schema(*_KEY_FIELDS, ("member", T.StringType()), ("n", T.LongType()),
+                         ("n_value", T.LongType()), ("total", T.DoubleType()))
 
 
 def keyed_counts(spark: SparkSession, events: DataFrame, natural_key: list[str], member: str,
@@ -89,24 +89,17 @@ def keyed_counts(spark: SparkSession, events: DataFrame, natural_key: list[str],
     ``value`` and the ``natural_key`` columns. As in a batch ``avg`` and
     ``count(distinct)``, NULL values and NULL members are not counted.
     """
-    totals_log = BatchLog(spark, f"{state}/totals", TOTALS_SCHEMA)
-    distinct_log = BatchLog(spark, f"{state}/distinct", DISTINCT_SCHEMA)
-    totals = (events.dropDuplicates(natural_key)
-              .groupBy(*KEYS).agg(F.count("*").alias("n"), F.count(value).alias("n_value"),
-                                  F.sum(value).cast("double").alias("total")))
-    members = (events.where(F.col(member).isNotNull())
-               .select(*KEYS, member).dropDuplicates([*KEYS, member])
-               .groupBy(*KEYS).agg(F.count("*").alias("distinct")))
-    run_upserts(totals, totals_log, f"{state}/checkpoint-totals")
-    run_upserts(members, distinct_log, f"{state}/checkpoint-distinct")
-    t, d = totals_log.latest(KEYS), distinct_log.latest(KEYS)
-    if t is None:
-        return spark.createDataFrame([], T.StructType(TOTALS_SCHEMA.fields
-                                                      + DISTINCT_SCHEMA.fields[len(KEYS):]))
-    if d is None:
-        return t.withColumn("distinct", F.lit(0).cast("long"))
-    return (t.join(d, KEYS, "left")
-            .withColumn("distinct", F.coalesce("distinct", F.lit(0)).cast("long")))
+    log = BatchLog(spark, f"{state}/members", MEMBERS_SCHEMA)
+    counts = (events.dropDuplicates(natural_key)
+              .groupBy(*KEYS, F.col(member).alias("member"))
+              .agg(F.count("*").alias("n"), F.count(value).alias("n_value"),
+                   F.sum(value).cast("double").alias("total")))
+    run_upserts(counts, log, f"{state}/checkpoint")
+    rows = log.latest([*KEYS, "member"])
+    if rows is None:
+        rows = spark.createDataFrame([], MEMBERS_SCHEMA)
+    return rows.groupBy(*KEYS).agg(F.sum("n").alias("n"), F.sum("n_value").alias("n_value"),
+                                   F.sum("total").alias("total"), F.count("member").alias("distinct"))
 
 
 def _activity_events(tx: DataFrame) -> DataFrame:
@@ -192,7 +185,7 @@ def candidate_alerts_stream(spark: SparkSession, source: str, state: str, eligib
     ``min_callers``-th distinct sender, so only the ``min_tx`` earliest
     transactions and the ``min_callers`` earliest senders per contract are
     kept as state: bounded however hot the contract. A late row can only move
-    an alert earlier; the alert table holds one row per contract, and the
+    an alert earlier and a repeated one changes nothing; the alert table holds one row per contract, and the
     emission log records each contract once, in the batch that first alerted it.
     """
     tx_state = VersionedTable(spark, f"{state}/first_tx", T.StructType([
@@ -203,12 +196,12 @@ def candidate_alerts_stream(spark: SparkSession, source: str, state: str, eligib
         T.StructField("sender", T.StringType()), T.StructField("block_number", T.LongType())]))
     alerts = VersionedTable(spark, f"{state}/alerts", ALERT_SCHEMA)
     emitted = BatchLog(spark, f"{state}/emitted", ALERT_SCHEMA)
-    elig = broadcast_if_small(eligible.select(*KEYS).distinct())
+    # Written once, so that micro-batches don't work it out again.
+    elig = broadcast_if_small(materialize(eligible.select(*KEYS).distinct()))
     tx = (read_stream(spark, source, "transactions", max_files_per_trigger)
           .where(F.col("to").isNotNull() & in_window("block_time", DEPLOYMENT_WINDOW))
           .select("blockchain", "hash", F.col("to").alias("address"), "from", "block_number")
-          .join(elig, KEYS, "left_semi")
-          .dropDuplicates(["blockchain", "hash"]))
+          .join(elig, KEYS, "left_semi"))
 
     def keep_first(df: DataFrame, order: list[str], n: int) -> DataFrame:
         w = W.partitionBy(*KEYS).orderBy(*order)
