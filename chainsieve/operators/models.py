@@ -248,10 +248,11 @@ def _chains(df: DataFrame) -> list[str]:
 
 
 def train_logistic(df: DataFrame, features: Sequence[str] = MODEL_FEATURES,
-                   reg_param: float = 1e-3, max_iter: int = 100) -> DataFrame:
+                   reg_param: float = 1e-3, max_iter: int = 100, weight: str | None = None) -> DataFrame:
     """Per chain: a logistic model on standardized features, stored beside the scaler.
 
     A light L2 penalty keeps the weights finite when the classes separate.
+    ``weight`` names a column of row weights; without it all rows weigh the same.
     """
     stats = standardize_features(df, features)
     z = standardized(df, stats, features)
@@ -259,8 +260,9 @@ def train_logistic(df: DataFrame, features: Sequence[str] = MODEL_FEATURES,
     spark = df.sparkSession
     rows = []
     for chain in _chains(df):
-        part = vec.transform(z.where(F.col("blockchain") == chain)).select("x", F.col("label").cast("double"))
-        m = LogisticRegression(featuresCol="x", labelCol="label", regParam=reg_param,
+        part = vec.transform(z.where(F.col("blockchain") == chain)).select(
+            "x", F.col("label").cast("double"), (F.col(weight) if weight else F.lit(1.0)).alias("w"))
+        m = LogisticRegression(featuresCol="x", labelCol="label", weightCol="w", regParam=reg_param,
                                standardization=False, maxIter=max_iter).fit(part)
         for i, f in enumerate(features):
             rows.append((chain, f, i, float(m.coefficients[i])))
