@@ -10,9 +10,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chainsieve.llm.components import connected_components, unite
-from chainsieve.llm.storage import Workspace
 from chainsieve.llm.vectors import matrix, unit, usable
+from chainsieve.operators.components import connected_components, unite
+from chainsieve.sources.workspace import Workspace
 
 PROJECTIONS = 16
 # Half a window's width as a multiple of how far a pair at the threshold spreads on a projection.

@@ -10,8 +10,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chainsieve.llm.components import connected_components, unite
-from chainsieve.llm.storage import Workspace
+from chainsieve.operators.components import connected_components, unite
+from chainsieve.sources.workspace import Workspace
 
 HASH_SEED = 42
 # Shingles whose bits are counted at once, so a very long text needs little memory.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainsieve.llm.storage import Workspace, save
+from chainsieve.sources.workspace import Workspace, save
 
 # A payload of fewer bytes is repeated in full instead of being referred to.
 LEAST_SHARED = 100
