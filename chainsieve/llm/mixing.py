@@ -52,15 +52,15 @@ def poisson(rate, uniform):
 
 def copies(documents: DataFrame, rates: DataFrame, seed: int = SEED, id_col: str = "doc_id",
            source_col: str = "source") -> DataFrame:
-    """``documents`` with ``copies``, the number of times each one enters the mix.
+    """``row, copies``: each of ``documents`` as a struct, and the number of times it enters the mix.
 
     The count depends on the id, the seed and the source's rate only, so a
     second run or a larger corpus draws the same. A source without a rate gets 0.
     """
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.col(id_col), F.lit(seed)), 11).cast("double") + 0.5) / math.ldexp(1, 53)
-    known = rates.select(F.col("source").alias("rated_source"), "rate")
-    return (documents.join(broadcast_if_small(known, 100_000), F.col(source_col).eqNullSafe(F.col("rated_source")), "left")
-            .withColumn("copies", poisson(F.coalesce("rate", F.lit(0.0)), uniform)).drop("rated_source", "rate"))
+    uniform = (F.shiftrightunsigned(F.xxhash64(F.col("row")[id_col], F.lit(seed)), 11).cast("double") + 0.5) / math.ldexp(1, 53)
+    packed = documents.select(F.struct("*").alias("row"))
+    return (packed.join(broadcast_if_small(rates, 100_000), F.col("row")[source_col].eqNullSafe(F.col("source")), "left")
+            .select("row", poisson(F.coalesce("rate", F.lit(0.0)), uniform).alias("copies")))
 
 
 def mix_sources(documents: DataFrame, weights: dict[str, float] | None = None, exponent: float = 0.7,
@@ -75,8 +75,8 @@ def mix_sources(documents: DataFrame, weights: dict[str, float] | None = None, e
     """
     spark = documents.sparkSession
     rates = Workspace(spark, "mixing").write("rates", source_rates(documents, weights, exponent, size))
-    place = F.xxhash64("doc_id", "copy", F.lit(seed + 1))
+    place = F.xxhash64("row.doc_id", "copy", F.lit(seed + 1))
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    drawn = copies(documents.drop("copy", "copies"), rates, seed).where("copies > 0")
-    return (drawn.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1))).drop("copies")
-            .repartition(parts, place).sortWithinPartitions(place, "doc_id"))
+    drawn = copies(documents.drop("copy"), rates, seed).where("copies > 0")
+    return (drawn.select("row", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy"))
+            .repartition(parts, place).sortWithinPartitions(place, "row.doc_id").select("row.*", "copy"))

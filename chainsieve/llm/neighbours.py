@@ -132,7 +132,7 @@ def nearest(embeddings: DataFrame, queries: DataFrame, k: int = 5, parts: int =
     most ``SAMPLE`` vectors: a balanced cut of its neighbour graph, and a
     classifier that predicts a vector's part. Every row is filed under its most
     probable partition; a query is compared exactly with all rows of its most
-    probable ones. Full partitions are compared in chunks. Vectors without a
+    probable ones, and of more if those hold too few rows. Full partitions are compared in chunks. Vectors without a
     direction take no part, as query or as row; queries are rows of ``embeddings``.
     """
     spark = embeddings.sparkSession
@@ -144,12 +144,16 @@ def nearest(embeddings: DataFrame, queries: DataFrame, k: int = 5, parts: int =
         return spark.createDataFrame([], "query_id long, rank int, id long, score double")
     router = train_router(matrix(sample["vector"]), parts, recall, k)
 
-    def route(n: int):
+    def route(n: int, held: np.ndarray | None = None):
+        """Send each row to its ``n`` most probable partitions, or to more until they have ``held`` over ``k`` rows."""
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 if len(batch):
-                    for part in router.ranked(matrix(batch.column(1)), n).T:
-                        yield batch.append_column("part", pa.array(part.astype(np.int32)))
+                    order = router.ranked(matrix(batch.column(1)), n if held is None else len(held))
+                    before = np.zeros(order.shape) if held is None else np.cumsum(held[order], axis=1) - held[order]
+                    for depth, part in enumerate(order.T):
+                        wanted = (before[:, depth] <= k) | (depth < n)
+                        yield batch.append_column("part", pa.array(part.astype(np.int32))).filter(pa.array(wanted))
         return run
 
     shape = "id long, vector array<double>, part int"
@@ -157,7 +161,10 @@ def nearest(embeddings: DataFrame, queries: DataFrame, k: int = 5, parts: int =
     copy = F.row_number().over(Window.partitionBy("key", "check").orderBy("id"))
     filed = work.write("filed", rows.withColumn("copy", copy).where(F.col("copy") <= k + 1).select("id", "vector")
                        .mapInArrow(route(1), shape))
-    sent = work.write("sent", asked.mapInArrow(route(router.probes), shape))
+    held = np.zeros(len(router.bias), np.int64)
+    for part, n in filed.groupBy("part").count().collect():  # a row for each partition
+        held[part] = n
+    sent = work.write("sent", asked.mapInArrow(route(router.probes, held), shape))
     count = lambda df, name: df.groupBy("part").agg(F.ceil(F.count("*") / CHUNK).cast("int").alias(name))
     cuts = F.broadcast(count(filed, "chunks").join(count(sent, "turns"), "part"))  # a row for each partition
     one = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")

@@ -88,7 +88,7 @@ def near_vectors(embeddings: DataFrame, threshold: float = 0.95, id_col: str = "
     reach are compared, two in a task. A task returns each vector's count and a
     spanning forest, never all pairs. Equal vectors are compared once and count
     as linked. ``component`` is the smallest id reachable, the own one included.
-    Vectors without a direction have no links. The work grows with the square of
+    Vectors without a direction have no links; rows that repeat an id share one result. The work grows with the square of
     the number of distinct vectors within reach of each other.
     """
     spark = embeddings.sparkSession
@@ -96,7 +96,7 @@ def near_vectors(embeddings: DataFrame, threshold: float = 0.95, id_col: str = "
     every = embeddings.select(F.col(id_col).cast("long").alias("id"))
     rows = work.write("rows", usable(embeddings, id_col, vector_col))
     classes = work.write("classes", rows.groupBy("key", "check").agg(F.min("id").alias("node"), F.count("*").alias("copies")))
-    single = rows.dropDuplicates(["id"]).join(classes.select("node", "copies"), F.col("id") == F.col("node"))
+    single = rows.join(classes.select("node", "copies"), F.col("id") == F.col("node"))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

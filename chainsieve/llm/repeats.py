@@ -159,10 +159,10 @@ def _describe(window: int):
             high, at = landmarks(texts.names, window)
             bounds = texts.split(at)
             place = (at - np.repeat(texts.starts, np.diff(bounds))).astype(np.int32)
-            yield pa.record_batch([batch.column(0), pa.array(texts.counts),
+            yield pa.record_batch([batch.column(0), batch.column(2), pa.array(texts.counts),
                                    pa.array([_joined_sha(_words(t.as_py())) for t in batch.column(1)]),
                                    _lists(high.view(np.int64), bounds), _lists(place, bounds)],
-                                  ["id", "n_words", "digest", "names", "places"])
+                                  ["id", "row", "n_words", "digest", "names", "places"])
     return run
 
 
@@ -174,7 +174,7 @@ def _windows(window: int):
             n = len(texts.names) - window + 1
             if n <= 0:
                 continue
-            marks = batch.column(2)
+            marks = batch.column(3)
             at = marks.flatten().to_numpy() + np.repeat(texts.starts, pc.list_value_length(marks).to_numpy())
             change = np.zeros(len(texts.names) + 1, np.int64)
             np.add.at(change, np.maximum(at - (window - FRINGE - 1), 0), 1)
@@ -183,9 +183,10 @@ def _windows(window: int):
             inside = np.arange(n) + window <= (texts.starts + texts.counts)[text]
             found = np.flatnonzero((np.cumsum(change)[:n] > 0) & inside)
             names = [window_names(texts.names, window, seed)[found].view(np.int64) for seed in (1, 2)]
-            yield pa.record_batch([*map(pa.array, names), batch.column(0).take(pa.array(text[found])),
+            own = pa.array(text[found])
+            yield pa.record_batch([*map(pa.array, names), batch.column(0).take(own), batch.column(2).take(own),
                                    pa.array((found - texts.starts[text[found]]).astype(np.int32))],
-                                  ["name", "check", "id", "start"])
+                                  ["name", "check", "id", "row", "start"])
     return run
 
 
@@ -203,7 +204,7 @@ def _cut(window: int):
                 kept.append([words[i] for i in np.flatnonzero(np.cumsum(change)[:-1] == 0).tolist()])
             yield pa.record_batch([batch.column(0), pa.array(map(len, kept), pa.int64()),
                                    pa.array([b" ".join(k).decode("utf-8", "replace") for k in kept], pa.string())],
-                                  ["id", "n_kept", "kept"])
+                                  ["row", "n_kept", "kept"])
     return run
 
 
@@ -213,7 +214,8 @@ def remove_repeats(documents: DataFrame, window: int = 50, id_col: str = "doc_id
     A word goes if it lies in ``window`` consecutive words that also occur in a
     document with a smaller id; the input decides, not what is left of it. ``kept``
     is the rest, joined by single spaces; it is null where nothing was removed.
-    Ids must be distinct and not null. Null and empty texts have no words.
+    Null and empty texts have no words. Rows that repeat an id take no words from
+    each other. A row without an id keeps its words and takes none from others.
 
     Equal texts are handled once: all but the first go whole. Landmarks shared by
     different texts point out the windows worth comparing; those get a 128-bit
@@ -223,29 +225,30 @@ def remove_repeats(documents: DataFrame, window: int = 50, id_col: str = "doc_id
         raise ValueError(f"a window needs more than {2 * FRINGE + 1} words")
     work = Workspace(documents.sparkSession, "repeats")
     texts = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    texts = texts.withColumn("row", F.xxhash64("id", "text"))  # tells apart texts that share an id
     facts = work.write("facts", texts.mapInArrow(
-        _describe(window), "id long, n_words long, digest string, names array<long>, places array<int>"))
+        _describe(window), "id long, row long, n_words long, digest string, names array<long>, places array<int>"))
     first = work.write("first", facts.groupBy("digest").agg(F.min("id").alias("first_id")))
 
-    marks = facts.select("id", F.xxhash64("digest").alias("text_key"), F.arrays_zip("names", "places").alias("marks"))
-    marks = marks.select("id", "text_key", F.inline("marks").alias("name", "place"))
+    marks = facts.select("id", "row", F.xxhash64("digest").alias("text_key"), F.arrays_zip("names", "places").alias("marks"))
+    marks = marks.select("id", "row", "text_key", F.inline("marks").alias("name", "place"))
     shared = work.write("shared", marks.groupBy("name").agg(F.min("text_key").alias("a"), F.max("text_key").alias("b"))
                         .where("a <> b").select("name"))
-    hits = work.write("hits", marks.join(shared, "name").groupBy("id").agg(F.collect_list("place").alias("places"))
-                      .join(first, F.col("id") == F.col("first_id"), "left_semi"))
-    windows = work.write("windows", texts.join(hits, "id").select("id", "text", "places")
-                         .mapInArrow(_windows(window), "name long, check long, id long, start int"))
+    hits = work.write("hits", marks.join(shared, "name").groupBy("id", "row").agg(F.collect_list("place").alias("places"))
+                      .join(first, F.col("id") == F.col("first_id"), "left_semi").select("row", "places"))
+    windows = work.write("windows", texts.join(hits, "row").select("id", "text", "row", "places")
+                         .mapInArrow(_windows(window), "name long, check long, id long, row long, start int"))
     earliest = work.write("earliest", windows.groupBy("name", "check").agg(
         F.min("id").alias("least"), F.max("id").alias("most")).where("least < most").select("name", "check", "least"))
     repeated = work.write("repeated", windows.join(earliest, ["name", "check"]).where("id > least")
-                          .groupBy("id").agg(F.collect_list("start").alias("starts")))
-    cut = work.write("cut", texts.join(repeated, "id").select("id", "text", "starts")
-                     .mapInArrow(_cut(window), "id long, n_kept long, kept string"))
+                          .groupBy("row").agg(F.collect_list("start").alias("starts")))
+    cut = work.write("cut", texts.join(repeated, "row").dropDuplicates(["row"]).select("row", "text", "starts")
+                     .mapInArrow(_cut(window), "row long, n_kept long, kept string"))
     for name in ("shared", "hits", "windows", "earliest", "repeated"):
         work.remove(name)
 
     copy = (F.col("id") > F.col("first_id")) & (F.col("n_words") >= window)
     kept = F.when(copy, F.lit("")).otherwise(F.col("kept"))
-    return (facts.select("id", "n_words", "digest").join(first, "digest").join(cut, "id", "left").select(
+    return (facts.select("id", "row", "n_words", "digest").join(first, "digest").join(cut, "row", "left").select(
         "id", "n_words", F.when(copy, F.col("n_words")).otherwise(F.col("n_words") - F.coalesce("n_kept", "n_words")).alias("n_removed"),
         kept.alias("kept"), F.coalesce(F.sha2(kept, 256), "digest").alias("kept_sha256")))

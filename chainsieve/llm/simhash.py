@@ -190,8 +190,11 @@ def near_duplicates(documents: DataFrame, words: int = 4, max_distance: int = 4,
 def drop_near_duplicates(documents: DataFrame, words: int = 4, max_distance: int = 4) -> DataFrame:
     """``documents`` with one document of each component: the one with the smallest doc_id.
 
-    Rows with a null doc_id stay only if their component has no other id.
+    Rows with a null doc_id stay only if their component has no other id. Of
+    rows that repeat both doc_id and text one stays.
     """
     found = near_duplicates(documents, words, max_distance)
     kept = found.where("id <=> component").select(F.col("id").alias("kept_id")).distinct()
-    return documents.join(kept, documents["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
+    left = documents.join(kept, documents["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
+    repeated = found.groupBy("id").count().where("count > 1")
+    return left if repeated.isEmpty() else left.dropDuplicates(["doc_id", "text"])
