@@ -110,6 +110,7 @@ def _linked(max_distance: int):
     def run(table: pa.Table) -> pa.Table:
         t = table.select(["block", "home", "node", "fingerprint"]).sort_by("block")
         block, home, node, value = (t.column(i).to_numpy() for i in range(4))
+        value = value.view(np.uint64)  # bits of a signed number are counted without its sign
         names, node = np.unique(node, return_inverse=True)
         root = np.arange(len(names))
         cuts = np.flatnonzero(np.diff(block)) + 1
@@ -155,9 +156,14 @@ def near_links(classes: DataFrame, max_distance: int, work: Workspace, segments:
     full = work.write("full-anchors", rows.groupBy("anchor").count().where(F.col("count") > ANCHOR_ROWS)
                       .select("anchor", F.ceil(F.col("count") / ANCHOR_ROWS).cast("int").alias("cuts")))
     mine = F.pmod(F.xxhash64("node"), F.col("cuts")).cast("int")
-    every = F.explode(F.sequence(F.lit(0), F.col("cuts") - 1))
     cut = rows.join(F.broadcast(full), "anchor", "left").withColumn("cuts", F.coalesce("cuts", F.lit(1)))
-    dealt = cut.select("*", mine.alias("own"), every.alias("other")).select(
+    # Block (i, j) compares the homes of part i with the copies of part j and, if i < j, with its homes.
+    # A home's turns from ``cuts`` on are those in which it is only compared with.
+    turns = F.explode(F.sequence(F.lit(0), F.col("cuts") - 1 + F.when(F.col("home"), F.col("own")).otherwise(0)))
+    sent = cut.withColumn("own", mine).select("*", turns.alias("turn")).select(
+        "anchor", (F.col("home") & (F.col("turn") < F.col("cuts"))).alias("home"), "own",
+        (F.col("turn") % F.col("cuts")).alias("other"), "node", "fingerprint")
+    dealt = sent.select(
         F.xxhash64("anchor", F.when(F.col("home"), F.col("own")).otherwise(F.col("other")),
                    F.when(F.col("home"), F.col("other")).otherwise(F.col("own"))).alias("block"),
         "home", "node", "fingerprint")
