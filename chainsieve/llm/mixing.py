@@ -50,14 +50,22 @@ def poisson(rate, uniform):
     return F.aggregate(steps, start, step, lambda state: state["count"])
 
 
+def _hash(id_col: str, *rest):
+    """A hash of ``rest`` and the id of ``row``, or all its columns if it has no id."""
+    row = F.col("row")
+    return F.when(row[id_col].isNotNull(), F.xxhash64(row[id_col], *rest)).otherwise(F.xxhash64(F.to_json(row), *rest))
+
+
 def copies(documents: DataFrame, rates: DataFrame, seed: int = SEED, id_col: str = "doc_id",
            source_col: str = "source") -> DataFrame:
     """``row, copies``: each of ``documents`` as a struct, and the number of times it enters the mix.
 
     The count depends on the id, the seed and the source's rate only, so a
-    second run or a larger corpus draws the same. A source without a rate gets 0.
+    second run or a larger corpus draws the same. For a row without an id all its
+    columns take the id's place, so only equal rows share a draw. A source without
+    a rate gets 0.
     """
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.col("row")[id_col], F.lit(seed)), 11).cast("double") + 0.5) / math.ldexp(1, 53)
+    uniform = (F.shiftrightunsigned(_hash(id_col, F.lit(seed)), 11).cast("double") + 0.5) / math.ldexp(1, 53)
     packed = documents.select(F.struct("*").alias("row"))
     return (packed.join(broadcast_if_small(rates, 100_000), F.col("row")[source_col].eqNullSafe(F.col("source")), "left")
             .select("row", poisson(F.coalesce("rate", F.lit(0.0)), uniform).alias("copies")))
@@ -70,12 +78,13 @@ def mix_sources(documents: DataFrame, weights: dict[str, float] | None = None, e
     Adds ``copy`` (from 0) and keeps all other columns; an input column of that
     name gives way. Rows are dealt to partitions and sorted within them by a hash
     of id, copy and seed, which is a random order of the whole table when files
-    are read in turn. Null sources form a source of their own; null and empty
+    are read in turn. Rows without an id are drawn and placed by a hash of all
+    their columns. Null sources form a source of their own; null and empty
     texts take part. No rows give no rows.
     """
     spark = documents.sparkSession
     rates = Workspace(spark, "mixing").write("rates", source_rates(documents, weights, exponent, size))
-    place = F.xxhash64("row.doc_id", "copy", F.lit(seed + 1))
+    place = _hash("doc_id", F.col("copy"), F.lit(seed + 1))
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     drawn = copies(documents.drop("copy"), rates, seed).where("copies > 0")
     return (drawn.select("row", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy"))

@@ -18,6 +18,13 @@ def test_repeated_and_missing_ids(spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == [1, 5]
 
 
+def test_mix_draws_each_row_without_an_id(spark):
+    docs = spark.createDataFrame([(None, f"text {i}", "a") for i in range(2000)], DOCS)
+    mixed = mixing.mix_sources(docs).toPandas()
+    assert 1850 < len(mixed) < 2150 and 1150 < mixed["text"].nunique() < 1380
+    assert mixed["text"].tolist() != sorted(mixed["text"])
+
+
 def test_columns_with_clashing_names(spark):
     docs = spark.createDataFrame([(i, "some text", "ab"[i % 2]) for i in range(200)], DOCS)
     for name in ("rate", "copies", "row", "rated_source", "kept_id", "component", "id", "count"):
