@@ -11,9 +11,10 @@ from chainsieve.operators.joins import broadcast_if_small
 from chainsieve.sources.workspace import Workspace
 
 SEED = 17
-# Copies of one document, at most; with a mean of MAX_RATE more would come up once in 10^12 documents.
-MAX_COPIES = 64
-MAX_RATE = 20.0
+# A higher rate is drawn as a sum of counts with this mean at most.
+MAX_MEAN = 20.0
+# The largest such count; with a mean of MAX_MEAN more would come up once in 10^12 draws.
+MAX_COUNT = 64
 
 
 def source_rates(documents: DataFrame, weights: dict[str, float] | None = None, exponent: float = 0.7,
@@ -23,7 +24,7 @@ def source_rates(documents: DataFrame, weights: dict[str, float] | None = None,
     ``weights`` gives sources their shares of the mix's characters; sources
     that it leaves out get none. Without it a source's share follows its
     characters to the power ``exponent``, which lifts small sources. The mix has
-    ``size`` times the input's characters, unless a rate meets ``MAX_RATE``.
+    ``size`` times the input's characters.
     """
     chars = (documents.groupBy(F.col(source_col).alias("source"))
              .agg(F.sum(F.coalesce(F.length(text_col), F.lit(0)) + 1).cast("double").alias("chars")))
@@ -34,12 +35,12 @@ def source_rates(documents: DataFrame, weights: dict[str, float] | None = None,
         wanted = chars.join(given, "source", "left").fillna(0.0, ["weight"])
     all_chars, all_weight = wanted.agg(F.sum("chars"), F.sum("weight")).first()
     rate = F.col("weight") / F.col("chars") * ((all_chars or 0.0) * size / (all_weight or 1.0))
-    return wanted.select("source", F.least(rate, F.lit(MAX_RATE)).alias("rate"))
+    return wanted.select("source", rate.alias("rate"))
 
 
 def poisson(rate, uniform):
     """The count at which the Poisson distribution with mean ``rate`` passes ``uniform`` (0 to 1)."""
-    steps = F.sequence(F.lit(1), F.lit(MAX_COPIES))
+    steps = F.sequence(F.lit(1), F.lit(MAX_COUNT))
     start = F.struct(F.lit(0).alias("count"), F.exp(-rate).alias("chance"), F.exp(-rate).alias("below"))
 
     def step(state, k):
@@ -50,6 +51,18 @@ def poisson(rate, uniform):
     return F.aggregate(steps, start, step, lambda state: state["count"])
 
 
+def poisson_sum(rate, draw):
+    """A Poisson count with mean ``rate`` of any size, from the random long ``draw``."""
+    parts = F.greatest(F.ceil(rate / MAX_MEAN), F.lit(1)).cast("int")
+
+    def add(total, k):
+        own = F.when(k == 0, draw).otherwise(F.xxhash64(draw, k))
+        uniform = (F.shiftrightunsigned(own, 11).cast("double") + 0.5) / math.ldexp(1, 53)
+        return total + poisson(rate / parts, uniform)
+
+    return F.aggregate(F.sequence(F.lit(0), parts - 1), F.lit(0), add)
+
+
 def _hash(id_col: str, *rest):
     """A hash of ``rest`` and the id of ``row``, or all its columns if it has no id."""
     row = F.col("row")
@@ -65,10 +78,10 @@ def copies(documents: DataFrame, rates: DataFrame, seed: int = SEED, id_col: str
     columns take the id's place, so only equal rows share a draw. A source without
     a rate gets 0.
     """
-    uniform = (F.shiftrightunsigned(_hash(id_col, F.lit(seed)), 11).cast("double") + 0.5) / math.ldexp(1, 53)
     packed = documents.select(F.struct("*").alias("row"))
     return (packed.join(broadcast_if_small(rates, 100_000), F.col("row")[source_col].eqNullSafe(F.col("source")), "left")
-            .select("row", poisson(F.coalesce("rate", F.lit(0.0)), uniform).alias("copies")))
+            .select("row", F.coalesce("rate", F.lit(0.0)).alias("rate"), _hash(id_col, F.lit(seed)).alias("draw"))
+            .select("row", poisson_sum(F.col("rate"), F.col("draw")).alias("copies")))
 
 
 def mix_sources(documents: DataFrame, weights: dict[str, float] | None = None, exponent: float = 0.7,
