@@ -34,11 +34,27 @@ class Rule:
         return re.compile(self.pattern, re.ASCII | (re.IGNORECASE if self.any_case else 0))
 
 
+def _private_key() -> str:
+    """A PEM key from its BEGIN line to its END line, or to the end of its base64 lines if that is missing.
+
+    Lines may be indented, quoted, marked as comments or changes, or joined by
+    spaces or a written-out ``\\n``. Repeats never give back what they took, so a
+    scan takes linear time.
+    """
+    name, base64 = "[A-Z ]*PRIVATE KEY-----", r"(?:[A-Za-z0-9+/=]|\\/)"
+    line_end, edge = r"(?:\r?\n|(?:\\r)?\\n)", r"""[\x20\t"'`,;>#*|+]"""
+    gap = f"(?:{line_end}|{edge})"
+    whole = rf"""(?:[A-Za-z0-9+/=\s"'`,;:&<>#*|\\]|-(?!-))*+-{{5,}}END {name}"""
+    headers = rf"(?:(?:{gap}*+(?:Proc-Type|DEK-Info):\x20*[\w,-]++)++(?:{line_end}(?={line_end}))?+)?+"
+    lines = rf"(?:{gap}++{base64}{{32,}}+|{line_end}{edge}*+{base64}++(?={edge}*+(?:{line_end}|\Z)))*+"
+    return f"-----BEGIN {name}(?:{whole}|{headers}{lines})"
+
+
 RULES = (
     Rule("assign", r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 8, 2, True),
     Rule("access", r"AKIA[A-Z0-9]+", 16),
     Rule("hex", r"[0-9a-f]+", 32),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", _private_key()),
     Rule("host_token", r"gh[opsu]_[A-Za-z0-9]+", 40),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", 40),
 )
