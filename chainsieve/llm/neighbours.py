@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chainsieve.llm.vectors import matrix, unit, usable
+from chainsieve.llm.vectors import by_length, matrix, unit, usable
 from chainsieve.sources.workspace import Workspace
 
 # Vectors that the partitions are learned from, at most; every vector is indexed.
@@ -134,11 +134,22 @@ def nearest(embeddings: DataFrame, queries: DataFrame, k: int = 5, parts: int =
     probable partition; a query is compared exactly with all rows of its most
     probable ones, and of more if those hold too few rows. Full partitions are compared in chunks. Vectors without a
     direction take no part, as query or as row; queries are rows of ``embeddings``.
+    Vectors of each length have partitions and neighbours of their own.
     """
     spark = embeddings.sparkSession
     work = Workspace(spark, "neighbours")
     rows = work.write("rows", usable(embeddings, id_col, vector_col))
-    asked = usable(queries, id_col, vector_col).select("id", "vector")
+    asked = work.write("asked", usable(queries, id_col, vector_col).select("id", "vector"))
+    found = spark.createDataFrame([], "query_id long, rank int, id long, score double")
+    for length, own in by_length(asked):
+        found = found.unionByName(_nearest(rows.where(F.size("vector") == length), own, k, parts, recall))
+    return found
+
+
+def _nearest(rows: DataFrame, asked: DataFrame, k: int, parts: int, recall: float) -> DataFrame:
+    """``query_id, rank, id, score`` for vectors of one length."""
+    spark = rows.sparkSession
+    work = Workspace(spark, "neighbours")
     sample = rows.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).select("vector").toArrow()
     if not len(sample):
         return spark.createDataFrame([], "query_id long, rank int, id long, score double")

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chainsieve.llm.vectors import matrix, unit, usable
+from chainsieve.llm.vectors import by_length, matrix, unit, usable
 from chainsieve.operators.components import connected_components, unite
 from chainsieve.sources.workspace import Workspace
 
@@ -78,35 +78,17 @@ def _compare(threshold: float):
     return run
 
 
-def near_vectors(embeddings: DataFrame, threshold: float = 0.95, id_col: str = "vec_id",
-                 vector_col: str = "embedding") -> DataFrame:
-    """``id, n_links, component`` of every vector.
-
-    Two vectors link if their cosine is at least ``threshold`` and they collide
-    on as many projections as all but 1 - ``RECALL`` of such pairs do. Vectors
-    are sorted along the first projection and cut into blocks; only blocks within
-    reach are compared, two in a task. A task returns each vector's count and a
-    spanning forest, never all pairs. Equal vectors are compared once and count
-    as linked. ``component`` is the smallest id reachable, the own one included.
-    Vectors without a direction have no links; rows that repeat an id share one result. The work grows with the square of
-    the number of distinct vectors within reach of each other.
-    """
-    spark = embeddings.sparkSession
-    work = Workspace(spark, "near-vectors")
-    every = embeddings.select(F.col(id_col).cast("long").alias("id"))
-    rows = work.write("rows", usable(embeddings, id_col, vector_col))
-    classes = work.write("classes", rows.groupBy("key", "check").agg(F.min("id").alias("node"), F.count("*").alias("copies")))
-    single = rows.join(classes.select("node", "copies"), F.col("id") == F.col("node"))
-
+def _pairs(vectors: DataFrame, threshold: float, work: Workspace, name: str) -> DataFrame:
+    """``a, b, links`` of ``vectors(node, copies, vector)``, all of one length: smallest partners and numbers of links."""
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if len(batch):
-                vectors = unit(matrix(batch.column(2)))
+                rows = unit(matrix(batch.column(2)))
                 # A tiny shift by id tells apart vectors that point the same way.
-                at = vectors @ _directions(vectors.shape[1])[0] + (batch.column(0).to_numpy() % 9973) * 1e-12
+                at = rows @ _directions(rows.shape[1])[0] + (batch.column(0).to_numpy() % 9973) * 1e-12
                 yield batch.append_column("place", pa.array(at))
 
-    placed = work.write("placed", single.select("node", "copies", "vector").mapInArrow(
+    placed = work.write(f"placed-{name}", vectors.mapInArrow(
         place, "node long, copies long, vector array<double>, place double"))
     blocks = max(1, math.ceil(placed.count() / BLOCK))
     bounds = np.array(placed.approxQuantile("place", [i / blocks for i in range(1, blocks)], 0.1 / blocks)
@@ -126,9 +108,34 @@ def near_vectors(embeddings: DataFrame, threshold: float = 0.95, id_col: str = "
                     yield pa.record_batch([*map(pa.array, pair), *part.columns[:3]],
                                           ["first", "second", "block", "node", "copies", "vector"])
 
-    pairs = work.write("pairs", placed.mapInArrow(
+    return work.write(f"pairs-{name}", placed.mapInArrow(
         deal, "first int, second int, block int, node long, copies long, vector array<double>")
         .groupBy("first", "second").applyInArrow(_compare(threshold), "a long, b long, links long"))
+
+
+def near_vectors(embeddings: DataFrame, threshold: float = 0.95, id_col: str = "vec_id",
+                 vector_col: str = "embedding") -> DataFrame:
+    """``id, n_links, component`` of every vector.
+
+    Two vectors link if their cosine is at least ``threshold`` and they collide
+    on as many projections as all but 1 - ``RECALL`` of such pairs do. Vectors
+    are sorted along the first projection and cut into blocks; only blocks within
+    reach are compared, two in a task. A task returns each vector's count and a
+    spanning forest, never all pairs. Equal vectors are compared once and count
+    as linked. ``component`` is the smallest id reachable, the own one included.
+    Vectors of different lengths never link. Vectors without a direction have no
+    links; rows that repeat an id share one result. The work grows with the square of
+    the number of distinct vectors within reach of each other.
+    """
+    spark = embeddings.sparkSession
+    work = Workspace(spark, "near-vectors")
+    every = embeddings.select(F.col(id_col).cast("long").alias("id"))
+    rows = work.write("rows", usable(embeddings, id_col, vector_col))
+    classes = work.write("classes", rows.groupBy("key", "check").agg(F.min("id").alias("node"), F.count("*").alias("copies")))
+    single = rows.join(classes.select("node", "copies"), F.col("id") == F.col("node"))
+    pairs = spark.createDataFrame([], "a long, b long, links long")
+    for length, own in by_length(single.select("node", "copies", "vector")):
+        pairs = pairs.unionByName(_pairs(own, threshold, work, str(length)))
     linked = work.write("linked", pairs.groupBy("a").agg(F.sum("links").alias("links")))
     found = connected_components(pairs.select("a", "b"), work)
     named = work.write("named", classes.join(linked, F.col("node") == F.col("a"), "left").join(found, "node", "left")

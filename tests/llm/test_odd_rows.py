@@ -42,3 +42,15 @@ def test_repeated_vector_ids_and_small_partitions(spark):
     assert len(links) == 100 and all(r["n_links"] == 0 and r["component"] == r["id"] for r in links)
     found = neighbours.nearest(df, df.where("vec_id < 20"), k=40).toPandas()
     assert (found.groupby("query_id")["id"].nunique() == 40).all() and len(found) == 20 * 40
+
+
+def test_vectors_of_several_lengths(spark):
+    rng = np.random.default_rng(7)
+    rows = [(100 * n + i, v.tolist()) for n in (4, 8) for i, v in enumerate(rng.normal(size=(5 * n, n)))]
+    rows += [(i + 50, (np.array(v) * 2).tolist()) for i, v in rows]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    twin = {i: i + 50 if i % 100 < 50 else i - 50 for i, _ in rows}
+    links = {r["id"]: r for r in projections.near_vectors(df, threshold=0.9999).collect()}
+    assert all(links[i]["n_links"] == 1 and links[i]["component"] == min(i, twin[i]) for i, _ in rows)
+    first = {r["query_id"]: r["id"] for r in neighbours.nearest(df, df, k=1).collect()}
+    assert first == twin
