@@ -5,7 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainsieve.llm import mixing, neighbours, pieces, projections, repeats, secrets, sharding, simhash, toxicity, warc
+from chainsieve.llm import (
+    benchmarks,
+    mixing,
+    neighbours,
+    pieces,
+    projections,
+    repeats,
+    secrets,
+    sharding,
+    simhash,
+    toxicity,
+    warc,
+)
 from chainsieve.sources.tables import table_path
 from chainsieve.sources.workspace import Workspace
 
@@ -100,3 +112,11 @@ def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
     found = projections.near_vectors(_table(spark, root, "embeddings"), threshold=0.95)
     return found.select(F.col("id").alias("vec_id"), "n_links", F.col("component").alias("component_id"),
                         (F.col("id") == F.col("component")).alias("kept"))
+
+
+def benchmark_words(spark: SparkSession, root: str) -> DataFrame:
+    """How much of every document consists of benchmark items, and which ones."""
+    found = benchmarks.find_items(_table(spark, root, "documents"), _table(spark, root, "benchmark"), window=10)
+    hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return found.select(F.col("id").alias("doc_id"), "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (hit > 0).alias("contaminated"))
