@@ -26,7 +26,7 @@ from chainsieve.config import (
 )
 from chainsieve.functions.columns import in_window, log_tvl, raw_to_double
 from chainsieve.functions.vectorized import byte_diversity_fast
-from chainsieve.operators.joins import KEYS, broadcast_if_small, leading_per_chain, sent_to
+from chainsieve.operators.joins import KEYS, broadcast_if_small, leading_per_chain, only, sent_to
 from chainsieve.operators.universe import code_length
 from chainsieve.session import materialize
 from chainsieve.sources.schemas import NATURAL_KEYS
@@ -96,7 +96,7 @@ def tx_activity(transactions: DataFrame, window: Window | None = DEPLOYMENT_WIND
     tx = transactions.where(F.col("to").isNotNull())
     if window is not None:
         tx = tx.where(in_window("block_time", window))
-    tx = sent_to(tx.select("blockchain", "hash", "to", "from", "gas_used"), contracts)
+    tx, unsure = sent_to(tx.select("blockchain", "hash", "to", "from", "gas_used"), contracts)
     tx = _dedup(tx, "transactions", dedup)
     if approx:
         callers = F.approx_count_distinct("from", SKETCH_RSD)
@@ -107,7 +107,7 @@ def tx_activity(transactions: DataFrame, window: Window | None = DEPLOYMENT_WIND
         F.avg("gas_used").alias("avg_gas"))
     if approx:
         agg = agg.withColumn("unique_callers", F.least("unique_callers", "tx_count"))
-    return agg.select(*KEYS, "tx_count", F.col("unique_callers").cast("long"), "avg_gas")
+    return only(agg, unsure).select(*KEYS, "tx_count", F.col("unique_callers").cast("long"), "avg_gas")
 
 
 def token_inflow(transfers: DataFrame, window: Window | None = DEPLOYMENT_WINDOW,
@@ -122,8 +122,8 @@ def token_inflow(transfers: DataFrame, window: Window | None = DEPLOYMENT_WINDOW
     t = transfers.where((F.col("amount_usd") > 0) & (F.col("to") != F.lit(ZERO_ADDRESS)))
     if window is not None:
         t = t.where(in_window("block_time", window))
-    t = sent_to(t.select("blockchain", "tx_hash", "evt_index", "to", "contract_address",
-                         "amount_usd"), contracts)
+    t, unsure = sent_to(t.select("blockchain", "tx_hash", "evt_index", "to", "contract_address",
+                                 "amount_usd"), contracts)
     t = _dedup(t, "token_transfers", dedup)
     tokens = (F.approx_count_distinct("contract_address", SKETCH_RSD) if approx
               else F.count_distinct("contract_address"))
@@ -133,8 +133,8 @@ def token_inflow(transfers: DataFrame, window: Window | None = DEPLOYMENT_WINDOW
         tokens.alias("distinct_tokens"))
     if approx:
         agg = agg.withColumn("distinct_tokens", F.least("distinct_tokens", "token_transfer_count"))
-    return agg.select(*KEYS, "token_inflow_usd", "token_transfer_count",
-                      F.col("distinct_tokens").cast("long"))
+    return only(agg, unsure).select(*KEYS, "token_inflow_usd", "token_transfer_count",
+                                    F.col("distinct_tokens").cast("long"))
 
 
 def funded_contracts(inflow: DataFrame, registry: DataFrame,
@@ -155,10 +155,10 @@ def native_inflow(traces: DataFrame, window: Window | None = DEPLOYMENT_WINDOW,
     t = traces.where(F.col("success") & (value > 0))
     if window is not None:
         t = t.where(in_window("block_time", window))
-    t = sent_to(t.select("blockchain", "tx_hash", "trace_address", "to", value.alias("v")), contracts)
+    t, unsure = sent_to(t.select("blockchain", "tx_hash", "trace_address", "to", value.alias("v")), contracts)
     t = _dedup(t, "traces", dedup)
-    return (t.groupBy("blockchain", F.col("to").alias("address"))
-            .agg((F.sum("v") / F.lit(1e18)).alias("native_inflow")))
+    return only(t.groupBy("blockchain", F.col("to").alias("address"))
+                .agg((F.sum("v") / F.lit(1e18)).alias("native_inflow")), unsure)
 
 
 def native_price_column(prices: Mapping[str, float]) -> Column:

@@ -127,17 +127,18 @@ def universe_funnel(spark: SparkSession, root: str,
     """How many deployed contracts pass each universe predicate, per chain.
 
     All flags are left-joined onto the deployed universe once and all 17
-    counts come out of one aggregation, then are unpivoted to rows.
+    counts come out of one aggregation, then are unpivoted to rows. Events of
+    other recipients, such as wallets, leave before they are aggregated.
     """
     t = Tables(spark, root)
-    u = uni.deployed_code_len(t.creations).withColumnRenamed("bytecode_len", "code")
+    u = materialize(uni.deployed_code_len(t.creations).withColumnRenamed("bytecode_len", "code"))
     reg = t.source_registry.select(*KEYS).distinct().withColumn("verified", F.lit(True))
     tok = (t.tokens.select("blockchain", F.col("contract_address").alias("address")).distinct()
            .withColumn("erc20", F.lit(True)))
     trd = (uni.traded_tokens(t.dex_trades).withColumnRenamed("token_address", "address")
            .withColumn("traded", F.lit(True)))
-    act = feat.tx_activity(t.transactions).select(*KEYS, "tx_count", "unique_callers")
-    tvl = _tvl_without_gate(t, native_price_usd)
+    act = feat.tx_activity(t.transactions, contracts=u).select(*KEYS, "tx_count", "unique_callers")
+    tvl = _tvl_without_gate(t, native_price_usd, u)
     df = (u.join(reg, KEYS, "left").join(tok, KEYS, "left").join(trd, KEYS, "left")
           .join(act, KEYS, "left").join(tvl, KEYS, "left")
           .select(*KEYS, "code",
