@@ -57,16 +57,13 @@ def _dedup(df: DataFrame, table: str, enabled: bool) -> DataFrame:
     return df.distinct()
 
 
-def bytecode_features(creations: DataFrame, since: dt.datetime = HISTORY_FLOOR,
-                      min_len: int | None = None, keys: DataFrame | None = None) -> DataFrame:
-    """Code size and byte diversity of each contract's latest qualifying deployment.
+def latest_code(creations: DataFrame, since: dt.datetime = HISTORY_FLOOR, min_len: int | None = None,
+                keys: DataFrame | None = None) -> DataFrame:
+    """``blockchain, address, code`` with ``block_number, len, div`` of each contract's latest deployment.
 
-    Rows count from ``since`` on and, when ``min_len`` is set, only with more
-    than ``min_len`` code bytes. The latest row by block wins; ties go to the
-    longer code, then the higher diversity. ``keys`` optionally narrows the
-    contracts first, so the costly diversity runs only where it is needed.
     Length and diversity are computed before the aggregation's shuffle, so
-    the bytecode itself never crosses the network.
+    the bytecode itself never crosses the network. The greatest ``code`` wins,
+    so results of several batches merge by another maximum.
     """
     c = creations.where(F.col("block_time") >= F.lit(since))
     if keys is not None:
@@ -74,12 +71,21 @@ def bytecode_features(creations: DataFrame, since: dt.datetime = HISTORY_FLOOR,
     length = code_length()
     if min_len is not None:
         c = c.where(length > min_len)
-    best = F.max(F.struct(F.col("block_number"), F.col("len"), F.col("div"))).alias("best")
-    return (c.select(*KEYS, "block_number", length.alias("len"),
-                     byte_diversity_fast("code").alias("div"))
-            .groupBy(*KEYS).agg(best)
-            .select(*KEYS, F.col("best.len").alias("bytecode_len"),
-                    F.col("best.div").alias("unique_byte_pairs")))
+    return (c.select(*KEYS, "block_number", length.alias("len"), byte_diversity_fast("code").alias("div"))
+            .groupBy(*KEYS).agg(F.max(F.struct("block_number", "len", "div")).alias("code")))
+
+
+def bytecode_features(creations: DataFrame, since: dt.datetime = HISTORY_FLOOR,
+                      min_len: int | None = None, keys: DataFrame | None = None) -> DataFrame:
+    """Code size and byte diversity of each contract's latest qualifying deployment.
+
+    Rows count from ``since`` on and, when ``min_len`` is set, only with more
+    than ``min_len`` code bytes. The latest row by block wins; ties go to the
+    longer code, then the higher diversity. ``keys`` optionally narrows the
+    contracts first, so the costly diversity runs only where it is needed.
+    """
+    return latest_code(creations, since, min_len, keys).select(
+        *KEYS, F.col("code.len").alias("bytecode_len"), F.col("code.div").alias("unique_byte_pairs"))
 
 
 def tx_activity(transactions: DataFrame, window: Window | None = DEPLOYMENT_WINDOW,
@@ -178,7 +184,8 @@ def with_inflow_value(df: DataFrame, native_price_usd: Mapping[str, float]) -> D
             .withColumn("log_tvl", log_tvl("total_tvl_usd")))
 
 
-def _assemble(df: DataFrame, *extra: Column) -> DataFrame:
+def assemble(df: DataFrame, *extra: Column) -> DataFrame:
+    """The nine features in order, with 0 for facts that a contract lacks."""
     return df.select(
         *KEYS, *extra,
         F.coalesce("bytecode_len", F.lit(0)).cast("int").alias("bytecode_len"),
@@ -202,7 +209,7 @@ def window_features(funded: DataFrame, bytecode: DataFrame, activity: DataFrame,
     df = (funded.join(bytecode, KEYS)
           .join(activity, KEYS, "left")
           .join(native, KEYS, "left"))
-    return _assemble(with_inflow_value(df, native_price_usd))
+    return assemble(with_inflow_value(df, native_price_usd))
 
 
 def window_features_from_tables(creations: DataFrame, registry: DataFrame,
@@ -293,7 +300,7 @@ def point_in_time_features(targets: DataFrame, creations: DataFrame, transaction
     code = bytecode_features(creations, keys=t.select(*KEYS))
     df = (t.join(tx, tgt, "left").join(tr, tgt, "left").join(na, tgt, "left")
           .join(code, KEYS, "left"))
-    return _assemble(with_inflow_value(df, native_price_usd),
+    return assemble(with_inflow_value(df, native_price_usd),
                      F.col("target_block").alias("block_number"))
 
 

@@ -22,6 +22,12 @@ def save(df: DataFrame, path: str, compression: str = "snappy") -> None:
         conf.set(SHUFFLE_CLEANUP, before)
 
 
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller wrote itself in this run."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 class Workspace:
     """Parquet tables of one run of one job, under ``spark.checkpoint.dir``.
 
@@ -46,5 +52,4 @@ class Workspace:
     def remove(self, name: str) -> None:
         if name in self._written:
             self._written.discard(name)
-            path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}")
-            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+            delete_folder(self.spark, f"{self.root}/{name}")

@@ -6,9 +6,9 @@ store (RocksDB, see ``session.build_session``): a ``dropDuplicates`` on the
 natural key with no watermark, since a repeated or late row may arrive at
 any time, then a streaming aggregation in update mode. Each micro-batch
 emits only the keys it changed, with their full new values, and
-``foreachBatch`` appends them to an upsert log (``BatchLog``); the current
-table is the newest row per key. A micro-batch therefore costs what it
-changed, not the size of the table. Counts are kept per recipient and member
+``foreachBatch`` appends them to a log. A micro-batch therefore costs what it
+changed, not the size of the table. At the end of a run the changed keys are
+upserted into the stored result table and the log is folded (``MergedLog``). Counts are kept per recipient and member
 (caller or token), so sums and exact distinct counts come from one query and
 always cover the same files.
 """
@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window as W
@@ -34,7 +34,7 @@ from chainsieve.operators import universe as uni
 from chainsieve.operators.joins import KEYS, broadcast_if_small
 from chainsieve.session import materialize
 from chainsieve.sources.schemas import NATURAL_KEYS, SCHEMAS
-from chainsieve.streaming.state import BatchLog, VersionedTable
+from chainsieve.streaming.state import BatchLog, MergedLog, VersionedTable, upsert
 
 
 def read_stream(spark: SparkSession, path: str, table: str,
@@ -59,17 +59,36 @@ def run_stream(df: DataFrame, handler: Callable[[DataFrame, int], None], checkpo
 
 # ------------------------------------------------------------ keyed counts
 
-def run_upserts(df: DataFrame, log: BatchLog, checkpoint: str) -> None:
-    """Run an aggregating stream in update mode to the end of the available
-    files, appending each micro-batch's changed keys to ``log``.
+def newest_rows(keys: list[str]) -> Callable[[DataFrame], DataFrame]:
+    """A merge that keeps each key's row of the last batch that wrote it."""
+    def merge(rows: DataFrame) -> DataFrame:
+        others = [c for c in rows.columns if c not in (*keys, "batch")]
+        last = F.max(F.struct("batch", *others)).alias("last")
+        return rows.groupBy(*keys).agg(last).select(*keys, *(F.col("last")[c].alias(c) for c in (*others, "batch")))
+    return merge
 
-    Rewriting a batch replaces it, so a batch replayed after a stop leaves
-    the log as it was.
+
+def run_upserts(df: DataFrame, log: MergedLog, checkpoint: str, table: VersionedTable, keys: list[str],
+                work_out: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Run an aggregating stream in update mode to the end of the available files; returns ``table``.
+
+    Each micro-batch appends its changed rows to ``log``; one replayed after a
+    stop replaces what it wrote. At the end ``table`` is brought up to date:
+    ``work_out`` turns the merged rows of the changed ``keys`` into theirs. Then the
+    log is folded, so the next run reads new batches and one merged table.
     """
     q = (df.writeStream.outputMode("update")
-         .foreachBatch(lambda batch, batch_id: log.write(batch, batch_id))
+         .foreachBatch(lambda batch, batch_id: log.log.write(batch, batch_id))
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
+    newest, stored = log.newest(), table.latest_version()
+    if newest is not None and (stored is None or stored < newest):
+        log.fold(newest)
+        merged = log.merged.read(newest)
+        changed = merged.where(F.col("batch") > (-1 if stored is None else stored)).select(*keys).distinct()
+        upsert(table, changed, work_out(merged.join(changed, keys, "left_semi")), keys, newest)
+    current = table.read()
+    return df.sparkSession.createDataFrame([], table.schema) if current is None else current
 
 
 def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
@@ -81,37 +100,40 @@ MEMBERS_SCHEMA = _schema(*_KEY_FIELDS, ("member", T.StringType()), ("n", T.LongT
                          ("n_value", T.LongType()), ("total", T.DoubleType()))
 
 
+COUNTS_SCHEMA = _schema(*_KEY_FIELDS, ("n", T.LongType()), ("n_value", T.LongType()), ("total", T.DoubleType()),
+                        ("distinct", T.LongType()))
+
+
 def keyed_counts(spark: SparkSession, events: DataFrame, natural_key: list[str], member: str,
                  value: str, state: str) -> DataFrame:
     """Per recipient: event count, non-NULL value count, value sum and distinct members.
 
     ``events`` carries ``blockchain, address`` (the recipient), ``member``,
     ``value`` and the ``natural_key`` columns. As in a batch ``avg`` and
-    ``count(distinct)``, NULL values and NULL members are not counted.
+    ``count(distinct)``, NULL values and NULL members are not counted. The
+    result is the table stored in ``{state}/table``.
     """
-    log = BatchLog(spark, f"{state}/members", MEMBERS_SCHEMA)
     counts = (events.dropDuplicates(natural_key)
               .groupBy(*KEYS, F.col(member).alias("member"))
               .agg(F.count("*").alias("n"), F.count(value).alias("n_value"),
                    F.sum(value).cast("double").alias("total")))
-    run_upserts(counts, log, f"{state}/checkpoint")
-    rows = log.latest([*KEYS, "member"])
-    if rows is None:
-        rows = spark.createDataFrame([], MEMBERS_SCHEMA)
-    return rows.groupBy(*KEYS).agg(F.sum("n").alias("n"), F.sum("n_value").alias("n_value"),
-                                   F.sum("total").alias("total"), F.count("member").alias("distinct"))
+    log = MergedLog(spark, f"{state}/members", MEMBERS_SCHEMA, newest_rows([*KEYS, "member"]))
+    per_recipient = lambda rows: rows.groupBy(*KEYS).agg(
+        F.sum("n").alias("n"), F.sum("n_value").alias("n_value"), F.sum("total").alias("total"), F.count("member").alias("distinct"))
+    return run_upserts(counts, log, f"{state}/checkpoint", VersionedTable(spark, f"{state}/table", COUNTS_SCHEMA), KEYS, per_recipient)
 
 
-def _activity_events(tx: DataFrame) -> DataFrame:
+def activity_events(tx: DataFrame, *extra: Column) -> DataFrame:
+    """The transactions that count as activity of their recipient."""
     return (tx.where(F.col("to").isNotNull() & in_window("block_time", DEPLOYMENT_WINDOW))
             .select("blockchain", "hash", F.col("to").alias("address"),
-                    F.col("from").alias("caller"), "gas_used"))
+                    F.col("from").alias("caller"), "gas_used", *extra))
 
 
 def activity_stream(spark: SparkSession, source: str, state: str,
                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep ``tx_activity`` current from a stream of transaction files; returns the result."""
-    events = _activity_events(read_stream(spark, source, "transactions", max_files_per_trigger))
+    events = activity_events(read_stream(spark, source, "transactions", max_files_per_trigger))
     counts = keyed_counts(spark, events, list(NATURAL_KEYS["transactions"]), "caller", "gas_used",
                           f"{state}/activity")
     return counts.select(*KEYS, F.col("n").alias("tx_count"),
@@ -120,17 +142,18 @@ def activity_stream(spark: SparkSession, source: str, state: str,
                          .alias("avg_gas"))
 
 
-def _inflow_events(tr: DataFrame) -> DataFrame:
+def inflow_events(tr: DataFrame, *extra: Column) -> DataFrame:
+    """The transfers that count as inflow of their recipient."""
     return (tr.where((F.col("amount_usd") > 0) & (F.col("to") != F.lit(ZERO_ADDRESS))
                      & in_window("block_time", DEPLOYMENT_WINDOW))
             .select("blockchain", "tx_hash", "evt_index", F.col("to").alias("address"),
-                    F.col("contract_address").alias("token"), "amount_usd"))
+                    F.col("contract_address").alias("token"), "amount_usd", *extra))
 
 
 def inflow_stream(spark: SparkSession, source: str, state: str,
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep ``token_inflow`` current from a stream of transfer files; returns the result."""
-    events = _inflow_events(read_stream(spark, source, "token_transfers", max_files_per_trigger))
+    events = inflow_events(read_stream(spark, source, "token_transfers", max_files_per_trigger))
     counts = keyed_counts(spark, events, list(NATURAL_KEYS["token_transfers"]), "token",
                           "amount_usd", f"{state}/inflow")
     return counts.select(*KEYS, F.col("total").alias("token_inflow_usd"),
@@ -152,19 +175,18 @@ def latest_reserves_stream(spark: SparkSession, source: str, state: str,
     """Each pool's latest update by ``(block_number, evt_index)`` from a stream of updates.
 
     A streaming aggregation keeps the running maximum per pool in the state
-    store and emits only pools it changed (update mode), which are appended
-    to the upsert log. A late, older update never wins a maximum, and a
-    repeated row changes nothing.
+    store and emits only pools it changed (update mode). They are upserted
+    into the table stored in ``{state}/table``. A late, older update never wins a
+    maximum, and a repeated row changes nothing.
     """
-    log = BatchLog(spark, f"{state}/pool_state", POOL_STATE_SCHEMA)
     latest = F.max(F.struct("block_number", "evt_index", "kind", "reserve0", "reserve1",
                             "sqrt_price_x96")).alias("s")
     ups = (read_stream(spark, source, "pool_updates", max_files_per_trigger)
            .groupBy("blockchain", "pool").agg(latest)
            .select("blockchain", "pool", "s.*"))
-    run_upserts(ups, log, f"{state}/checkpoint")
-    cur = log.latest(["blockchain", "pool"])
-    return cur if cur is not None else spark.createDataFrame([], POOL_STATE_SCHEMA)
+    keys = ["blockchain", "pool"]
+    log = MergedLog(spark, f"{state}/pools", POOL_STATE_SCHEMA, newest_rows(keys))
+    return run_upserts(ups, log, f"{state}/checkpoint", VersionedTable(spark, f"{state}/table", POOL_STATE_SCHEMA), keys, lambda rows: rows)
 
 
 # ------------------------------------------------------------ alerts
