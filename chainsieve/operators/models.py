@@ -305,35 +305,41 @@ def logistic_score(df: DataFrame, model: DataFrame) -> DataFrame:
     return df.withColumn("probability", logistic_expression(rows))
 
 
-def tree_nodes_from_model(model, features: Sequence[str], spark: SparkSession, path: str
-                          ) -> list[dict]:
-    """Node table (ids 0, 2i+1, 2i+2) of a fitted MLlib tree.
+class FittedTree:
+    """A fitted MLlib tree that can be cut back to fewer levels.
 
-    The model is saved to ``path`` and its node data read back; leaf
-    probabilities are the weighted class shares of the training rows that
-    reach the leaf.
+    The model is saved to ``path`` and its node data read back. A tree grows level
+    by level, so its first levels are those of a tree fitted with fewer.
     """
-    model.write().overwrite().save(path)
-    data = {r["id"]: r for r in spark.read.parquet(f"{path}/data").collect()}
-    out: list[dict] = []
 
-    def walk(mid: int, nid: int) -> None:
-        r = data[mid]
-        if r["leftChild"] < 0:
+    def __init__(self, model, features: Sequence[str], path: str):
+        model.write().overwrite().save(path)
+        self.features = features
+        self.data = {r["id"]: r for r in SparkSession.active().read.parquet(f"{path}/data").collect()}
+
+    def nodes(self, depth: int | None = None) -> list[dict]:
+        """The node table (ids 0, 2i+1, 2i+2) of the first ``depth`` levels of splits, or of all.
+
+        Leaf probabilities are the weighted class shares of the training rows that
+        reach the leaf. As in fitted trees, two leaves that predict the same class become one.
+        """
+        def walk(mid: int, nid: int, left: int | None) -> tuple[list[dict], float | None]:
+            """The nodes below ``mid``, and the class it predicts if it is a leaf."""
+            r = self.data[mid]
+            if r["leftChild"] >= 0 and left != 0:
+                less = None if left is None else left - 1
+                low, a = walk(r["leftChild"], 2 * nid + 1, less)
+                high, b = walk(r["rightChild"], 2 * nid + 2, less)
+                if a is None or a != b:
+                    split = r["split"]
+                    return [{"node_id": nid, "feature": self.features[split["featureIndex"]],
+                             "threshold": float(split["leftCategoriesOrThreshold"][0]), "probability": None}, *low, *high], None
             stats = r["impurityStats"]
-            tot = float(sum(stats))
-            out.append({"node_id": nid, "feature": None, "threshold": None,
-                        "probability": float(stats[1]) / tot if tot > 0 else 0.0})
-            return
-        split = r["split"]
-        out.append({"node_id": nid, "feature": features[split["featureIndex"]],
-                    "threshold": float(split["leftCategoriesOrThreshold"][0]), "probability": None})
-        walk(r["leftChild"], 2 * nid + 1)
-        walk(r["rightChild"], 2 * nid + 2)
-
-    root = min(data)
-    walk(root, 0)
-    return out
+            total = float(sum(stats))
+            return [{"node_id": nid, "feature": None, "threshold": None,
+                     "probability": float(stats[1]) / total if total > 0 else 0.0}], r["prediction"]
+
+        return walk(min(self.data), 0, depth)[0]
 
 
 def fit_tree(df: DataFrame, features: Sequence[str], depth: int, max_bins: int = 256):
@@ -352,12 +358,37 @@ def train_tree(df: DataFrame, work_path: str, features: Sequence[str] = MODEL_FE
     rows = []
     for chain in _chains(df):
         m = fit_tree(wdf.where(F.col("blockchain") == chain), features, depth)
-        for n in tree_nodes_from_model(m, features, spark, f"{work_path}/tree-{chain}"):
+        for n in FittedTree(m, features, f"{work_path}/tree-{chain}").nodes():
             rows.append((chain, n["node_id"], n["feature"], n["threshold"], n["probability"]))
     return spark.createDataFrame(rows, "blockchain string, node_id int, feature string, "
                                        "threshold double, probability double")
 
 
+def depth_aucs(df: DataFrame, work_path: str, depths: Sequence[int], folds: int = 5,
+               features: Sequence[str] = MODEL_FEATURES) -> DataFrame:
+    """``blockchain, max_depth, cv_auc``: how well trees of each depth rank rows they were not fitted on.
+
+    Each chain and fold gets one tree of the greatest depth, cut back to the others.
+    Folds are a hash of the address, so reruns give the same split. A fold
+    without exploited or without other contracts has no AUC and counts for nothing.
+    """
+    df = balanced_weights(df).withColumn("fold", F.pmod(F.xxhash64("address"), F.lit(folds)).cast("int"))
+    scores = {d: F.lit(None).cast("double") for d in depths}
+    for chain in _chains(df):
+        for fold in range(folds):
+            own = (F.col("blockchain") == chain) & (F.col("fold") == fold)
+            rows = df.where((F.col("blockchain") == chain) & (F.col("fold") != fold))
+            if rows.isEmpty():
+                continue
+            tree = FittedTree(fit_tree(rows, features, max(depths)), features, f"{work_path}/{chain}-{fold}")
+            scores = {d: F.when(own, tree_expression(tree.nodes(d))).otherwise(s) for d, s in scores.items()}
+    part = F.to_json(F.struct("blockchain", "fold"))
+    scored = materialize(df.select(part.alias("blockchain"), "label", *(s.alias(f"depth_{d}") for d, s in scores.items())))
+    aucs = roc_auc(scored, {str(d): f"depth_{d}" for d in depths})
+    return (aucs.groupBy(F.get_json_object("blockchain", "$.blockchain").alias("blockchain"),
+                         F.col("score_name").cast("int").alias("max_depth")).agg(F.avg("auc").alias("cv_auc")))
+
+
 def tree_score_per_chain(df: DataFrame, nodes: DataFrame) -> DataFrame:
     """``df`` with ``tree_score`` and ``leaf`` from per-chain node tables; null on a chain without a tree.
 

@@ -84,20 +84,14 @@ def filter_recall_by_month(spark: SparkSession, root: str) -> DataFrame:
 
 
 def headline_candidate_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Universe candidate count per chain of each headline filter."""
-    parts = {
-        "liquidity": pliq.liquidity_filter(spark, root),
-        "tight": pu.tight_activity_candidates(spark, root),
-        "middle": pu.middle_activity_candidates(spark, root),
-        "broad": pu.broad_activity_candidates(spark, root),
-        "inflow_proxy": pu.inflow_proxy_filter(spark, root),
-    }
-    counts = None
-    for name, df in parts.items():
-        c = df.groupBy("blockchain").agg(F.count("*").alias("candidates")) \
-              .withColumn("filter_name", F.lit(name))
-        counts = c if counts is None else counts.unionByName(c)
-    return counts
+    """Universe candidate count per chain of each headline filter.
+
+    The universe funnel counts all but the liquidity filter in one pass over the events.
+    """
+    funnel = pu.universe_funnel(spark, root).where(F.col("predicate").isin("tight", "middle", "broad", "inflow_proxy"))
+    liquid = pliq.liquidity_filter(spark, root).groupBy("blockchain").agg(F.count("*").alias("candidates"))
+    return (funnel.select("blockchain", F.col("predicate").alias("filter_name"), F.col("contracts").alias("candidates"))
+            .unionByName(liquid.withColumn("filter_name", F.lit("liquidity"))))
 
 
 def filter_comparison(spark: SparkSession, root: str) -> DataFrame:

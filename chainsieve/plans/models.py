@@ -5,13 +5,10 @@ from __future__ import annotations
 import json
 from collections.abc import Mapping, Sequence
 
-from pyspark.ml.classification import DecisionTreeClassifier
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window as W
 
 from chainsieve.config import DEFAULT_NATIVE_PRICE_USD, MODEL_FEATURES, QUEUE_SIZE
 from chainsieve.operators import features as feat
@@ -46,29 +43,10 @@ def train_tree(spark: SparkSession, root: str, depth: int = 3) -> DataFrame:
 
 def tree_depth_selection(spark: SparkSession, root: str, depths: Sequence[int] = (1, 2, 3, 4, 5, 6),
                          folds: int = 5) -> DataFrame:
-    """Cross-validated pooled AUC of balanced trees per chain and depth; the best is marked.
-
-    Folds are a hash of the address, so reruns give the same split.
-    """
-    df = mdl.balanced_weights(_labelled(spark, root))
-    df = df.withColumn("fold", F.pmod(F.xxhash64("address"), F.lit(folds)).cast("int"))
-    vec = VectorAssembler(inputCols=[f"_n_{f}" for f in MODEL_FEATURES], outputCol="x")
-    rows = []
-    for chain in mdl._chains(df):
-        part = vec.transform(df.where(F.col("blockchain") == chain).select(
-            F.col("label").cast("double"), "w", "fold",
-            *[mdl.numeric(f).alias(f"_n_{f}") for f in MODEL_FEATURES]))
-        clf = DecisionTreeClassifier(featuresCol="x", labelCol="label", weightCol="w",
-                                     maxBins=256, seed=7)
-        grid = ParamGridBuilder().addGrid(clf.maxDepth, list(depths)).build()
-        cv = CrossValidator(estimator=clf, estimatorParamMaps=grid, foldCol="fold", numFolds=folds,
-                            parallelism=4,
-                            evaluator=BinaryClassificationEvaluator(labelCol="label",
-                                                                    rawPredictionCol="probability"))
-        metrics = cv.fit(part).avgMetrics
-        best = max(range(len(depths)), key=lambda i: (metrics[i], -depths[i]))
-        rows += [(chain, int(d), float(m), i == best) for i, (d, m) in enumerate(zip(depths, metrics))]
-    return spark.createDataFrame(rows, "blockchain string, max_depth int, cv_auc double, selected boolean")
+    """Cross-validated AUC of balanced trees per chain and depth; the best is marked, of equal ones the shallowest."""
+    aucs = materialize(mdl.depth_aucs(_labelled(spark, root), scratch_folder(spark, "trees"), depths, folds))
+    first = W.partitionBy("blockchain").orderBy(F.desc_nulls_last("cv_auc"), "max_depth")
+    return aucs.select("blockchain", "max_depth", "cv_auc", (F.row_number().over(first) == 1).alias("selected"))
 
 
 def train_models(spark: SparkSession, root: str, depth: int = 3) -> DataFrame:
