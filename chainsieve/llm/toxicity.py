@@ -38,7 +38,6 @@ SEED_WEIGHT = 4.0
 MIN_ODDS = 8.0
 # Labelled texts of each class that are read to learn from, at most.
 LABELLED_PER_CLASS = 5000
-MAX_TERMS = 3000
 
 
 def fold_letters(text: str) -> str:
@@ -49,20 +48,22 @@ def fold_letters(text: str) -> str:
 
 @dataclass
 class Lexicon:
-    """Terms with weights. A term matches at the start of a word; one that ends in a space, whole words only."""
+    """Terms with weights. A term matches at the start of a word; one that ends in a space, whole words only.
+
+    The same letters may be both, with a weight for each. A text's word that equals
+    them then counts with the heavier one.
+    """
 
     terms: dict[str, float] = field(default_factory=dict)
     exceptions: tuple[str, ...] = EXCEPTIONS
 
     def automaton(self) -> ahocorasick.Automaton:
+        """Finds exception phrases as ``(phrase, None, None)``, terms with their weights as start of a word and as whole word."""
         found = ahocorasick.Automaton()
+        for bare in {t.rstrip(" ") for t in self.terms}:
+            found.add_word(bare, (bare, self.terms.get(bare, 0.0), self.terms.get(bare + " ", 0.0)))
         for phrase in self.exceptions:
-            found.add_word(phrase, (phrase, None, False))
-        for term, weight in self.terms.items():
-            bare = term.rstrip(" ")
-            had = found.get(bare, None)
-            if had is None or had[1] is not None and had[1] < weight:
-                found.add_word(bare, (bare, weight, term != bare))
+            found.add_word(phrase, (phrase, None, None))
         found.make_automaton()
         return found
 
@@ -79,14 +80,15 @@ def weigh(text: str | None, automaton: ahocorasick.Automaton) -> tuple[float, fl
     folded = letters.translate(SUBSTITUTES)
     best: dict[int, float] = {}
     spared: list[tuple[int, int]] = []
-    for end, (term, weight, whole) in automaton.iter(folded):
+    for end, (term, weight, word_weight) in automaton.iter(folded):
         start = end + 1 - len(term)
         if start and folded[start - 1].isalpha():
             continue
         if weight is None:
             spared.append((start, end))
-        elif not (whole and folded[end + 1:end + 2].isalpha()) and any(map(str.isalpha, letters[start:end + 1])):
-            best[start] = max(weight, best.get(start, 0.0))
+        elif any(map(str.isalpha, letters[start:end + 1])):
+            whole = not folded[end + 1:end + 2].isalpha()
+            best[start] = max(weight, word_weight if whole else 0.0, best.get(start, 0.0))
     total = sum(w for at, w in best.items() if not any(a <= at <= b for a, b in spared))
     return math.log1p(total), math.log1p(100 * total / len(folded))
 
@@ -131,11 +133,17 @@ def _surprise(bad: int, good: int, base: float) -> float:
     return sum(k * math.log(k / n / p) for k, p in ((bad, base), (good, 1 - base)) if k) if bad > base * n else 0.0
 
 
-def learn_lexicon(texts: DataFrame, seeds: tuple[str, ...] = SEEDS, min_texts: int = 5,
-                  max_terms: int = MAX_TERMS) -> Lexicon:
+def _surprising(base: float) -> F.Column:
+    """``_surprise`` of the columns ``toxic_ids`` and ``clean``."""
+    bad, good = F.size("toxic_ids"), F.col("clean")
+    part = lambda k, p: F.when(k > 0, k * F.log(k / (bad + good) / p)).otherwise(0.0)
+    return F.when(bad > base * (bad + good), part(bad, base) + part(good, 1 - base)).otherwise(0.0)
+
+
+def learn_lexicon(texts: DataFrame, seeds: tuple[str, ...] = SEEDS, min_texts: int = 5) -> Lexicon:
     """Terms that mark the toxic ones of ``texts(doc_id, text, toxic)``, weighted by their log odds.
 
-    Of the ``max_terms`` commonest suspicious terms, the one that best explains
+    Of all suspicious terms, the one that best explains
     toxic texts without a chosen term comes next, until what is left could arise
     by chance in one of all terms tested. So words that merely occur in many
     copies of one toxic text stay out. ``seeds`` are known to be toxic and only
@@ -152,8 +160,10 @@ def learn_lexicon(texts: DataFrame, seeds: tuple[str, ...] = SEEDS, min_texts: i
         chance = math.log(terms.count() + 1) + 1
         known = {r["term"].rstrip(" "): r for r in terms.where(sown).collect()}
         odds = (marked + 0.5) / (bad + 1) / ((F.col("clean") + 0.5) / (good + 1))
-        rows = (terms.where((odds > MIN_ODDS) & (marked >= min_texts))
-                .orderBy(F.desc(marked * F.log(odds)), "term").limit(max_terms).collect())
+        # A term explains the most before any other is chosen, and of terms in the same texts one is chosen at most.
+        rows = (terms.where((odds > MIN_ODDS) & (marked >= min_texts) & (_surprising(base) >= chance - 1e-6))
+                .groupBy(F.sort_array("toxic_ids").alias("toxic_ids"), "clean")
+                .agg(F.max_by("term", F.struct(-F.length("term"), "term")).alias("term")).collect())
     finally:
         terms.unpersist()
 
