@@ -275,34 +275,28 @@ def train_logistic(df: DataFrame, features: Sequence[str] = MODEL_FEATURES,
             .select("blockchain", "feature", "position", "mean", "scale", "weight"))
 
 
-def logistic_expression(model_rows: Sequence[Mapping], chain_col: str = "blockchain") -> Column:
-    """Probability column of per-chain logistic models given as parameter rows."""
-    by_chain: dict[str, list[Mapping]] = {}
+def log_odds_expression(model_rows: Sequence[Mapping]) -> Column:
+    """Intercept and weighted standardized features of per-chain logistic models; null on a chain without one."""
+    by_chain: dict[str, Column] = {}
     for r in model_rows:
-        by_chain.setdefault(r["blockchain"], []).append(r)
-    expr = None
-    for chain, rs in by_chain.items():
-        lin = F.lit(0.0)
-        for r in rs:
-            if r["feature"] == "(intercept)":
-                lin = lin + F.lit(float(r["weight"]))
-            else:
-                lin = lin + F.lit(float(r["weight"])) * (numeric(r["feature"]) - F.lit(float(r["mean"]))) / F.lit(float(r["scale"]))
-        p = F.lit(1.0) / (F.lit(1.0) + F.exp(-lin))
-        expr = (F.when(F.col(chain_col) == chain, p) if expr is None
-                else expr.when(F.col(chain_col) == chain, p))
-    return expr if expr is not None else F.lit(None).cast("double")
+        weight = F.lit(float(r["weight"]))
+        term = (weight if r["feature"] == "(intercept)"
+                else weight * (numeric(r["feature"]) - F.lit(float(r["mean"]))) / F.lit(float(r["scale"])))
+        by_chain[r["blockchain"]] = by_chain.get(r["blockchain"], F.lit(0.0)) + term
+    own = [F.when(F.col("blockchain") == chain, odds) for chain, odds in by_chain.items()]
+    return F.coalesce(*own, F.lit(None)).cast("double")
 
 
 def logistic_score(df: DataFrame, model: DataFrame) -> DataFrame:
-    """``df`` with ``probability`` from per-chain logistic parameter rows.
+    """``df`` with ``log_odds`` and ``probability`` from per-chain logistic parameter rows.
 
     The model has at most a few dozen rows, so it is collected and compiled
     into one expression. A model naming a feature the input lacks raises.
     """
     rows = [r.asDict() for r in model.collect()]
     require_features(df, sorted({r["feature"] for r in rows if r["feature"] != "(intercept)"}))
-    return df.withColumn("probability", logistic_expression(rows))
+    odds = df.withColumn("log_odds", log_odds_expression(rows))
+    return odds.withColumn("probability", F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("log_odds"))))
 
 
 class FittedTree:

@@ -8,6 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 from pyspark.sql.window import Window as W
 
 from chainsieve.config import DEFAULT_NATIVE_PRICE_USD, MODEL_FEATURES, QUEUE_SIZE
@@ -202,3 +203,57 @@ def trained_score_queue(spark: SparkSession, root: str, out: str | None = None,
     ranked = materialize(mdl.rank_all(scored).select(*KEYS, "rank", "leaf", "tree_score", "exploit_score"))
     ranked.where(F.col("rank") <= k).write.mode("overwrite").partitionBy("blockchain").parquet(f"{out}/queue")
     return ranked
+
+
+def labelled_table(spark: SparkSession, root: str, path: str,
+                   native_price_usd: Mapping[str, float] = DEFAULT_NATIVE_PRICE_USD) -> DataFrame:
+    """The labelled table stored at ``path``; it is built from the raw tables and written there if there is none."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    pl.labelled_universe(spark, root, native_price_usd).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+LOGISTIC_RECORD = T.StructType([T.StructField("blockchain", T.StringType()), T.StructField("auc", T.DoubleType()),
+                                T.StructField("parameters", T.ArrayType(T.StructType(mdl.LOGISTIC_SCHEMA.fields[1:])))])
+
+
+def write_logistic_records(labelled: DataFrame, path: str) -> None:
+    """Fit a logistic model per chain and write one JSON record for each: parameters with scaler, and its AUC.
+
+    A chain without exploited or without other contracts gets no record.
+    """
+    both = [r["blockchain"] for r in labelled.groupBy("blockchain").agg(F.count_distinct("label").alias("n")).where("n = 2").collect()]
+    rows = labelled.where(F.col("blockchain").isin(both))
+    model = materialize(mdl.train_logistic(rows))
+    auc = mdl.roc_auc(mdl.logistic_score(rows, model), {"logistic": "log_odds"}).select("blockchain", "auc")
+    parameters = F.sort_array(F.collect_list(F.struct("position", "feature", "mean", "scale", "weight")))
+    (model.groupBy("blockchain").agg(parameters.alias("parameters")).join(auc, "blockchain")
+     .write.mode("overwrite").json(path))
+
+
+def logistic_score_queue(spark: SparkSession, root: str, labelled: str | None = None, records: str | None = None,
+                         out: str | None = None, k: int = QUEUE_SIZE,
+                         native_price_usd: Mapping[str, float] = DEFAULT_NATIVE_PRICE_USD) -> DataFrame:
+    """Rank every funded contract by a logistic model of your own instead of the published one.
+
+    ``records`` names model records to score with, in the form that
+    ``write_logistic_records`` writes. Without it models are trained on the table
+    stored at ``labelled`` (see ``labelled_table``) and written to ``out/model``. The ``k`` best
+    of each chain go to ``out/queue``. What isn't named goes to the shared work folder.
+    """
+    out = out or scratch_folder(spark, "logistic-queue")
+    known = labelled_table(spark, root, labelled or f"{out}/labelled", native_price_usd)
+    if records is None:
+        records = f"{out}/model"
+        write_logistic_records(known, records)
+    model = spark.read.schema(LOGISTIC_RECORD).json(records).select("blockchain", F.inline("parameters"))
+    scored = (mdl.logistic_score(_features_flags(spark, root, native_price_usd), model).where(F.col("log_odds").isNotNull())
+              .join(known.select(*KEYS, F.col("label").cast("int")), KEYS, "left"))
+    ranked = materialize(mdl.rank_all(scored.select(*KEYS, "log_odds", "probability", "label"), "log_odds"))
+    ranked = ranked.select(*KEYS, "rank", "log_odds", "probability", "label")
+    ranked.where(F.col("rank") <= k).write.mode("overwrite").partitionBy("blockchain").parquet(f"{out}/queue")
+    return ranked

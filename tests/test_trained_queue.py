@@ -62,3 +62,27 @@ def test_written_recall_report_equals_the_query(spark, data_dir, tmp_path):
     root = f"{data_dir}/sf0.01"
     written = pe.run_recall_at_k(spark, root, str(tmp_path / "report")).collect()
     assert sorted(map(tuple, written)) == sorted(map(tuple, pe.recall_at_k(spark, root).collect()))
+
+
+def test_logistic_queue_trains_once_and_accepts_records(spark, data_dir, tmp_path):
+    root, out = f"{data_dir}/sf0.01", str(tmp_path / "own")
+    got = {(r["blockchain"], r["address"]): r for r in pm.logistic_score_queue(spark, root, out=out, k=3).collect()}
+    labelled = {(r["blockchain"], r["address"]): r["label"] for r in spark.read.parquet(f"{out}/labelled").collect()}
+    for chain in ("bnb", "ethereum"):
+        own = sorted((r for r in got.values() if r["blockchain"] == chain), key=lambda r: (-r["log_odds"], r["address"]))
+        assert [r["rank"] for r in own] == list(range(1, len(own) + 1))
+    for key, r in got.items():
+        assert r["label"] == labelled.get(key) and math.isclose(r["probability"], 1 / (1 + math.exp(-r["log_odds"])))
+    records = spark.read.json(f"{out}/model").collect()
+    assert len(records) == 2 and all(0.5 < r["auc"] <= 1 and len(r["parameters"]) == 13 for r in records)
+    assert spark.read.parquet(f"{out}/queue").count() == 6
+
+    # Records made up for this test: the fewest code bytes first, on one chain only.
+    spark.createDataFrame([("bnb", 1.0, [(0, "bytecode_len", 100.0, 10.0, -1.0), (-1, "(intercept)", 0.0, 1.0, 2.0)])],
+                          "blockchain string, auc double, parameters array<struct<position: int, feature: string, mean: double, "
+                          "scale: double, weight: double>>").write.json(str(tmp_path / "given"))
+    mine = pm.logistic_score_queue(spark, root, labelled=f"{out}/labelled", records=str(tmp_path / "given"), out=str(tmp_path / "mine"))
+    lengths = {(r["blockchain"], r["address"]): r["bytecode_len"] for r in pm.pf.window_features(spark, root).collect()}
+    rows = mine.collect()
+    assert {(r["blockchain"], r["address"]) for r in rows} == {k for k in got if k[0] == "bnb"}
+    assert all(math.isclose(r["log_odds"], 2 - (lengths[r["blockchain"], r["address"]] - 100) / 10) for r in rows)
