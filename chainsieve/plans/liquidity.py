@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from chainsieve.config import MIN_LIQUIDITY_USD, VALUATION_DAY
 from chainsieve.operators import labels as lab
 from chainsieve.operators import liquidity as liq
+from chainsieve.operators.pool_history import SPAN_BLOCKS, updates_for, write_pool_history
 from chainsieve.plans import universe as pu
 from chainsieve.session import materialize
 from chainsieve.sources.tables import Tables
@@ -131,23 +132,34 @@ def v3_value_at_block(spark: SparkSession, root: str) -> DataFrame:
                                  materialize(_qprice(t)))
 
 
-def liquidity_profile(spark: SparkSession, root: str) -> DataFrame:
-    """Per target: direct quote-pool liquidity at its incident block, splits and pools."""
+def liquidity_profile(spark: SparkSession, root: str, pool_history: str | None = None) -> DataFrame:
+    """Per target: direct quote-pool liquidity at its incident block, splits and pools.
+
+    ``pool_history`` names a folder of ``run_pool_history``. With it only the
+    spans of blocks that hold incidents are read, not the whole update log.
+    """
     t = Tables(spark, root)
-    return liquidity_profile_of(_targets(t), t)
+    targets = _targets(t)
+    return liquidity_profile_of(targets, t, updates_for(spark, pool_history, targets) if pool_history else None)
+
+
+def run_pool_history(spark: SparkSession, root: str, out: str, blocks: int = SPAN_BLOCKS) -> None:
+    """Store all pool updates by spans of blocks, for lookups of pool states at single blocks."""
+    write_pool_history(Tables(spark, root).pool_updates, out, blocks)
 
 
-def liquidity_profile_of(targets: DataFrame, t: Tables) -> DataFrame:
+def liquidity_profile_of(targets: DataFrame, t: Tables, updates: DataFrame | None = None) -> DataFrame:
     """``liquidity_profile`` for the given targets (``blockchain, address, block_number,
-    incident_date``)."""
+    incident_date``); ``updates`` replaces the pool updates of ``t``."""
+    updates = t.pool_updates if updates is None else updates
     quotes = _quotes(t)
     # Targets, their pools and quote prices are small (bounded by the labels)
     # and each is read several times, so their lineage is cut once here.
     targets = materialize(targets)
     pab = materialize(liq.pools_at_block(targets, t.dex_pools, quotes))
     qprice = materialize(liq.quote_price_at_block(targets, quotes, t.token_prices))
-    v2 = liq.v2_value_at_block(pab, t.pool_updates, t.tokens, qprice)
-    v3 = liq.v3_value_at_block(pab, t.pool_updates, t.tokens, qprice)
+    v2 = liq.v2_value_at_block(pab, updates, t.tokens, qprice)
+    v3 = liq.v3_value_at_block(pab, updates, t.tokens, qprice)
     return liq.liquidity_profile(targets, pab, v2, v3, quotes)
 
 
