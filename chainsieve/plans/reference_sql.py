@@ -578,10 +578,102 @@ FROM own o JOIN held h ON h.blockchain = o.blockchain AND h.pool = o.pool
 LEFT JOIN dec d ON d.blockchain = o.blockchain AND d.token = o.quote_token
 LEFT JOIN qprices p ON p.blockchain = o.blockchain AND p.quote_token = o.quote_token"""
 
+AUDIT_LEAD_TIME_SQL = _with(CTE_LABELS) + """
+, code AS (
+  SELECT c.blockchain, c.address, min(c.block_time) AS moment FROM creations c
+  WHERE c.block_time >= '2020-01-01' AND c.block_time < '2026-04-01' AND octet_length(c.code) >= 2000 GROUP BY 1, 2),
+listed AS (SELECT blockchain, address, min(verified_at) AS moment FROM source_registry GROUP BY 1, 2),
+tx AS (SELECT DISTINCT blockchain, hash, "to" AS address, "from" AS sender, block_time AS moment FROM transactions
+       WHERE block_time >= '2020-01-01' AND block_time < '2026-04-01'),
+fifth_tx AS (SELECT blockchain, address, moment FROM tx
+             QUALIFY row_number() OVER (PARTITION BY blockchain, address ORDER BY moment) = 5),
+fifth_sender AS (SELECT blockchain, address, moment FROM (SELECT blockchain, address, sender, min(moment) AS moment FROM tx GROUP BY 1, 2, 3)
+                 QUALIFY row_number() OVER (PARTITION BY blockchain, address ORDER BY moment) = 5),
+entered AS (
+  SELECT blockchain, address, greatest(code.moment, listed.moment, fifth_tx.moment, fifth_sender.moment) AS entered_at
+  FROM code JOIN listed USING (blockchain, address) JOIN fifth_tx USING (blockchain, address)
+  JOIN fifth_sender USING (blockchain, address))
+SELECT l.blockchain, l.address, l.incident_date, e.entered_at,
+       date_diff('day', e.entered_at::DATE, l.incident_date) AS lead_days,
+       (SELECT count(*) FROM entered q WHERE q.blockchain = l.blockchain AND q.entered_at < l.incident_date::TIMESTAMP) AS queue_size
+FROM labels l LEFT JOIN entered e ON e.blockchain = l.blockchain AND e.address = l.address"""
+
+# Amounts are summed in three parts of 26 digits, and the first two carry over.
+CTE_HELD = """moves AS (
+  SELECT DISTINCT blockchain, tx_hash, evt_index, contract_address AS token, lpad(amount_raw, 78, '0') AS amount, "from", "to"
+  FROM token_transfers WHERE block_time < '2025-10-04'),
+sides AS (SELECT blockchain, "to" AS address, token, amount, 1 AS sign FROM moves
+          UNION ALL SELECT blockchain, "from", token, amount, -1 FROM moves),
+sums AS (
+  SELECT blockchain, address, token, 100000000000000000000000000::HUGEINT AS w,
+         sum(sign * substr(amount, 53, 26)::HUGEINT)::HUGEINT AS a, sum(sign * substr(amount, 27, 26)::HUGEINT)::HUGEINT AS b,
+         sum(sign * substr(amount, 1, 26)::HUGEINT)::HUGEINT AS c
+  FROM sides GROUP BY 1, 2, 3),
+carried AS (SELECT *, ((a % w) + w) % w AS a0, b + (a - ((a % w) + w) % w) // w AS b1 FROM sums),
+balances AS (
+  SELECT blockchain, address, token, a0::DOUBLE + (((b1 % w) + w) % w)::DOUBLE * 1e26 + (c + (b1 - ((b1 % w) + w) % w) // w)::DOUBLE * 1e52
+           AS balance
+  FROM carried WHERE c + (b1 - ((b1 % w) + w) % w) // w >= 0),
+worths AS (
+  SELECT b.blockchain, b.address, b.token, b.balance / pow(10, t.decimals) * p.price AS worth
+  FROM balances b
+  LEFT JOIN (SELECT DISTINCT blockchain, contract_address, decimals FROM tokens) t
+    ON t.blockchain = b.blockchain AND t.contract_address = b.token
+  LEFT JOIN (SELECT DISTINCT blockchain, contract_address, price FROM token_prices WHERE timestamp = '2025-10-03') p
+    ON p.blockchain = b.blockchain AND p.contract_address = b.token
+  WHERE b.balance > 0),
+held AS (
+  SELECT blockchain, address, coalesce(sum(worth), 0) AS held_usd, count(*) AS token_count, count(*) - count(worth) AS unpriced_count,
+         (list(token ORDER BY worth DESC, token) FILTER (worth IS NOT NULL))[1] AS top_token
+  FROM worths w WHERE EXISTS (SELECT 1 FROM source_registry r WHERE r.blockchain = w.blockchain AND r.address = w.address)
+  GROUP BY 1, 2)"""
+
+HELD_VALUE_SQL = _with(CTE_HELD) + "SELECT * FROM held"
+
+EXPOSED_CALLERS_SQL = _with(CTE_LABELS, CTE_HELD) + """
+SELECT c.blockchain, c."from" AS address, c."to" AS target_address, count(*) AS call_count,
+       bool_or(c.call_type = 'delegatecall') AS runs_its_code, max(c.block_time) AS last_call_time,
+       coalesce(any_value(h.held_usd), 0) AS held_usd
+FROM (SELECT DISTINCT * FROM traces WHERE success AND call_type <> 'create') c
+JOIN labels l ON l.blockchain = c.blockchain AND l.address = c."to" AND c.block_number > l.block_number
+LEFT JOIN held h ON h.blockchain = c.blockchain AND h.address = c."from"
+WHERE c."from" <> c."to" AND EXISTS (SELECT 1 FROM source_registry r WHERE r.blockchain = c.blockchain AND r.address = c."from")
+GROUP BY 1, 2, 3"""
+
+SHARED_CODE_QUEUE_SQL = "WITH RECURSIVE " + ", ".join([CTE_DEPLOYED, CTE_VERIFIED, CTE_TX]) + """
+, last AS (
+  SELECT blockchain, address, hex(code) AS code FROM creations
+  QUALIFY row_number() OVER (PARTITION BY blockchain, address ORDER BY block_number DESC, octet_length(code) DESC, code DESC) = 1),
+known AS (
+  SELECT blockchain, address, CASE WHEN regexp_full_match(code, '363D3D373D3D3D363D73[0-9A-F]{40}5AF43D82803E903D91602B57FD5BF3')
+                                   THEN '0x' || lower(substr(code, 21, 40)) END AS next
+  FROM last),
+steps AS (
+  SELECT blockchain, address, next, 1 AS n FROM known WHERE next IS NOT NULL
+  UNION ALL
+  SELECT s.blockchain, s.address, k.next, s.n + 1 FROM steps s JOIN known k ON k.blockchain = s.blockchain AND k.address = s.next
+  WHERE k.next IS NOT NULL AND s.n < 50),
+roots AS (
+  SELECT s.blockchain, s.address, k.address AS root FROM steps s
+  JOIN known k ON k.blockchain = s.blockchain AND k.address = s.next AND k.next IS NULL),
+members AS (SELECT * FROM roots UNION ALL SELECT blockchain, address, address FROM known WHERE next IS NULL),
+pooled AS (
+  SELECT m.blockchain, m.root AS address, count(DISTINCT t.hash) AS tx_count, count(DISTINCT t."from") AS unique_callers
+  FROM members m JOIN transactions t ON t.blockchain = m.blockchain AND t."to" = m.address
+  WHERE t.block_time >= '2020-01-01' AND t.block_time < '2026-04-01' GROUP BY 1, 2)
+SELECT v.blockchain, v.address, v.bytecode_len, (SELECT count(*) FROM roots r WHERE r.blockchain = v.blockchain AND r.root = v.address) AS proxy_count,
+       p.tx_count, p.unique_callers, NOT coalesce(a.tx_count >= 5 AND a.unique_callers >= 5, false) AS newly_found
+FROM verified v JOIN pooled p USING (blockchain, address) LEFT JOIN tx_act a USING (blockchain, address)
+WHERE v.bytecode_len >= 2000 AND p.tx_count >= 5 AND p.unique_callers >= 5"""
+
 ORACLE_SQL: dict[str, str] = {
     "deployed_contracts": DEPLOYED_CONTRACTS_SQL,
     "missed_exploits": MISSED_EXPLOITS_SQL,
     "filter_frontier": FILTER_FRONTIER_SQL,
+    "audit_lead_time": AUDIT_LEAD_TIME_SQL,
+    "held_value": HELD_VALUE_SQL,
+    "exposed_callers": EXPOSED_CALLERS_SQL,
+    "shared_code_queue": SHARED_CODE_QUEUE_SQL,
     "v3_tick_liquidity": V3_TICK_LIQUIDITY_SQL,
     "verified_contracts": VERIFIED_CONTRACTS_SQL,
     "verified_tokens": VERIFIED_TOKENS_SQL,
