@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from chainsieve.config import MIN_LIQUIDITY_USD, VALUATION_DAY
 from chainsieve.operators import labels as lab
 from chainsieve.operators import liquidity as liq
+from chainsieve.operators import routes
 from chainsieve.operators.pool_history import SPAN_BLOCKS, updates_for, write_pool_history
 from chainsieve.plans import universe as pu
 from chainsieve.session import materialize
@@ -174,3 +175,18 @@ def v3_tick_liquidity(spark: SparkSession, root: str, day: dt.date = VALUATION_D
     quotes = _quotes(t)
     return liq.v3_tick_liquidity(t.dex_pools, t.liquidity_events, t.pool_updates, quotes,
                                  liq.quote_prices(t.token_prices, quotes, day), _cutoff(day))
+
+
+def routed_liquidity(spark: SparkSession, root: str, day: dt.date = VALUATION_DAY) -> DataFrame:
+    """Value of tokens whose pools pair them with other tokens, priced through chains of pools to a quote asset."""
+    t = Tables(spark, root)
+    sides = materialize(routes.pool_sides(t.dex_pools, t.pool_updates, t.tokens, _cutoff(day)))
+    quotes = liq.quote_prices(t.token_prices, _quotes(t), day).withColumnRenamed("quote_token", "token")
+    return routes.routed_liquidity(sides, routes.routed_prices(sides, quotes), pu.candidate_tokens(spark, root))
+
+
+def run_routed_liquidity(spark: SparkSession, root: str, out: str, min_usd: float = MIN_LIQUIDITY_USD) -> DataFrame:
+    """Write the candidates worth at least ``min_usd``, one folder for each chain; a rerun replaces it."""
+    rows = routed_liquidity(spark, root).where(F.col("is_candidate") & (F.col("liquidity_usd") >= min_usd))
+    rows.write.mode("overwrite").partitionBy("blockchain").parquet(out)
+    return spark.read.parquet(out)
