@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -17,13 +18,14 @@ from chainsieve.sources.workspace import Workspace
 PROJECTIONS = 16
 # Half a window's width as a multiple of how far a pair at the threshold spreads on a projection.
 WIDTH = 1.6
-# On the sorted projection pairs farther apart than this multiple are not compared: 7 in a million are missed.
-REACH = 4.5
 RECALL = 0.9995
+# Vectors of a block; a task compares two blocks.
 BLOCK = 4096
+# Cells at most, and sampled vectors for each; they decide how much is compared, not what is found.
+CELLS, SAMPLED = 4096, 16
+# Comparing this many pairs takes as long as sending one vector to one more task.
+PAIRS_PER_COPY = 1000
 SEED = 23
-# Steps of a projected value on the integer scale that windows are compared on.
-SCALE = 3000
 
 
 def collisions_needed(recall: float = RECALL, projections: int = PROJECTIONS, width: float = WIDTH) -> int:
@@ -41,76 +43,156 @@ def collisions_needed(recall: float = RECALL, projections: int = PROJECTIONS, wi
 
 
 def _directions(size: int) -> np.ndarray:
-    return np.random.default_rng(SEED).standard_normal((PROJECTIONS, size))
+    return np.random.default_rng(SEED).standard_normal((size, PROJECTIONS))
+
+
+@dataclass
+class Cells:
+    """Parts of the space, each around a centre, for vectors that link up to a distance of ``reach``."""
+
+    centres: np.ndarray
+    reach: float
+
+    def place(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The cell of each row, and which later cells can hold partners of it.
+
+        Partners in two cells lie on both sides of the plane between the centres,
+        so neither is farther from it than they are from each other.
+        """
+        near = rows @ self.centres.T
+        own = near.argmax(axis=1)
+        norms = (self.centres ** 2).sum(axis=1)
+        apart = np.sqrt(np.maximum(0, norms[own, None] + norms - 2 * self.centres[own] @ self.centres.T))
+        ahead = near[np.arange(len(rows)), own][:, None] - near
+        return own, (ahead <= self.reach * apart + 1e-7) & (np.arange(len(norms)) > own[:, None])
+
+
+def _centres(rows: np.ndarray, n: int, rounds: int = 5) -> np.ndarray:
+    """Centres of ``n`` clusters of unit vectors, themselves of length 1."""
+    centres = rows[np.random.default_rng(SEED).choice(len(rows), n, replace=False)]
+    for _ in range(rounds):
+        own = (rows @ centres.T).argmax(axis=1)
+        sums = np.zeros_like(centres)
+        np.add.at(sums, own, rows)
+        size = np.sqrt((sums ** 2).sum(axis=1, keepdims=True))
+        centres = np.where(size > 1e-9, sums / np.maximum(size, 1e-9), centres)
+    return centres
+
+
+def choose_cells(sample: np.ndarray, total: int, reach: float) -> Cells:
+    """The number of cells with the least work for ``total`` vectors like those of ``sample``.
+
+    Clustered vectors get many cells and few comparisons. Where no plane keeps
+    vectors apart, one cell remains, and all of its blocks are compared.
+    """
+    best, least, n = Cells(sample[:1], reach), math.inf, 1
+    while n <= max(1, len(sample) // SAMPLED):
+        cells = Cells(_centres(sample, n), reach)
+        homes, guests = np.zeros(n), np.zeros(n)
+        for at in range(0, len(sample), 2048):
+            own, later = cells.place(sample[at:at + 2048])
+            homes += np.bincount(own, minlength=n)
+            guests += later.sum(axis=0)
+        homes, guests = homes * total / len(sample), guests * total / len(sample)
+        blocks, more = np.ceil(homes / BLOCK), np.ceil(guests / BLOCK)
+        work = (homes * (homes / 2 + guests) + PAIRS_PER_COPY * (homes * (blocks + more) + guests * blocks)).sum()
+        if work < least:
+            best, least = cells, work
+        n *= 4
+    return best
+
+
+def colliding(queries: np.ndarray, others: np.ndarray, half: float, need: int) -> np.ndarray:
+    """Bit sets, one for each query: the others that at least ``need`` of its windows hold.
+
+    Both arguments have a row for each projection. On each, the others are sorted;
+    the bit sets of the first 0, 1, 2, ... of them make every window the difference
+    of two. Collisions are counted in binary, all pairs at once, starting
+    so that the last digit overflows at ``need``.
+    """
+    n, words = others.shape[1], -(-others.shape[1] // 64)
+    bits = len(others).bit_length()
+    start = (1 << bits) - need
+    digits = [np.full((queries.shape[1], words), -(start >> d & 1), np.int64).view(np.uint64) for d in range(bits)]
+    reached = np.zeros_like(digits[0])
+    for query, line in zip(queries, others):
+        order = np.argsort(line)
+        first = np.zeros((n + 1, words), np.uint64)
+        first[np.arange(1, n + 1), order >> 6] = np.uint64(1) << (order & 63).astype(np.uint64)
+        np.bitwise_or.accumulate(first, axis=0, out=first)
+        line = line[order]
+        carry = first[np.searchsorted(line, query + half, "right")] ^ first[np.searchsorted(line, query - half, "left")]
+        for digit in digits:
+            over = digit & carry
+            digit ^= carry
+            carry = over
+        reached |= carry
+    return reached
 
 
 def _compare(threshold: float):
     """All linked pairs of two blocks, as each vector's smallest partner and number of links."""
-    spread = math.sqrt(2 - 2 * threshold)
-    half, need = np.int16(math.ceil(WIDTH * spread * SCALE)), collisions_needed()
+    half, need = WIDTH * math.sqrt(2 - 2 * threshold), collisions_needed()
 
     def run(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        first, second = (k.as_py() for k in key)
-        block = table["block"].to_numpy()
-        order = np.lexsort((table["node"].to_numpy(), block))
-        node, block, copies = table["node"].to_numpy()[order], block[order], table["copies"].to_numpy()[order]
+        _, first, second = (k.as_py() for k in key)
+        # The first block's vectors come first; from ``other`` on are those that they are compared with.
+        order = np.lexsort((table["node"].to_numpy(), table["block"].to_numpy()))
+        node, copies = table["node"].to_numpy()[order], table["copies"].to_numpy()[order]
         rows = unit(matrix(table["vector"])[order])
-        line = np.clip(rows @ _directions(rows.shape[1]).T * SCALE, -16000, 16000).astype(np.int16).T.copy()
-        cut = int(np.searchsorted(block, first, "right")) if first != second else len(node)
+        cut = int((table["block"].to_numpy() == first).sum())
         other = cut if first != second else 0
-        root, links = np.arange(len(node)), np.zeros(len(node), np.int64)
-        for at in range(0, cut, 64):
-            to = min(cut, at + 64)
-            begin = other or at
-            count = np.zeros((to - at, len(node) - begin), np.uint8)
-            for k in range(PROJECTIONS):
-                count += np.abs(line[k, at:to, None] - line[k, None, begin:]) <= half
-            a, b = np.nonzero(count >= need)
-            a, b = a + at, b + begin
-            a, b = a[a < b], b[a < b]
-            near = np.einsum("ij,ij->i", rows[a], rows[b]) >= threshold
-            a, b = a[near], b[near]
-            np.add.at(links, a, copies[b])
-            np.add.at(links, b, copies[a])
-            root = unite(root, a, b)
+        smallest, links = np.arange(len(node)), np.zeros(len(node), np.int64)
+        if other < len(node):
+            line = (rows @ _directions(rows.shape[1])).T
+            met = colliding(line[:, :cut], line[:, other:], half, need).view(np.uint8)
+            for at in range(0, cut, 64):
+                all_a, all_b = np.nonzero(np.unpackbits(met[at:at + 64], axis=1, bitorder="little"))
+                for part in range(0, len(all_a), 1 << 14):
+                    a, b = all_a[part:part + (1 << 14)] + at, all_b[part:part + (1 << 14)] + other
+                    a, b = a[a < b], b[a < b]
+                    near = np.einsum("ij,ij->i", rows[a], rows[b]) >= threshold
+                    a, b = a[near], b[near]
+                    np.add.at(links, a, copies[b])
+                    np.add.at(links, b, copies[a])
+                    smallest = unite(smallest, a, b)
         found = np.flatnonzero(links)
-        return pa.table({"a": node[found], "b": node[root[found]], "links": links[found]})
+        return pa.table({"a": node[found], "b": node[smallest[found]], "links": links[found]})
     return run
 
 
 def _pairs(vectors: DataFrame, threshold: float, work: Workspace, name: str) -> DataFrame:
     """``a, b, links`` of ``vectors(node, copies, vector)``, all of one length: smallest partners and numbers of links."""
+    total = vectors.count()
+    wanted = SAMPLED * min(CELLS, math.isqrt(total)) if total > BLOCK else 1
+    sample = vectors.orderBy(F.xxhash64("node"), "node").limit(wanted).select("vector").toArrow()
+    cells = choose_cells(unit(matrix(sample["vector"])), total, math.sqrt(2 - 2 * threshold))
+
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if len(batch):
-                rows = unit(matrix(batch.column(2)))
-                # A tiny shift by id tells apart vectors that point the same way.
-                at = rows @ _directions(rows.shape[1])[0] + (batch.column(0).to_numpy() % 9973) * 1e-12
-                yield batch.append_column("place", pa.array(at))
-
-    placed = work.write(f"placed-{name}", vectors.mapInArrow(
-        place, "node long, copies long, vector array<double>, place double"))
-    blocks = max(1, math.ceil(placed.count() / BLOCK))
-    bounds = np.array(placed.approxQuantile("place", [i / blocks for i in range(1, blocks)], 0.1 / blocks)
-                      if blocks > 1 else [], float)
-    reach = REACH * math.sqrt(2 - 2 * threshold)
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        low, high = np.append(-np.inf, bounds), np.append(bounds, np.inf)
-        to = np.searchsorted(low, high + reach, "left") - 1  # the last block in reach of each
-        since = np.searchsorted(high, low - reach, "left")
-        for batch in batches:
-            own = np.searchsorted(bounds, batch.column(3).to_numpy(), "right")
-            for block in np.unique(own).tolist():
-                part = batch.filter(pa.array(own == block))
-                for other in range(since[block], to[block] + 1):
-                    pair = [np.full(len(part), x, np.int32) for x in (min(block, other), max(block, other), block)]
-                    yield pa.record_batch([*map(pa.array, pair), *part.columns[:3]],
-                                          ["first", "second", "block", "node", "copies", "vector"])
-
-    return work.write(f"pairs-{name}", placed.mapInArrow(
-        deal, "first int, second int, block int, node long, copies long, vector array<double>")
-        .groupBy("first", "second").applyInArrow(_compare(threshold), "a long, b long, links long"))
+            for part in (batch.slice(at, 1024) for at in range(0, len(batch), 1024)):
+                own, later = cells.place(unit(matrix(part.column(2))))
+                row, cell = np.nonzero(later)
+                sent = part.take(pa.array(np.concatenate([np.arange(len(part)), row])))
+                yield pa.record_batch(
+                    [pa.array(np.concatenate([own, cell]).astype(np.int32)),
+                     pa.array(np.arange(len(sent)) >= len(part)), *sent.columns], ["cell", "guest", *part.schema.names])
+
+    placed = work.write(f"placed-{name}", vectors.select("node", "copies", "vector").mapInArrow(
+        place, "cell int, guest boolean, node long, copies long, vector array<double>"))
+    blocks = lambda rows: F.ceil(F.count(F.when(rows, 1)) / BLOCK).cast("int")
+    # A row for each cell, of which there are at most CELLS.
+    sizes = F.broadcast(placed.groupBy("cell").agg(blocks(~F.col("guest")).alias("homes"), blocks(F.col("guest")).alias("guests")))
+    # Guests are compared with the cell's own vectors only: their blocks are numbered after these.
+    own = F.when(F.col("guest"), F.col("homes") + F.pmod(F.xxhash64("node"), F.col("guests"))).otherwise(
+        F.pmod(F.xxhash64("node"), F.col("homes"))).cast("int")
+    others = F.col("homes") + F.when(F.col("guest"), 0).otherwise(F.col("guests"))
+    dealt = (placed.join(sizes, "cell").where("homes > 0").withColumn("block", own)
+             .withColumn("other", F.explode(F.sequence(F.lit(0), others - 1)))
+             .select("cell", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"),
+                     "block", "node", "copies", "vector"))
+    return work.write(f"pairs-{name}", dealt.groupBy("cell", "first", "second").applyInArrow(
+        _compare(threshold), "a long, b long, links long"))
 
 
 def near_vectors(embeddings: DataFrame, threshold: float = 0.95, id_col: str = "vec_id",
@@ -118,14 +200,16 @@ def near_vectors(embeddings: DataFrame, threshold: float = 0.95, id_col: str = "
     """``id, n_links, component`` of every vector.
 
     Two vectors link if their cosine is at least ``threshold`` and they collide
-    on as many projections as all but 1 - ``RECALL`` of such pairs do. Vectors
-    are sorted along the first projection and cut into blocks; only blocks within
-    reach are compared, two in a task. A task returns each vector's count and a
+    on as many projections as all but 1 - ``RECALL`` of such pairs do. The space is
+    cut into cells, as many as suit the data; a vector also visits the later cells that can
+    hold partners of it, so cells lose no link. Full cells are cut into blocks. A task
+    sorts two blocks along every projection, counts in how many windows around a vector
+    each other one lies, and checks those with enough collisions. It returns each vector's count and a
     spanning forest, never all pairs. Equal vectors are compared once and count
     as linked. ``component`` is the smallest id reachable, the own one included.
     Vectors of different lengths never link. Vectors without a direction have no
-    links; rows that repeat an id share one result. The work grows with the square of
-    the number of distinct vectors within reach of each other.
+    links; rows that repeat an id share one result. For clustered vectors the work grows with
+    their number in a cluster's reach, for vectors without any structure with the square of all.
     """
     spark = embeddings.sparkSession
     work = Workspace(spark, "near-vectors")

@@ -49,6 +49,44 @@ def test_near_vectors_equal_brute_force(spark, vectors):
     assert all(got[i]["component"] == i for i in range(600, 604))
 
 
+def clustered(n, clusters=40, size=32):
+    rng = np.random.default_rng(9)
+    rows = rng.normal(size=(clusters, size))[np.arange(n) % clusters] + rng.normal(size=(n, size)) * 0.45
+    rows[::3] = rows[np.arange(0, n, 3) // 2] + rng.normal(size=(len(rows[::3]), size)) * 0.15
+    return rows / np.linalg.norm(rows, axis=1)[:, None]
+
+
+def test_collisions_equal_counted_windows():
+    rng = np.random.default_rng(3)
+    queries, others = rng.normal(size=(16, 70)), rng.normal(size=(16, 131))
+    counts = (np.abs(queries[:, :, None] - others[:, None, :]) <= 0.7).sum(axis=0)
+    for need in (1, 6, 9, 16):
+        bits = projections.colliding(queries, others, 0.7, need).view(np.uint8)
+        assert np.array_equal(np.unpackbits(bits, axis=1, bitorder="little")[:, :131].astype(bool), counts >= need)
+
+
+def test_cells_and_blocks_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(projections, "BLOCK", 50)
+    rows = clustered(1500)
+    df = spark.createDataFrame([(i, r.tolist()) for i, r in enumerate(rows)], "vec_id long, embedding array<double>")
+    got = {r["id"]: r["n_links"] for r in projections.near_vectors(df).collect()}
+    links = rows @ rows.T >= 0.95
+    np.fill_diagonal(links, False)
+    assert links.sum() > 400
+    assert [got[i] for i in range(1500)] == links.sum(axis=1).tolist()
+
+
+def test_more_clustered_vectors_are_compared_in_smaller_parts():
+    def compared(total):
+        sample = clustered(16 * int(total ** 0.5), clusters=int(total ** 0.5) // 2)
+        cells = projections.choose_cells(sample, total, np.sqrt(0.1))
+        own, later = cells.place(sample)
+        homes = np.bincount(own, minlength=len(cells.centres)) * total / len(sample)
+        return (homes * (homes / 2 + later.sum(axis=0) * total / len(sample))).sum()
+
+    assert compared(160_000) < 50 * compared(16_000)
+
+
 def test_nearest_reaches_recall(spark, vectors):
     df = spark.createDataFrame(list(enumerate(vectors)), VECTORS)
     got = neighbours.nearest(df, df.where("vec_id % 10 = 0"), k=5).toPandas()
