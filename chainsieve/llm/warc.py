@@ -10,6 +10,8 @@ from chainsieve.sources.workspace import Workspace, save
 # A payload of fewer bytes is repeated in full instead of being referred to.
 LEAST_SHARED = 100
 RECORD_ID = "urn:web-page:"
+# Stands before each page, so that readers find the HTTP message that they expect of a response.
+HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=UTF-8\r\n\r\n"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -24,7 +26,7 @@ def write_archive(pages: DataFrame, path: str, captured: str = "1970-01-01T00:00
 
     ``path/payloads(digest, payload)`` holds the bytes of each distinct payload
     once, by SHA-256. ``path/headers(page_id, digest, header)`` holds each
-    record's header block as it stands in a WARC file. Of equal payloads of at
+    record's header block as it stands in a WARC file, for a response with the head of its HTTP message. Of equal payloads of at
     least ``LEAST_SHARED`` bytes the one with the smallest id becomes a response
     and the others revisit it. A null payload is empty; repeated rows get a record
     each; line breaks in a URL are percent-encoded.
@@ -50,8 +52,11 @@ def write_archive(pages: DataFrame, path: str, captured: str = "1970-01-01T00:00
         _line("WARC-Payload-Digest", F.concat(F.lit("sha256:"), F.col("digest"))),
         _line("WARC-Profile", F.when(revisit, PROFILE)),
         _line("WARC-Refers-To", F.when(revisit, F.concat(F.lit(f"<{RECORD_ID}"), F.col("first_id"), F.lit(">")))),
-        _line("Content-Length", F.when(revisit, F.lit(0)).otherwise(F.col("bytes")).cast("string")), F.lit("\r\n"))
-    save(facts.join(first, "digest").select("page_id", "digest", header.alias("header")), f"{path}/headers")
+        _line("Content-Type", F.when(~revisit, "application/http; msgtype=response")),
+        _line("Content-Length", F.when(revisit, F.lit(0)).otherwise(F.col("bytes") + len(HTTP_HEAD)).cast("string")),
+        F.lit("\r\n"), F.when(revisit, "").otherwise(HTTP_HEAD))
+    save(facts.join(first, "digest").select("page_id", "digest", header.alias("header")), f"{path}/headers",
+         compression="zstd")
     work.remove("facts")
     work.remove("first")
 
