@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from chainsieve.llm.vectors import by_length, matrix, unit, usable
 from chainsieve.sources.workspace import Workspace
 
-# Vectors that the partitions are learned from, at most; every vector is indexed.
+# Partitions at least and at most. In between their number grows with the root of the number of vectors.
+PARTS, MOST_PARTS = 32, 512
+# Vectors that the partitions are learned from: this many, or 32 for each partition. Every vector is indexed.
 SAMPLE = 4096
-PARTS = 32
 GRAPH_NEIGHBOURS = 10
 # Share of a sample's true neighbours that the probed partitions must hold.
 RECALL = 0.97
@@ -38,9 +39,17 @@ class Router:
 
 
 def _neighbours(rows: np.ndarray, k: int) -> np.ndarray:
-    near = rows @ rows.T
-    np.fill_diagonal(near, -np.inf)
-    return np.argsort(-near, axis=1)[:, :k]
+    found = []
+    for at in range(0, len(rows), 1024):
+        near = rows[at:at + 1024] @ rows.T
+        near[np.arange(len(near)), np.arange(at, at + len(near))] = -np.inf
+        found.append(np.argsort(-near, axis=1)[:, :k])
+    return np.concatenate(found)
+
+
+def parts_for(total: int) -> int:
+    """How many partitions suit ``total`` vectors: a power of two."""
+    return min(MOST_PARTS, max(PARTS, 1 << int(math.log2(max(1.0, math.sqrt(total) / 4)))))
 
 
 def partition_graph(rows: np.ndarray, graph: np.ndarray, parts: int, rounds: int = 10) -> np.ndarray:
@@ -124,12 +133,12 @@ def _best(k: int):
     return run
 
 
-def nearest(embeddings: DataFrame, queries: DataFrame, k: int = 5, parts: int = PARTS, recall: float = RECALL,
+def nearest(embeddings: DataFrame, queries: DataFrame, k: int = 5, parts: int | None = None, recall: float = RECALL,
             id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """``query_id, rank, id, score``: the ``k`` rows of largest cosine found for each query, itself left out.
 
-    Equal scores go by the smaller id. Partitions are learned from a sample of at
-    most ``SAMPLE`` vectors: a balanced cut of its neighbour graph, and a
+    Equal scores go by the smaller id. There are ``parts`` partitions, by
+    default more for more vectors. They are learned from a bounded sample: a balanced cut of its neighbour graph, and a
     classifier that predicts a vector's part. Every row is filed under its most
     probable partition; a query is compared exactly with all rows of its most
     probable ones, and of more if those hold too few rows. Full partitions are compared in chunks. Vectors without a
@@ -146,11 +155,12 @@ def nearest(embeddings: DataFrame, queries: DataFrame, k: int = 5, parts: int =
     return found
 
 
-def _nearest(rows: DataFrame, asked: DataFrame, k: int, parts: int, recall: float) -> DataFrame:
+def _nearest(rows: DataFrame, asked: DataFrame, k: int, parts: int | None, recall: float) -> DataFrame:
     """``query_id, rank, id, score`` for vectors of one length."""
     spark = rows.sparkSession
     work = Workspace(spark, "neighbours")
-    sample = rows.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).select("vector").toArrow()
+    parts = parts or parts_for(rows.count())
+    sample = rows.orderBy(F.xxhash64("id"), "id").limit(max(SAMPLE, 32 * parts)).select("vector").toArrow()
     if not len(sample):
         return spark.createDataFrame([], "query_id long, rank int, id long, score double")
     router = train_router(matrix(sample["vector"]), parts, recall, k)

@@ -1,6 +1,9 @@
 """Archives and embedding operators on small tables with nulls, copies and odd values."""
 
 import hashlib
+import io
+from http.client import HTTPResponse
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -21,6 +24,12 @@ def test_archive_returns_every_page(spark, tmp_path):
     assert hashlib.sha256(long.encode()).hexdigest() in got[2]["header"] and "\nX: y" not in got[2]["header"]
     assert bytes(got[4]["record"]).endswith(b"\r\n\r\nx\r\n\r\n")
     assert spark.read.parquet(str(tmp_path / "archive" / "payloads")).count() == 3
+    for i in (2, 3, 4, 6):
+        head, block = bytes(got[i]["record"])[:-4].split(b"\r\n\r\n", 1)
+        assert f"Content-Length: {len(block)}".encode() in head
+        message = HTTPResponse(SimpleNamespace(makefile=lambda mode, block=block: io.BytesIO(block)))
+        message.begin()
+        assert message.status == 200 and message.read() == bytes(got[i]["payload"])
 
 
 @pytest.fixture(scope="module")
@@ -87,6 +96,24 @@ def test_more_clustered_vectors_are_compared_in_smaller_parts():
     assert compared(160_000) < 50 * compared(16_000)
 
 
+def test_more_clustered_vectors_need_a_smaller_share():
+    shares = []
+    for total in (4_000, 70_000):
+        rows = clustered(total, clusters=int(total ** 0.5) // 2)
+        parts = neighbours.parts_for(total)
+        sample = np.random.default_rng(1).permutation(total)[:max(neighbours.SAMPLE, 32 * parts)]
+        router = neighbours.train_router(rows[sample], parts)
+        own = router.ranked(rows, 1)[:, 0]
+        asked = np.arange(0, total, total // 200)
+        near = rows[asked] @ rows.T
+        near[np.arange(len(asked)), asked] = -1
+        best = np.argsort(-near, axis=1)[:, :5]
+        probed = router.ranked(rows[asked], router.probes)
+        assert (own[best][:, :, None] == probed[:, None, :]).any(axis=2).mean() >= 0.9
+        shares.append((own[None, None, :] == probed[:, :, None]).any(axis=1).mean())
+    assert shares[1] < 0.7 * shares[0]
+
+
 def test_nearest_reaches_recall(spark, vectors):
     df = spark.createDataFrame(list(enumerate(vectors)), VECTORS)
     got = neighbours.nearest(df, df.where("vec_id % 10 = 0"), k=5).toPandas()
