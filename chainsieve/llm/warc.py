@@ -38,10 +38,12 @@ def write_archive(pages: DataFrame, path: str, captured: str = "1970-01-01T00:00
                                              F.octet_length("payload").cast("long").alias("bytes")))
     first = work.write("first", facts.groupBy("digest").agg(F.min("page_id").alias("first_id")))
 
-    # The join runs on ids, which are spread evenly however often a payload repeats.
-    save(given.withColumn("digest", F.sha2("payload", 256))
-         .join(first.withColumnRenamed("digest", "own"), F.col("page_id").eqNullSafe(F.col("first_id")) & (F.col("digest") == F.col("own")))
-         .dropDuplicates(["page_id", "digest"]).select("digest", "payload"), f"{path}/payloads", compression="zstd")
+    # The join runs on ids, which are spread evenly however often a payload repeats. Its keys are never null, so
+    # that repeated rows can be dropped where the join leaves them, without moving the payloads again.
+    owner = lambda id_: F.coalesce(F.col(id_).cast("string"), F.lit("")).alias("owner")
+    save(given.select(owner("page_id"), F.sha2("payload", 256).alias("digest"), "payload")
+         .join(first.select(owner("first_id"), "digest"), ["owner", "digest"])
+         .dropDuplicates(["owner", "digest"]).select("digest", "payload"), f"{path}/payloads", compression="zstd")
 
     revisit = (F.col("bytes") >= LEAST_SHARED) & (F.col("page_id") > F.col("first_id"))
     url = F.replace(F.replace("url", F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
