@@ -1,29 +1,26 @@
 """As-of lookup: the latest event at or before each probe's position.
 
 A range join followed by a top-1 grows as probes x history. Instead the
-positions are cut into buckets of ``bucket_width``:
+distinct probe positions of a key cut its history into spans, each of which
+ends at a position:
 
-1. the latest event of every ``(key, bucket)`` is found by an ordinary
-   aggregation (partial aggregation absorbs hot keys);
-2. the probe looks inside its own bucket with an equi-join on
-   ``(key, bucket)`` plus ``position <= probe``, which touches at most one
-   bucket of history per probe;
-3. it carries forward the closing event of the latest earlier bucket with a
-   running ``last(..., ignorenulls)`` window over bucket closings, whose
-   partitions hold one row per bucket, not one per event.
+1. positions are cut into buckets of ``bucket_width``, and an equi-join on
+   ``(key, bucket)`` finds the one span in which an event lies; events after
+   the last position of their bucket share a span without an end;
+2. an ordinary aggregation finds the latest event of every span (partial
+   aggregation absorbs hot keys);
+3. a running ``last(..., ignorenulls)`` window carries the latest event forward
+   to spans without one. Its partitions hold one row per span, not one per event.
 
-The answer is the in-bucket match when there is one, else the carried value.
-
-When the probes are few (checked against ``broadcast_probes``), a cheaper
-plan applies: the probes are broadcast, each event task keeps the events at
-or before its probes' positions, and a partial max per probe runs before the
-only shuffle. The event log itself is never shuffled. Its cost is events x
-probes per key, which the probe limit bounds.
+An event takes part once, however many probes come after it. When the spans are
+few (checked against ``broadcast_probes``), they are broadcast and the event log
+is never shuffled.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,49 +34,32 @@ def asof_latest(probes: DataFrame, events: DataFrame, keys: Sequence[str], probe
     """Attach to each probe row the latest event with equal ``keys`` and
     ``event_pos <= probe_pos`` (ties on position broken by ``tie``, larger wins).
 
-    ``probe_key`` names non-null probe columns that identify a probe row. The
-    result is ``probes`` with one struct column ``out`` holding ``pos``,
-    ``tie`` and the ``payload`` columns, NULL when no event qualifies.
+    ``probe_key`` names the columns that identify a probe row; a row with a null
+    in them gets no event. The result is ``probes`` with one struct column ``out``
+    holding ``pos``, ``tie`` and the ``payload`` columns, NULL when no event qualifies.
     """
     keys = list(keys)
-    pid = list(probe_key)
     tie_col = F.col(tie) if tie else F.lit(0).cast("long")
-    ev = (events.join(probes.select(*keys).distinct(), keys, "left_semi")
-          .select(*keys, F.col(event_pos).cast("long").alias("_pos"), tie_col.alias("_tie"),
-                  *payload)
-          .withColumn("_b", F.floor(F.col("_pos") / bucket_width)))
-    ev_struct = F.struct(F.col("_pos").alias("pos"), F.col("_tie").alias("tie"),
-                         *[F.col(p) for p in payload])
-    probe_cols = probes.columns
-    pr = (probes.withColumn("_ppos", F.col(probe_pos).cast("long"))
-          .withColumn("_pb", F.floor(F.col("_ppos") / bucket_width)))
-    pk = [f"_k_{c}" for c in pid]
-    for c, k in zip(pid, pk):
-        pr = pr.withColumn(k, F.col(c))
+    bucket = lambda pos: F.floor(F.col(pos) / bucket_width)
+    pr = probes.withColumn("_end", F.col(probe_pos).cast("long"))
+    ends = pr.select(*keys, "_end").dropna().distinct().withColumn("_b", bucket("_end"))
+    few = ends.limit(broadcast_probes + 1).count() <= broadcast_probes
+    sent = F.broadcast if few else lambda df: df
 
-    if pr.limit(broadcast_probes + 1).count() <= broadcast_probes:
-        small = F.broadcast(pr.select(*keys, "_ppos", *pk))
-        best = (ev.join(small, keys).where(F.col("_pos") <= F.col("_ppos"))
-                .groupBy(*pk).agg(F.max(ev_struct).alias("_m")))
-        return pr.join(best, pk, "left").select(*probe_cols, F.col("_m").alias(out))
+    ev = (events.join(sent(ends.select(*keys).distinct()), keys, "left_semi")
+          .select(*keys, F.struct(F.col(event_pos).cast("long").alias("pos"), tie_col.alias("tie"), *payload).alias("_e"))
+          .where("_e.pos is not null").withColumn("_b", bucket("_e.pos")))
+    before = F.lag("_end").over(W.partitionBy(*keys, "_b").orderBy("_end"))
+    spans = sent(ends.withColumn("_start", before)).alias("s")
+    inside = reduce(lambda a, b: a & b, [F.col(f"e.{c}") == F.col(f"s.{c}") for c in [*keys, "_b"]])
+    inside &= (F.col("_e.pos") <= F.col("_end")) & (F.col("_start").isNull() | (F.col("_e.pos") > F.col("_start")))
+    latest = (ev.alias("e").join(spans, inside, "left")
+              .groupBy(*[F.col(f"e.{c}").alias(c) for c in [*keys, "_b"]], "_end").agg(F.max("_e").alias("_e")))
 
-    # 1. in the probe's own bucket
-    inb = (pr.select(*keys, "_pb", "_ppos", *pk)
-           .join(ev.withColumnRenamed("_b", "_pb"), keys + ["_pb"])
-           .where(F.col("_pos") <= F.col("_ppos"))
-           .groupBy(*pk).agg(F.max(ev_struct).alias("_in")))
-    # 2. closing event of earlier buckets, carried forward
-    closing = ev.groupBy(*keys, "_b").agg(F.max(ev_struct).alias("_e"))
-    pk_types = {k: pr.schema[k].dataType for k in pk}
-    marks = (pr.select(*keys, F.col("_pb").alias("_b"), *pk,
-                       F.lit(None).cast(closing.schema["_e"].dataType).alias("_e"),
-                       F.lit(0).alias("_is_ev"))
-             .unionByName(closing.select(*keys, "_b",
-                                         *[F.lit(None).cast(t).alias(k) for k, t in pk_types.items()],
-                                         "_e", F.lit(1).alias("_is_ev"))))
-    w = (W.partitionBy(*keys).orderBy("_b", "_is_ev")
+    marks = latest.withColumn("_probe", F.lit(False)).unionByName(
+        ends.withColumns({"_e": F.lit(None).cast(latest.schema["_e"].dataType), "_probe": F.lit(True)}))
+    w = (W.partitionBy(*keys).orderBy("_b", F.asc_nulls_last("_end"), "_probe")
          .rowsBetween(W.unboundedPreceding, W.currentRow))
-    carried = (marks.withColumn("_prev", F.last("_e", ignorenulls=True).over(w))
-               .where(F.col("_is_ev") == 0).select(*pk, "_prev"))
-    return (pr.join(inb, pk, "left").join(carried, pk, "left")
-            .select(*probe_cols, F.coalesce("_in", "_prev").alias(out)))
+    found = marks.withColumn("_e", F.last("_e", ignorenulls=True).over(w)).where("_probe").select(*keys, "_end", "_e")
+    named = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in probe_key])
+    return pr.join(found, [*keys, "_end"], "left").select(*probes.columns, F.when(named, F.col("_e")).alias(out))

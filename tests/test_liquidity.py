@@ -1,5 +1,6 @@
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from chainsieve.operators import liquidity as liq
@@ -105,3 +106,30 @@ def test_latest_reserves_excludes_the_cutoff(spark):
     (row,) = liq.latest_reserves(upd, ts(2025, 10, 4)).collect()
     assert (row.block_number, row.evt_index, row.reserve0) == (5, 1, "1")
     assert liq.latest_reserves(upd.where(F.col("block_number") == 6), ts(2025, 10, 4)).count() == 0
+
+
+def _rows_out_of_joins(df):
+    """The most rows that any join of the executed plan gave out."""
+    found, todo = [], [df._jdf.queryExecution().executedPlan()]
+    while todo:
+        plan = todo.pop()
+        name = plan.getClass().getSimpleName()
+        if name == "AdaptiveSparkPlanExec":
+            todo.append(plan.executedPlan())
+        elif name.endswith("QueryStageExec"):
+            todo.append(plan.plan())
+        children = plan.children()
+        todo += [children.apply(i) for i in range(children.size())]
+        if "Join" in name and plan.metrics().contains("numOutputRows"):
+            found.append(plan.metrics().apply("numOutputRows").value())
+    return max(found)
+
+
+@pytest.mark.parametrize("limit", [10_000, 0])
+def test_asof_joins_each_event_once(spark, limit):
+    events = spark.range(300).selectExpr("'k' k", "id pos", "double(id) val")
+    probes = spark.range(500).selectExpr("'k' k", "id at", "string(id) pid")
+    got = asof_latest(probes, events, keys=["k"], probe_pos="at", event_pos="pos", payload=["val"],
+                      probe_key=["pid"], bucket_width=64, broadcast_probes=limit)
+    assert {r["at"]: r["event"]["val"] for r in got.collect()} == {i: min(i, 299) for i in range(500)}
+    assert _rows_out_of_joins(got) <= 500
