@@ -23,7 +23,8 @@ from chainsieve.sources.workspace import Workspace
 
 THRESHOLD = 0.8
 SHORTEST = 4
-# Bytes of known code that one scan of all contracts compares with; more of them take more scans.
+# Bytes of known code that one scan of all contracts compares with, what codes share counted once;
+# more of them take more scans.
 SLICE_BYTES = 8 << 20
 # Minimum hashes of a code. Codes meet if all hashes of one band agree: of pairs
 # with similarity 0.8 all but 4 in 10,000 do.
@@ -35,7 +36,10 @@ BLOCK = 2048
 def sequences(code: bytes) -> np.ndarray:
     """The distinct 4-byte sequences of a code as sorted numbers."""
     b = np.frombuffer(code, np.uint8).astype(np.uint32)
-    return np.unique(b[:-3] << 24 | b[1:-2] << 16 | b[2:-1] << 8 | b[3:]) if len(b) >= SHORTEST else b[:0]
+    if len(b) < SHORTEST:
+        return b[:0]
+    every = np.sort(b[:-3] << 24 | b[1:-2] << 16 | b[2:-1] << 8 | b[3:])
+    return every[np.append(True, every[1:] != every[:-1])]
 
 
 def similarity(a: bytes, b: bytes) -> float:
@@ -55,18 +59,48 @@ def latest_code(creations: DataFrame, contracts: DataFrame) -> DataFrame:
     return own.groupBy(*KEYS).agg(last.alias("last")).select(*KEYS, F.col("last.code").alias("code"))
 
 
+def _held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each sequence of each code, some codes at a time."""
+    for batch in batches:
+        for at in range(0, len(batch), 64):
+            owners, codes = (c.to_pylist() for c in batch.slice(at, 64).columns)
+            own = [sequences(c) for c in codes]
+            yield pa.record_batch([pa.array(np.concatenate(own).view(np.int32)),
+                                   pa.array(np.repeat(np.array(owners, np.int64), [len(x) for x in own]))],
+                                  ["sequence", "owner"])
+
+
+def holder_lists(held: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """For ``held(sequence, owner)`` the list of each sequence, and the owners on each list.
+
+    Sequences that the same codes hold share one list, named by the smallest of
+    them. Two 64-bit checksums of the owners tell lists apart.
+    """
+    sums = [F.bit_xor(F.xxhash64("owner", F.lit(seed))).alias(f"sum{seed}") for seed in (0, 1)]
+    sets = held.groupBy("sequence").agg(*sums)
+    lists = sets.groupBy("sum0", "sum1").agg(F.min("sequence").alias("list"))
+    return (sets.join(lists, ["sum0", "sum1"]).select("sequence", "list"),
+            held.join(lists.select(F.col("list").alias("sequence")), "sequence").select(F.col("sequence").alias("list"), "owner"))
+
+
 class CodeIndex:
-    """For each 4-byte sequence of some known codes, the codes that hold it."""
-
-    def __init__(self, codes: list[bytes]):
-        held = [sequences(c) for c in codes]
-        self.sizes = np.array([len(h) for h in held], np.int64)
-        owner = np.repeat(np.arange(len(held), dtype=np.int32), self.sizes)
-        every = np.concatenate(held)
-        order = np.argsort(every, kind="stable")
-        self.owners = owner[order]
-        self.known, starts = np.unique(every[order], return_index=True)
-        self.starts = np.append(starts, len(every))
+    """For each 4-byte sequence of some known codes, the codes that hold it.
+
+    Codes are numbered by their place in ``codes``. Near copies differ in few
+    sequences, so their common part takes one list and is counted at once.
+    """
+
+    def __init__(self, lists: pa.Table, holders: pa.Table, codes: np.ndarray):
+        known = lists["sequence"].to_numpy().view(np.uint32)
+        order = np.argsort(known)
+        names, list_of = np.unique(lists["list"].to_numpy(), return_inverse=True)
+        self.known, self.lists = known[order], list_of[order].astype(np.int32)
+        held_by = np.searchsorted(names, holders["list"].to_numpy())
+        place = np.argsort(codes)
+        owners = place[np.searchsorted(codes, holders["owner"].to_numpy(), sorter=place)]
+        self.owners = owners[np.argsort(held_by, kind="stable")].astype(np.int32)
+        self.starts = np.append(0, np.cumsum(np.bincount(held_by, minlength=len(names))))
+        self.sizes = np.bincount(self.owners, np.repeat(np.bincount(list_of), np.diff(self.starts)), len(codes))
 
     def best(self, code: bytes, threshold: float) -> tuple[int, float] | None:
         """The most similar known code and its exact similarity, if that reaches ``threshold``."""
@@ -75,9 +109,10 @@ class CodeIndex:
         at = at[self.known[at] == own]
         if not len(at) or len(at) < threshold * len(own):  # too few for any of the known codes
             return None
-        first, count = self.starts[at], self.starts[at + 1] - self.starts[at]
+        lists, shared = np.unique(self.lists[at], return_counts=True)
+        first, count = self.starts[lists], self.starts[lists + 1] - self.starts[lists]
         places = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
-        both = np.bincount(self.owners[places], minlength=len(self.sizes))
+        both = np.bincount(self.owners[places], np.repeat(shared, count), len(self.sizes))
         alike = both / (self.sizes + len(own) - both)
         top = int(np.argmax(alike))
         return (top, float(alike[top])) if alike[top] >= threshold else None
@@ -89,23 +124,31 @@ def code_matches(creations: DataFrame, targets: DataFrame, threshold: float = TH
     Gives ``blockchain, address, target_blockchain, target_address, similarity``
     with the most similar target. The targets' codes are indexed and sent to
     all tasks, which compare each deployment where it is read, so no other
-    bytecode is shuffled. Targets with more code than ``SLICE_BYTES`` are
-    indexed in slices, one scan for each. Equal codes in a batch are compared once.
+    bytecode is shuffled. Targets with more different code than ``SLICE_BYTES`` are
+    indexed in slices that keep near copies together, one scan for each. Equal
+    codes in a batch are compared once.
     """
     work = Workspace(creations.sparkSession, "code-matches")
     name = F.struct(F.col("blockchain").alias("target_blockchain"), F.col("address").alias("target_address"))
     known = work.write("known", latest_code(creations, targets).where(code_length() >= SHORTEST)
-                       .groupBy("code").agg(F.min(name).alias("target")).select("code", "target.*"))
-    slices = max(1, math.ceil((known.agg(F.sum(code_length())).first()[0] or 0) / SLICE_BYTES))
+                       .groupBy("code").agg(F.min(name).alias("target"))
+                       .select(F.monotonically_increasing_id().alias("owner"), "code", "target.*"))
+    held = work.write("held", known.select("owner", "code").mapInArrow(_held, "sequence int, owner long"))
+    slices = max(1, math.ceil(held.select("sequence").distinct().count() / SLICE_BYTES))
+    if slices > 1:  # near copies mostly agree in the smallest hash of their sequences
+        dealt = held.groupBy("owner").agg(F.pmod(F.min(F.xxhash64("sequence")), F.lit(slices)).alias("slice"))
+        known, held = (work.write(f"dealt-{n}", df.join(dealt, "owner")) for n, df in (("known", known), ("held", held)))
     others = creations.join(broadcast_if_small(targets.select(*KEYS)), KEYS, "left_anti").select(
         *KEYS, "block_number", "code", byte_diversity_fast("code").alias("div"))
     shape = ("blockchain string, address string, block_number long, len int, div int, "
              "similarity double, target_blockchain string, target_address string")
 
     def compare(number: int) -> DataFrame:
-        part = known.where(F.pmod(F.xxhash64("code"), F.lit(slices)) == number).toArrow()
+        own = lambda df: df.where(F.col("slice") == number) if slices > 1 else df
+        part = own(known).select("owner", "target_blockchain", "target_address").toArrow()
         names = [part[c].to_pylist() for c in ("target_blockchain", "target_address")]
-        index = CodeIndex(part["code"].to_pylist()) if len(part) else None
+        lists, holders = (df.toArrow() for df in holder_lists(own(held).select("sequence", "owner")))
+        index = CodeIndex(lists, holders, part["owner"].to_numpy()) if len(part) else None
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:

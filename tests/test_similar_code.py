@@ -3,6 +3,7 @@
 import random
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from chainsieve.operators import code_similarity as sim
@@ -46,6 +47,21 @@ def test_matches_equal_brute_force(spark, codes, monkeypatch, slice_bytes):
     assert all(resemblance(codes[i], codes[int(r["target_address"], 16)]) == r["similarity"] for i, r in got.items())
 
 
+def test_near_copies_share_the_lists_of_their_common_code(spark):
+    rng = random.Random(4)
+    common = rng.randbytes(2000)
+    copies = [common + rng.randbytes(20) for _ in range(50)]
+    held = spark.createDataFrame([(int.from_bytes(c[i:i + 4], "big", signed=True), n)
+                                  for n, c in enumerate(copies) for i in range(len(c) - 3)], "sequence int, owner long").distinct()
+    lists, holders = (df.toArrow() for df in sim.holder_lists(held))
+    assert len(holders) < 200  # one list of all copies and one or more for each copy's own end
+    index = sim.CodeIndex(lists, holders, np.arange(50))
+    for n, code in enumerate(copies):
+        assert index.best(code, 0.8) == (n, 1.0)
+    changed = copies[7][:1000] + rng.randbytes(30) + copies[7][1030:]
+    assert index.best(changed, 0.8) == (7, resemblance(changed, copies[7]))
+
+
 @pytest.mark.parametrize("block", [sim.BLOCK, 2])
 def test_groups_equal_brute_force(spark, codes, monkeypatch, block):
     monkeypatch.setattr(sim, "BLOCK", block)
