@@ -21,6 +21,7 @@ from chainsieve.operators import features as feat
 from chainsieve.operators import labels as lab
 from chainsieve.operators.joins import KEYS
 from chainsieve.sources.schemas import SCHEMAS
+from chainsieve.sources.workspace import Workspace
 from chainsieve.streaming.state import BatchLog, MergedLog, VersionedTable, upsert
 from chainsieve.streaming.streams import activity_events, inflow_events
 
@@ -112,11 +113,16 @@ class FeatureStore:
         for more in arrived[1:]:
             rows = rows.unionByName(more)
         earlier = self.events.read_before(batch_id)
-        if earlier is not None:
+        if earlier is None:
+            self.events.write(rows, batch_id)
+        else:
+            # The months and the join both need the rows, so they are written first and the batch is read once.
+            space = Workspace(self.spark, "arrived-events")
+            rows = space.write("events", rows)
             months = [r["month"] for r in rows.select("month").distinct().collect()]
             keys = ["month", "kind", "blockchain", "id"]
-            rows = rows.join(earlier.where(F.col("month").isin(months)).select(*keys), keys, "left_anti")
-        self.events.write(rows, batch_id)
+            self.events.write(rows.join(earlier.where(F.col("month").isin(months)).select(*keys), keys, "left_anti"), batch_id)
+            space.remove("events")
         return self.events.read().where(F.col("batch") == batch_id)
 
     def merge_batch(self, batch: Mapping[str, DataFrame], batch_id: int) -> None:

@@ -67,3 +67,16 @@ def test_a_batch_reads_earlier_events_of_its_own_months_only(spark, tmp_path):
         path.write_bytes(b"made unreadable for this test")
     new = store.new_events({"transactions": table(spark, "transactions", [tx(2, 2), tx(3, 2), tx(3, 2)])}, 1)
     assert [r["id"] for r in new.collect()] == [h(3)]
+
+
+def test_each_row_of_a_batch_is_read_once(spark, tmp_path):
+    rows, read = made_up_events(random.Random(3)), spark.sparkContext.accumulator(0)
+
+    def counted(name, part):
+        df = table(spark, name, part)
+        return spark.createDataFrame(df.rdd.map(lambda r: read.add(1) or r), df.schema)
+
+    store = FeatureStore(spark, str(tmp_path), PRICES)
+    store.merge_batch({n: table(spark, n, rows[n][::2]) for n in TABLES}, 0)
+    store.merge_batch({n: counted(n, rows[n][1::2]) for n in TABLES}, 1)
+    assert read.value == sum(len(rows[n][1::2]) for n in TABLES)
