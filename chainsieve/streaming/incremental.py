@@ -142,10 +142,12 @@ class FeatureStore:
         part = F.pmod(F.xxhash64(*KEYS), F.lit(PARTS)).cast("int")
         self.figures.log.write(rows.withColumn("part", part), batch_id)
 
-        touched = self.figures.log.read().where(F.col("batch") == batch_id).select("part", *KEYS).distinct()
-        parts = [r["part"] for r in touched.select("part").distinct().collect()]
-        known = self.figures.rows(batch_id + 1).where(F.col("part").isin(parts)).join(touched, ["part", *KEYS], "left_semi")
-        upsert(self.features, touched.select(*KEYS), _features(known, self.native_price_usd), KEYS, batch_id)
+        own = self.figures.log.read().where(F.col("batch") == batch_id)
+        parts = [r["part"] for r in own.select("part").distinct().collect()]
+        # Joined by the same columns below and in ``upsert``, so that Spark works it out once for both.
+        touched = own.select(*KEYS).distinct()
+        known = self.figures.rows(batch_id + 1).where(F.col("part").isin(parts)).join(touched, KEYS, "left_semi")
+        upsert(self.features, touched, _features(known, self.native_price_usd), KEYS, batch_id)
         if (batch_id + 1) % self.fold_every == 0:
             self.figures.fold(batch_id)
 
