recommend_filter, filter_comparison: add up the window's events once

Symptom: the sampled negatives and the universe funnel each scanned and added up the transactions, token transfers and internal calls of the same window. One plan held all of it, and planning it took more memory than the driver had.
Evidence: the plan scans each of the three event tables three times, two of them for the deployment window. On sf0.1 tables recommend_filter was stopped at 1501 MB of the driver's memory (limit 1500) after it had read 516,977 rows.
Fix: compute inflow, activity and native inflow of all deployed or verified contracts once, one row for each contract, and hand them to both. The candidate counts, a few rows, are written before the recall report is planned.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 738 -> 674 s, shuffle 4.03 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 4.30 -> 3.55 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 340 -> 306 MB; at 6 GB of input CPU 2037 -> 1700 s, shuffle 24.82 -> 11.28 GB, spill 0.00 -> 0.00 GB, read 25.16 -> 20.68 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 403 -> 334 MB; with hot keys, at 1 GB of input CPU 654 -> 719 s, shuffle 3.73 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 4.26 -> 3.53 GB, longest task 4 -> 8 s, peak JVM execution memory of a task 282 -> 306 MB.

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -212,20 +213,37 @@ def window_features(funded: DataFrame, bytecode: DataFrame, activity: DataFrame,
     return assemble(with_inflow_value(df, native_price_usd))
 
 
+class WindowFacts(NamedTuple):
+    """What contracts received and did in the deployment window, written for jobs that need it more than once.
+
+    ``deployed`` has the contracts of ``universe.deployed_code_len``. The others are ``token_inflow``,
+    ``tx_activity`` and ``native_inflow`` of all deployed or verified contracts.
+    """
+
+    deployed: DataFrame
+    inflow: DataFrame
+    activity: DataFrame
+    native: DataFrame
+
+
 def window_features_from_tables(creations: DataFrame, registry: DataFrame,
                                 transactions: DataFrame, transfers: DataFrame,
                                 traces: DataFrame, native_price_usd: Mapping[str, float],
                                 window: Window = DEPLOYMENT_WINDOW, dedup: bool = True,
-                                min_usd: float = MIN_FUNDING_USD) -> DataFrame:
+                                min_usd: float = MIN_FUNDING_USD,
+                                facts: WindowFacts | None = None) -> DataFrame:
     """``window_features`` computed from the raw event tables.
 
     Only verified contracts can be funded, so the registry narrows the
     transfers. The funded set, small next to the universe, is written once and
     narrows the creations, transactions and traces before any work on them.
+    With ``facts``, which are those of ``DEPLOYMENT_WINDOW``, the events aren't read again.
     """
-    inflow = token_inflow(transfers, window, dedup=dedup, contracts=registry)
+    inflow = token_inflow(transfers, window, dedup=dedup, contracts=registry) if facts is None else facts.inflow
     funded = materialize(funded_contracts(inflow, registry, min_usd))
     code = bytecode_features(creations, min_len=UNIVERSE_MIN_CODE_LEN, keys=funded)
+    if facts is not None:
+        return window_features(funded, code, facts.activity, facts.native, native_price_usd)
     return window_features(funded, code, tx_activity(transactions, window, dedup=dedup, contracts=funded),
                            native_inflow(traces, window, dedup=dedup, contracts=funded), native_price_usd)
 

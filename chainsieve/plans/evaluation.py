@@ -24,8 +24,8 @@ from chainsieve.session import materialize
 from chainsieve.sources.tables import Tables
 
 
-def _labelled(spark: SparkSession, root: str) -> DataFrame:
-    return pl.labelled_universe(spark, root)
+def _labelled(spark: SparkSession, root: str, facts: feat.WindowFacts | None = None) -> DataFrame:
+    return pl.labelled_universe(spark, root, facts=facts)
 
 
 def single_filter_recall(spark: SparkSession, root: str) -> DataFrame:
@@ -38,9 +38,9 @@ def combined_filter_recall(spark: SparkSession, root: str) -> DataFrame:
     return ev.combined_filter_recall(_labelled(spark, root))
 
 
-def filter_recall_report(spark: SparkSession, root: str) -> DataFrame:
+def filter_recall_report(spark: SparkSession, root: str, facts: feat.WindowFacts | None = None) -> DataFrame:
     """All 69 filters per chain in report order."""
-    return ev.filter_recall_report(_labelled(spark, root))
+    return ev.filter_recall_report(_labelled(spark, root, facts))
 
 
 def run_filter_recall_report(spark: SparkSession, root: str, out: str) -> DataFrame:
@@ -83,21 +83,27 @@ def filter_recall_by_month(spark: SparkSession, root: str) -> DataFrame:
     return ev.filter_recall_by_month(_labelled(spark, root), pl.label_set(spark, root))
 
 
-def headline_candidate_counts(spark: SparkSession, root: str) -> DataFrame:
+def headline_candidate_counts(spark: SparkSession, root: str, facts: feat.WindowFacts | None = None) -> DataFrame:
     """Universe candidate count per chain of each headline filter.
 
     The universe funnel counts all but the liquidity filter in one pass over the events.
     """
-    funnel = pu.universe_funnel(spark, root).where(F.col("predicate").isin("tight", "middle", "broad", "inflow_proxy"))
+    funnel = pu.universe_funnel(spark, root, facts=facts)
+    funnel = funnel.where(F.col("predicate").isin("tight", "middle", "broad", "inflow_proxy"))
     liquid = pliq.liquidity_filter(spark, root).groupBy("blockchain").agg(F.count("*").alias("candidates"))
     return (funnel.select("blockchain", F.col("predicate").alias("filter_name"), F.col("contracts").alias("candidates"))
             .unionByName(liquid.withColumn("filter_name", F.lit("liquidity"))))
 
 
 def filter_comparison(spark: SparkSession, root: str) -> DataFrame:
-    """Each headline filter's labelled recall beside its universe candidate count."""
-    comp = ev.filter_comparison(filter_recall_report(spark, root),
-                                headline_candidate_counts(spark, root))
+    """Each headline filter's labelled recall beside its universe candidate count.
+
+    The sampled negatives and the funnel look at the same window, so its events are added up once for both.
+    The counts, a few rows, are written first: one plan for everything takes too much memory to optimize.
+    """
+    facts = pu.window_facts(spark, root)
+    counts = materialize(headline_candidate_counts(spark, root, facts))
+    comp = ev.filter_comparison(filter_recall_report(spark, root, facts), counts)
     return comp.withColumn("candidates", F.coalesce("candidates", F.lit(0)).cast("long"))
 
 

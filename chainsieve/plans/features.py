@@ -51,12 +51,12 @@ def native_inflow(spark: SparkSession, root: str) -> DataFrame:
 
 
 def window_features(spark: SparkSession, root: str,
-                    native_price_usd: Mapping[str, float] = DEFAULT_NATIVE_PRICE_USD
-                    ) -> DataFrame:
+                    native_price_usd: Mapping[str, float] = DEFAULT_NATIVE_PRICE_USD,
+                    facts: feat.WindowFacts | None = None) -> DataFrame:
     """The nine ranking features of every funded, verified contract with real code."""
     t = Tables(spark, root)
     return feat.window_features_from_tables(t.creations, t.source_registry, t.transactions,
-                                            t.token_transfers, t.traces, native_price_usd)
+                                            t.token_transfers, t.traces, native_price_usd, facts=facts)
 
 
 def point_in_time_features(spark: SparkSession, root: str,

@@ -48,13 +48,14 @@ def token_positives(spark: SparkSession, root: str) -> DataFrame:
 
 def labelled_universe(spark: SparkSession, root: str,
                       native_price_usd: Mapping[str, float] = DEFAULT_NATIVE_PRICE_USD,
-                      n_negatives: int = NEGATIVE_SAMPLE_SIZE) -> DataFrame:
+                      n_negatives: int = NEGATIVE_SAMPLE_SIZE,
+                      facts: feat.WindowFacts | None = None) -> DataFrame:
     """Positives at their incident block plus sampled negatives, with flags and liquidity."""
     t = Tables(spark, root)
     labels = materialize(lab.label_set(t.incidents)[0])
     pos = feat.point_in_time_features(labels, t.creations, t.transactions, t.token_transfers,
                                       t.traces, native_price_usd)
-    neg = feat.negative_sample(pf.window_features(spark, root, native_price_usd), labels,
+    neg = feat.negative_sample(pf.window_features(spark, root, native_price_usd, facts), labels,
                                n_negatives)
     return lab.labelled_universe(pos, neg, contract_flags(spark, root),
                                  pl.liquidity_profile_of(labels, t))

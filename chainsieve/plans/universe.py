@@ -81,12 +81,22 @@ def tight_activity_count_approx(spark: SparkSession, root: str) -> DataFrame:
                     .alias("candidate_contracts")))
 
 
+def window_facts(spark: SparkSession, root: str) -> feat.WindowFacts:
+    """What each deployed or verified contract received and did in the window, from one pass over each event table."""
+    t = Tables(spark, root)
+    deployed = materialize(uni.deployed_code_len(t.creations))
+    contracts = materialize(deployed.select(*KEYS).union(t.source_registry.select(*KEYS)).distinct())
+    return feat.WindowFacts(deployed, materialize(feat.token_inflow(t.token_transfers, contracts=contracts)),
+                            materialize(feat.tx_activity(t.transactions, contracts=contracts)),
+                            materialize(feat.native_inflow(t.traces, contracts=contracts)))
+
+
 def _tvl_without_gate(t: Tables, native_price_usd: Mapping[str, float],
-                      contracts: DataFrame | None = None) -> DataFrame:
-    """Cumulative inflow value of every recipient (or of ``contracts``), with no funding gate."""
-    inflow = feat.token_inflow(t.token_transfers, contracts=contracts).select(*KEYS, "token_inflow_usd")
-    native = feat.native_inflow(t.traces, contracts=contracts)
-    both = inflow.join(native, KEYS, "full")
+                      contracts: DataFrame | None = None, facts: feat.WindowFacts | None = None) -> DataFrame:
+    """Cumulative inflow value of every recipient (or of ``contracts``, or those of ``facts``), with no funding gate."""
+    inflow = feat.token_inflow(t.token_transfers, contracts=contracts) if facts is None else facts.inflow
+    native = feat.native_inflow(t.traces, contracts=contracts) if facts is None else facts.native
+    both = inflow.select(*KEYS, "token_inflow_usd").join(native, KEYS, "full")
     return feat.with_inflow_value(both, native_price_usd).select(*KEYS, "total_tvl_usd")
 
 
@@ -122,23 +132,26 @@ FUNNEL_PREDICATES = [
 
 
 def universe_funnel(spark: SparkSession, root: str,
-                    native_price_usd: Mapping[str, float] = DEFAULT_NATIVE_PRICE_USD
-                    ) -> DataFrame:
+                    native_price_usd: Mapping[str, float] = DEFAULT_NATIVE_PRICE_USD,
+                    facts: feat.WindowFacts | None = None) -> DataFrame:
     """How many deployed contracts pass each universe predicate, per chain.
 
     All flags are left-joined onto the deployed universe once and all 17
     counts come out of one aggregation, then are unpivoted to rows. Events of
-    other recipients, such as wallets, leave before they are aggregated.
+    other recipients, such as wallets, leave before they are aggregated. With
+    ``facts`` the events aren't read again.
     """
     t = Tables(spark, root)
-    u = materialize(uni.deployed_code_len(t.creations).withColumnRenamed("bytecode_len", "code"))
+    u = materialize(uni.deployed_code_len(t.creations)) if facts is None else facts.deployed
+    u = u.withColumnRenamed("bytecode_len", "code")
     reg = t.source_registry.select(*KEYS).distinct().withColumn("verified", F.lit(True))
     tok = (t.tokens.select("blockchain", F.col("contract_address").alias("address")).distinct()
            .withColumn("erc20", F.lit(True)))
     trd = (uni.traded_tokens(t.dex_trades).withColumnRenamed("token_address", "address")
            .withColumn("traded", F.lit(True)))
-    act = feat.tx_activity(t.transactions, contracts=u).select(*KEYS, "tx_count", "unique_callers")
-    tvl = _tvl_without_gate(t, native_price_usd, u)
+    act = feat.tx_activity(t.transactions, contracts=u) if facts is None else facts.activity
+    act = act.select(*KEYS, "tx_count", "unique_callers")
+    tvl = _tvl_without_gate(t, native_price_usd, u, facts)
     df = (u.join(reg, KEYS, "left").join(tok, KEYS, "left").join(trd, KEYS, "left")
           .join(act, KEYS, "left").join(tvl, KEYS, "left")
           .select(*KEYS, "code",
