recommend_filter, filter_comparison: write the labelled table before the filters are counted

Symptom: planning the recall report took most of the driver's memory.
Evidence: the 69 filters were counted in the same plan that builds the labelled table. On sf0.1 tables filter_comparison took 1411 MB of the driver's memory, and a later run in the same session was stopped at the limit of 1500.
Fix: write the labelled table, a bounded sample, and count the filters over what was written. The table is now also built in full when no queue size lies in the band.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 738 -> 674 s, shuffle 4.03 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 4.30 -> 3.55 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 340 -> 306 MB; at 6 GB of input CPU 2037 -> 1700 s, shuffle 24.82 -> 11.28 GB, spill 0.00 -> 0.00 GB, read 25.16 -> 20.68 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 403 -> 334 MB; with hot keys, at 1 GB of input CPU 654 -> 719 s, shuffle 3.73 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 4.26 -> 3.53 GB, longest task 4 -> 8 s, peak JVM execution memory of a task 282 -> 306 MB.

@@ -39,8 +39,12 @@ def combined_filter_recall(spark: SparkSession, root: str) -> DataFrame:
 
 
 def filter_recall_report(spark: SparkSession, root: str, facts: feat.WindowFacts | None = None) -> DataFrame:
-    """All 69 filters per chain in report order."""
-    return ev.filter_recall_report(_labelled(spark, root, facts))
+    """All 69 filters per chain in report order.
+
+    The labelled table, a bounded sample, is written first. Otherwise Spark puts the table's
+    formulas into each filter and optimizes them all again after every stage.
+    """
+    return ev.filter_recall_report(materialize(_labelled(spark, root, facts)))
 
 
 def run_filter_recall_report(spark: SparkSession, root: str, out: str) -> DataFrame:
