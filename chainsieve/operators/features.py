filter_comparison: keep bytecode out of the shuffle when features are built

Symptom: the window features shuffled all contract creations with their bytecode, only to keep those of funded contracts.
Evidence: the plan has an exchange between the scan of creations and the join with the funded contracts, as Spark doesn't know the size of that written list. On sf0.1 tables filter_comparison shuffled 37 MB.
Fix: broadcast the funded contracts after counting them, as is done for transactions and internal calls. A list of more than 2 million contracts is still joined by a shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 921 -> 717 s, shuffle 4.04 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 4.30 -> 3.55 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 340 -> 306 MB; at 6 GB of input CPU 2345 -> 1888 s, shuffle 24.82 -> 11.28 GB, spill 0.00 -> 0.00 GB, read 25.16 -> 20.68 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 403 -> 334 MB; with hot keys, at 1 GB of input CPU 802 -> 860 s, shuffle 3.73 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 4.26 -> 3.53 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 340 -> 306 MB.

@@ -241,7 +241,8 @@ def window_features_from_tables(creations: DataFrame, registry: DataFrame,
     """
     inflow = token_inflow(transfers, window, dedup=dedup, contracts=registry) if facts is None else facts.inflow
     funded = materialize(funded_contracts(inflow, registry, min_usd))
-    code = bytecode_features(creations, min_len=UNIVERSE_MIN_CODE_LEN, keys=funded)
+    # Sent to the creations, so that these needn't be shuffled with their bytecode.
+    code = bytecode_features(creations, min_len=UNIVERSE_MIN_CODE_LEN, keys=broadcast_if_small(funded))
     if facts is not None:
         return window_features(funded, code, facts.activity, facts.native, native_price_usd)
     return window_features(funded, code, tx_activity(transactions, window, dedup=dedup, contracts=funded),

@@ -11,6 +11,7 @@ from chainsieve.plans import features as pf
 from chainsieve.plans import universe as pu
 from tests.compare import assert_same, rows_of_spark
 from tests.rows import addr, h, table, ts
+from tests.test_feature_store import PRICES, TABLES, made_up_events
 
 
 @pytest.fixture
@@ -52,3 +53,11 @@ def test_jobs_do_not_depend_on_the_size_of_the_registry(spark, data_dir, monkeyp
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 10)
     for job, (columns, want) in zip(jobs, small):
         assert_same(rows_of_spark(job(spark, root), columns), want)
+
+
+def test_funded_contracts_are_sent_to_every_table_they_narrow(spark):
+    rows = made_up_events(random.Random(2))
+    df = feat.window_features_from_tables(*(table(spark, n, rows[n]) for n in TABLES), PRICES)
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    joins_by_list = [line for line in plan.splitlines() if "Join LeftSemi" in line]
+    assert len(joins_by_list) == 3 and all("strategy=broadcast" in line for line in joins_by_list)
